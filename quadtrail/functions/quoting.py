@@ -9,8 +9,8 @@ def identifier(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """Quote a string value."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Quote a string value. `$` is escaped too, or Spark would expand `${name}` as a variable."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def literals(texts: Iterable[str]) -> str:

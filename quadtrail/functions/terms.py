@@ -29,7 +29,7 @@ def term_year(column: str) -> Column:
 
 def term_code(column: str) -> Column:
     """The last two characters of a term key."""
-    return F.expr(f"right({identifier(column)}, 2)")
+    return F.expr(f"substr({identifier(column)}, -2)")
 
 
 def term_start(column: str) -> Column:

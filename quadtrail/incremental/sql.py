@@ -8,12 +8,12 @@ TERM_COUNTS_SQL = f"""
            max(activity_time) AS last_time, max(exported_on) AS last_exported_on
     FROM ({STACK_ACTIVITIES_SQL}) WHERE student_id IS NOT NULL AND activity_time IS NOT NULL GROUP BY ALL"""
 
-STUDENT_RECORDS_SQL = f"""
+STUDENT_RECORD_UPSERT_SQL = f"""
     SELECT student_id, min(term) OVER (PARTITION BY student_id) AS first_term, term AS last_term, college_year,
            college_program, college_major, gpa, fg
     FROM ({STUDENT_TERMS_SQL}) QUALIFY term = max(term) OVER (PARTITION BY student_id)"""
 
-MERGED_TIMELINE_COUNTS_SQL = statement(
+TIMELINE_EXPORT_MERGE_SQL = statement(
     """
     SELECT term, event_type, origin, count(*) AS row_count, count(DISTINCT student_id) AS students
     FROM (FROM history UNION ALL FROM exported) JOIN clean USING (student_id, term) GROUP BY ALL""",

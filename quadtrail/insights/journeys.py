@@ -28,7 +28,8 @@ def funnel(enrolled: DataFrame, stages: Sequence[Sequence[str]] = FUNNEL_STAGES)
     """
     timed = enrolled.select("student_id", "event_type", "activity_time")
     starts = timed.where(F.col("event_type").isin(*stages[0])).groupBy("student_id")
-    reached = [materialize(starts.agg(F.min("activity_time").alias("started"), F.min("activity_time").alias("arrived")))]
+    starts = starts.agg(F.min("activity_time").alias("started"))
+    reached = [materialize(starts.withColumn("arrived", F.col("started")))]
     for event_types in stages[1:]:
         onward = skew_safe_join(timed.where(F.col("event_type").isin(*event_types)), reached[-1], ["student_id"])
         onward = onward.where("activity_time > arrived").groupBy("student_id", "started")
@@ -63,7 +64,8 @@ def transitions(enrolled: DataFrame) -> DataFrame:
 def attribute_applications(enrolled: DataFrame, lookback: timedelta = timedelta(days=30)) -> DataFrame:
     """Credit each job application to the student's latest appointment, fair or event within `lookback`."""
     moment = ["student_id", "activity_time"]
-    applications = enrolled.where("event_type = 'Applications'").groupBy(*moment).agg(F.count("*").alias("applications"))
+    applications = enrolled.where("event_type = 'Applications'")
+    applications = applications.groupBy(*moment).agg(F.count("*").alias("applications"))
     touches = enrolled.where(F.col("event_type").isin(*TOUCH_TYPES)).select(*moment, "event_type", "events_name")
     touches = first_per_key(touches, moment, ["event_type", "events_name"])
     return asof_join(applications, touches, *moment, lookback).selectExpr(
@@ -100,5 +102,6 @@ def rolling_active_students(enrolled: DataFrame, windows: Sequence[int] = (1, 7,
         .groupBy("activity_day")
         .agg(*(F.expr(f"sum(IF(width = {width}, change, 0)) AS change_{width}") for width in windows))
     )
-    active = [F.sum(f"change_{width}").over(Window.orderBy("activity_day")).alias(f"active_{width}d") for width in windows]
+    so_far = Window.orderBy("activity_day")
+    active = [F.sum(f"change_{width}").over(so_far).alias(f"active_{width}d") for width in windows]
     return fill_days(changes, [], "activity_day").select("activity_day", *active)

@@ -40,7 +40,8 @@ def success_by_engagement(long: DataFrame, bands: Mapping[str, int] = BANDS) ->
         .agg(F.count("*").alias("respondents"), F.expr("count_if(outcome = '1') AS successes"))
         .withColumn("success_rate", F.expr("successes / respondents"))
     )
-    without = F.max(F.expr("IF(band = 'none', success_rate, NULL)")).over(Window.partitionBy("event_type", "college_year"))
+    all_bands = Window.partitionBy("event_type", "college_year")
+    without = F.max(F.expr("IF(band = 'none', success_rate, NULL)")).over(all_bands)
     return rates.withColumn("lift", F.try_divide("success_rate", without))
 
 
@@ -57,9 +58,8 @@ def rank_correlations(wide: DataFrame) -> DataFrame:
     )
     whole = Window.partitionBy(*group)
     for side in ("success", "other"):
-        histogram = histogram.withColumns(
-            {f"{side}_so_far": F.sum(side).over(whole.orderBy("activity_count")), f"{side}_all": F.sum(side).over(whole)}
-        )
+        so_far = F.sum(side).over(whole.orderBy("activity_count"))
+        histogram = histogram.withColumns({f"{side}_so_far": so_far, f"{side}_all": F.sum(side).over(whole)})
     # The average rank of a total's ties, less the average of all ranks.
     centred_rank = F.expr("success_so_far + other_so_far - (success + other + success_all + other_all) / 2")
 

@@ -60,7 +60,8 @@ def participation_gaps(engagement: DataFrame) -> DataFrame:
         .groupBy("term", "trait", "trait_value")
         .agg(F.count("*").alias("enrolled"), F.count_if("is_served").alias("served"))
     )
-    others = {name: F.sum(name).over(Window.partitionBy("term", "trait")) - F.col(name) for name in ("served", "enrolled")}
+    everyone = Window.partitionBy("term", "trait")
+    others = {name: F.sum(name).over(everyone) - F.col(name) for name in ("served", "enrolled")}
     return groups.withColumns(
         {"served_rate": F.expr("served / enrolled"), "others_rate": F.try_divide(others["served"], others["enrolled"])}
     )
@@ -132,4 +133,5 @@ def major_history(terms: DataFrame) -> DataFrame:
         .groupBy("student_id", "spell_no", "college_program", "college_major")
         .agg(F.min("term").alias("first_term"), F.max("term").alias("last_term"), F.count("*").alias("terms_enrolled"))
     )
-    return spells.withColumn("next_term", F.lead("first_term").over(Window.partitionBy("student_id").orderBy("spell_no")))
+    by_spell = Window.partitionBy("student_id").orderBy("spell_no")
+    return spells.withColumn("next_term", F.lead("first_term").over(by_spell))

@@ -19,7 +19,8 @@ def completion_rates(referrals: DataFrame) -> DataFrame:
         .groupBy(term_of("referral_day", HALF_YEARS).alias("half_term"), "email", "date_text")
         .agg(F.expr("count_if(completed = 'true') > 0 AS completed"))
     )
-    people = bookings.groupBy("half_term", "email").agg(F.count("*").alias("booked"), F.count_if("completed").alias("kept"))
+    people = bookings.groupBy("half_term", "email")
+    people = people.agg(F.count("*").alias("booked"), F.count_if("completed").alias("kept"))
     return people.groupBy("half_term").agg(
         F.expr("sum(booked) AS bookings"),
         F.expr("sum(kept) AS completed_bookings"),

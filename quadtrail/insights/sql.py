@@ -167,11 +167,13 @@ PARTICIPATION_GAPS_SQL = statement(
     SELECT *, (SELECT sum(served) / sum(enrolled) FROM rates AS rest WHERE rest.term = rates.term
                AND rest.trait = rates.trait AND rest.trait_value IS DISTINCT FROM rates.trait_value) AS others_rate
     FROM rates""",
-    traits=f"""
+    engagement=STUDENT_TERM_ENGAGEMENT_SQL,
+    terms=STUDENT_TERMS_SQL,
+    traits="""
         SELECT term, applications + appointments + career_fairs + events > 0 AS is_served,
                unnest(['gender', 'honors_college', 'athlete_status', 'urm_status', 'fg']) AS trait,
                unnest([gender, honors_college, athlete_status, urm_status, fg]) AS trait_value
-        FROM ({STUDENT_TERM_ENGAGEMENT_SQL}) JOIN ({STUDENT_TERMS_SQL}) USING (student_id, term)""",
+        FROM engagement JOIN terms USING (student_id, term)""",
     rates="""
         SELECT term, trait, trait_value, count(*) AS enrolled, count(*) FILTER (is_served) AS served,
                served / enrolled AS served_rate

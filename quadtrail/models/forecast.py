@@ -32,9 +32,10 @@ def forecast_demand(
         .groupBy(*series, F.floor(F.datediff(day_of("activity_time"), F.lit(first_monday)) / 7).alias("week"))
         .agg(F.count_distinct("student_id").alias("students"))
     )
-    # The calendar bounds a series' map: it has one entry per week.
-    levels = [f"sum(IF(floor(week / {_YEAR_WEEKS}) = {-1 - age}, students, 0)) + {_LEVEL_PRIOR}" for age in range(years)]
+    years_ago = f"-1 - floor(week / {_YEAR_WEEKS})"
+    levels = [f"sum(IF({years_ago} = {age}, students, 0)) + {_LEVEL_PRIOR}" for age in range(years)]
     pooled_level = " + ".join(f"{_DECAY**age}D * ({level})" for age, level in enumerate(levels))
+    # The calendar bounds a series' map: it has one entry per week.
     histories = weekly.groupBy(*series).agg(
         F.expr("map_from_entries(collect_list(struct(week, students))) AS by_week"),
         F.expr("min(week) < 0 AS has_history"),

@@ -24,7 +24,9 @@ class Segmentation(NamedTuple):
     segments: DataFrame
 
 
-def segment_students(enrolled: DataFrame, count: int = 5, unsettled: float = 0.02, max_passes: int = 200) -> Segmentation:
+def segment_students(
+    enrolled: DataFrame, count: int = 5, unsettled: float = 0.02, max_passes: int = 200
+) -> Segmentation:
     """Divide students by k-means on their profile: the logarithm of one plus each type's activities.
 
     The search starts from equal groups by total activity and can only improve on them, which
@@ -51,9 +53,11 @@ def segment_students(enrolled: DataFrame, count: int = 5, unsettled: float = 0.0
     segment = F.array_position(F.lit([group.group for group in by_size]).cast("array<int>"), _nearest(centres)["group"])
     distances = F.array(*(F.expr(_squared_distance(group.mean)) for group in by_size)).cast("array<double>")
     placed = students.withColumn("segment", segment.cast("int"))
+    distance = F.sqrt(F.element_at(distances, F.col("segment")))
+    mean_profile = [F.avg(name).alias(name) for name in COUNT_COLUMNS]
     return Segmentation(
-        placed.select("student_id", "activities", "segment", F.sqrt(F.element_at(distances, F.col("segment"))).alias("distance")),
-        placed.groupBy("segment").agg(F.count("*").alias("students"), *(F.avg(name).alias(name) for name in COUNT_COLUMNS)),
+        placed.select("student_id", "activities", "segment", distance.alias("distance")),
+        placed.groupBy("segment").agg(F.count("*").alias("students"), *mean_profile),
     )
 
 

@@ -39,7 +39,7 @@ def success_odds(wide: DataFrame) -> DataFrame:
         **{name: F.col(name).eqNullSafe("Y") for name in ("honors_college", "urm_status", "fg")},
     }
     values = F.array(*(predictor.cast("double") for predictor in predictors.values()))
-    rows = wide.where("outcome IS NOT NULL").select(F.col("outcome").cast("double").alias("label"), values.alias("values"))
+    rows = wide.where("outcome IS NOT NULL").select(F.expr("double(outcome) AS label"), values.alias("values"))
     rows = materialize(rows)
     outcomes = dict(rows.groupBy("label").count().collect())
     respondents = sum(outcomes.values())

@@ -7,8 +7,9 @@ row per background, and the students themselves are only counted and looked up.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadtrail.operators.joins import fits_broadcast, skew_safe_join
+from quadtrail.operators.joins import skew_safe_join
 from quadtrail.operators.ranking import first_per_key
+from quadtrail.operators.sizing import fits_broadcast
 from quadtrail.reports.cohort import ATTENDEE, CONTROL
 from quadtrail.sources.scratch import materialize
 

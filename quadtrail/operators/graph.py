@@ -36,7 +36,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _proper_edges(edges: DataFrame) -> DataFrame:
-    return edges.where("one != other").selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct()
+    ordered = edges.selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
+    return ordered.where("one != other").distinct()
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

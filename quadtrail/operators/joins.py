@@ -6,16 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadtrail.operators.sizing import fits_broadcast
+
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's size, as Spark derives it from its files, is within the broadcast threshold."""
-    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
 def skew_safe_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many `facts` to a `lookup` that has few rows per key. Key types must be the same.
 

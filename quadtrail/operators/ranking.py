@@ -14,17 +14,17 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
     This is an aggregate, not a window, so a hot key is reduced before the shuffle.
     """
-    return _pick(frame, keys, "min_by", [part for term in order for part in (f"({term}) IS NULL", term)])
+    return _pick(frame, keys, "min", [part for term in order for part in (f"({term}) IS NULL", term)])
 
 
 def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row by the SQL expressions in `order`; null is the least value."""
-    return _pick(frame, keys, "max_by", order)
+    return _pick(frame, keys, "max", order)
 
 
 def _pick(frame: DataFrame, keys: Sequence[str], aggregate: str, order: Sequence[str]) -> DataFrame:
     others = ", ".join(identifier(name) for name in frame.columns if name not in keys)
-    chosen = F.expr(f"{aggregate}(struct({others}), struct({', '.join(order)})) AS _row")
+    chosen = F.expr(f"{aggregate}(struct(struct({', '.join(order)}), struct({others}) AS _row))._row AS _row")
     return frame.groupBy(*keys).agg(chosen).select(*keys, "_row.*")
 
 

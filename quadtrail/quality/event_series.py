@@ -100,7 +100,8 @@ def _reordered(titles: DataFrame) -> DataFrame:
 
 
 def _beside_leader(signed: DataFrame) -> DataFrame:
-    shared = signed.groupBy("signature").agg(F.expr("max(struct(checkins, title)) AS leader"), F.expr("count(*) AS uses"))
+    leader = F.max(F.struct("checkins", "title"))
+    shared = signed.groupBy("signature").agg(leader.alias("leader"), F.count("*").alias("uses"))
     return skew_safe_join(signed, materialize(shared.where("uses > 1")), ["signature"])
 
 

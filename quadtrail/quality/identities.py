@@ -40,4 +40,4 @@ def identity_clusters(activities: DataFrame, max_ids_per_email: int = 10) -> Dat
     clusters = members.groupBy("component").agg(
         F.min("student_id").alias("cluster_id"), F.count("*").alias("id_count"), F.sum("emails").alias("email_count")
     )
-    return skew_safe_join(members, clusters, ["component"]).select("student_id", "cluster_id", "id_count", "email_count")
+    return skew_safe_join(members, clusters, ["component"]).drop("component", "emails")

@@ -53,8 +53,8 @@ def recover_student_ids(activities: DataFrame, snapshots: DataFrame) -> DataFram
 def _sole_student(rows: DataFrame, clue: Column, clue_name: str, answer_name: str) -> DataFrame:
     """The non-empty clues that occur with exactly one student, and that student."""
     students = rows.select(clue.alias(clue_name), "student_id").where(F.col(clue_name) != "")
-    extremes = students.groupBy(clue_name).agg(F.min("student_id").alias(answer_name), F.max("student_id").alias("other"))
-    return extremes.where(F.col(answer_name) == F.col("other")).drop("other")
+    sole = F.expr("IF(min(student_id) = max(student_id), min(student_id), NULL)")
+    return students.groupBy(clue_name).agg(sole.alias(answer_name))
 
 
 def rescue_dates(delivered: DataFrame) -> DataFrame:

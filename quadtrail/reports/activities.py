@@ -10,18 +10,20 @@ from quadtrail.functions.text import null_if_missing
 from quadtrail.functions.times import readable_time
 from quadtrail.operators.columns import compute_once, select_present
 from quadtrail.operators.reshape import stack_tagged
+from quadtrail.operators.sizing import spread_if_small
 
 ACTIVITY_COLUMNS = ("event_type", "student_id", "email", "events_name", "activity_time", "term", "exported_on")
 
 
 def with_activity_time(rows: DataFrame) -> DataFrame:
     """Read `date_text` into `activity_time` and `term`. An unreadable date leaves both null."""
-    return compute_once(rows, "activity_time", readable_time("date_text")).withColumn("term", term_of("activity_time"))
+    timed = compute_once(rows, "activity_time", readable_time("date_text"))
+    return compute_once(timed, "term", term_of("activity_time"))
 
 
 def stack_activities(exports: Mapping[str, DataFrame]) -> DataFrame:
     """Stack batch or streaming exports, given by activity type, and type them. No row is dropped."""
-    rows = stack_tagged(exports, "event_type")
+    rows = spread_if_small(stack_tagged(exports, "event_type"), "student_id", "date_text")
     if "events_name" not in rows.columns:
         rows = rows.withColumn("events_name", F.lit(None).cast("string"))
     rows = rows.withColumns({name: null_if_missing(name) for name in ("student_id", "email", "events_name")})

@@ -35,8 +35,9 @@ def clean_enrollment(snapshots: DataFrame, session_codes: Mapping[str, str] = SE
 
     A student can keep several rows for one term: second majors and second sessions are real.
     """
-    rows = with_term_parts(blank_missing(undergraduates(snapshots)), session_codes)
-    return rows.where(F.col("term_code").isin(*THREE_TERMS)).distinct()
+    kept_codes = [code for code in (*THREE_TERMS, *session_codes) if session_codes.get(code, code) in THREE_TERMS]
+    rows = undergraduates(snapshots).where(term_code("term_code_key").isin(kept_codes))
+    return with_term_parts(blank_missing(rows).distinct(), session_codes)
 
 
 def keyed_by_term(enrollment: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadtrail.functions.quoting import identifier
 from quadtrail.functions.terms import HALF_YEARS, Calendar, term_of
 from quadtrail.functions.text import folded
 from quadtrail.functions.times import day_key, embedded_day
@@ -36,8 +37,9 @@ def referral_anchors(referrals: DataFrame, calendar: Calendar = HALF_YEARS, carr
     The text starts with the weekday, so this is not the latest appointment. The established report
     is defined that way; `latest_anchors` goes by the calendar. Missing emails form one null group.
     """
-    rows = completed_referrals(referrals).selectExpr("email", "date_text", "referral_day AS anchor_day", *carry)
-    chosen = last_per_key(rows, ["email"], ["anchor_day IS NOT NULL", "date_text", *carry])
+    carried = map(identifier, carry)
+    rows = completed_referrals(referrals).selectExpr("email", "date_text", "referral_day AS anchor_day", *carried)
+    chosen = last_per_key(rows, ["email"], ["anchor_day IS NOT NULL", "date_text"])
     return chosen.drop("date_text").withColumn("half_term", term_of("anchor_day", calendar))
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from quadtrail.domain import COUNT_COLUMNS, STUDENT_TERM
 from quadtrail.functions.quoting import identifier
 from quadtrail.functions.times import day_key, day_of
-from quadtrail.operators.joins import fits_broadcast, skew_safe_join
+from quadtrail.operators.joins import skew_safe_join
 from quadtrail.operators.reshape import sums_by_type
+from quadtrail.operators.sizing import fits_broadcast
 from quadtrail.reports.enrollment import keyed_by_term
 
 _FROM_ACTIVITY = ("email", "activity_time", "event_type", "events_name")

@@ -12,6 +12,10 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their stages; these let them share the compiled code too.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

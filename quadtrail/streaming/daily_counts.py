@@ -31,12 +31,15 @@ class LiveDailyActivity(StreamJob):
             *_DAY_AND_TYPE, "student_id", "stack(2, activity_time, events_name, NULL, NULL) AS (activity_time, title)"
         )
         seen = keys.withColumn("seen", F.current_timestamp()).groupBy(*keys.columns)
-        return seen.agg(F.expr("min(seen) = max(seen) AS is_new")).where("is_new").select(*_DAY_AND_TYPE, "activity_time")
+        new = seen.agg(F.expr("min(seen) = max(seen) AS is_new")).where("is_new")
+        return new.select(*_DAY_AND_TYPE, "activity_time")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Add the first sightings to the stored counts."""
         news = batch.selectExpr(
-            *_DAY_AND_TYPE, "bigint(activity_time IS NOT NULL) AS activities", "bigint(activity_time IS NULL) AS students"
+            *_DAY_AND_TYPE,
+            "bigint(activity_time IS NOT NULL) AS activities",
+            "bigint(activity_time IS NULL) AS students",
         )
         counts = _with_stored(self.table, news).groupBy(*_DAY_AND_TYPE)
         counts = counts.agg(F.sum("activities").alias("activities"), F.sum("students").alias("students"))

@@ -29,7 +29,8 @@ class LiveFollowups(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Keep the students and times of the two feeds."""
-        return attributable(stream).where("event_type IN ('Appointments', 'Applications')").select("event_type", *_MOMENT)
+        feeds = attributable(stream).where("event_type IN ('Appointments', 'Applications')")
+        return feeds.select("event_type", *_MOMENT)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the applications, then the appointments that are new or have a new count."""

@@ -28,7 +28,8 @@ def watch_activities(
     spark: SparkSession, landing_dir: str, event_types: Sequence[str] = EVENT_TYPES, **options
 ) -> DataFrame:
     """Stream the activity tables as one table of typed activities."""
-    return stack_activities({kind: watch_table(spark, landing_dir, ACTIVITY_TABLES[kind], **options) for kind in event_types})
+    feeds = {kind: watch_table(spark, landing_dir, ACTIVITY_TABLES[kind], **options) for kind in event_types}
+    return stack_activities(feeds)
 
 
 def has_applied(table: StoredTable | KeyedTable, batch_id: int) -> bool:
