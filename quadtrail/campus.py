@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadtrail.domain import ACTIVITY_TABLES, EVENT_TYPES
 from quadtrail.insights.participation import term_engagement
-from quadtrail.operators.reshape import stack_tagged
 from quadtrail.reports import cohort, outcome
-from quadtrail.reports.activities import stack_activities
+from quadtrail.reports.activities import stack_exports, type_activities
 from quadtrail.reports.enrollment import clean_enrollment, student_terms
 from quadtrail.reports.timeline import build_timeline, enrolled_activities, weighted_timeline
 from quadtrail.sources.drop_folder import Source, list_exports, read_sources
@@ -28,20 +27,15 @@ class Campus:
         """An input table as delivered."""
         return read_table(self.spark, self.data_dir, name)
 
-    @cached_property
-    def activity_tables(self) -> dict[str, DataFrame]:
-        """The activity tables as delivered, by activity type."""
-        return {event_type: self.table(ACTIVITY_TABLES[event_type]) for event_type in self.event_types}
-
     @cached_property
     def delivered(self) -> DataFrame:
         """All activities as delivered, stacked under their `event_type`."""
-        return stack_tagged(self.activity_tables, "event_type")
+        return stack_exports({kind: self.table(ACTIVITY_TABLES[kind]) for kind in self.event_types})
 
     @cached_property
     def activities(self) -> DataFrame:
         """All activities, typed."""
-        return stack_activities(self.activity_tables)
+        return type_activities(self.delivered)
 
     @cached_property
     def enrollment(self) -> DataFrame:
@@ -81,11 +75,11 @@ class Campus:
     @cached_property
     def timeline(self) -> DataFrame:
         """The full timeline, with the time of day."""
-        return build_timeline(self.activities, self.enrollment)
+        return build_timeline(self.activities, self.enrollment, self.delivered)
 
     def weighted_timeline(self, *columns: str) -> DataFrame:
         """The timeline for counting, with the given enrollment columns."""
-        return weighted_timeline(self.activities, self.enrollment, columns)
+        return weighted_timeline(self.activities, self.enrollment, columns, self.delivered)
 
     def student_terms(self, *columns: str) -> DataFrame:
         """One record per undergraduate and term, with the given enrollment columns."""
@@ -93,7 +87,7 @@ class Campus:
 
     def enrolled_activities(self, *columns: str) -> DataFrame:
         """Each activity of an enrolled undergraduate once, with the given enrollment columns."""
-        return enrolled_activities(self.activities, self.student_terms(*columns))
+        return enrolled_activities(self.activities, self.student_terms(*columns), self.delivered)
 
     def engagement(self, *columns: str) -> DataFrame:
         """Activity counts per undergraduate and enrolled term, with the given enrollment columns."""

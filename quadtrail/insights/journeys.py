@@ -6,12 +6,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quadtrail.domain import STUDENT_TERM
 from quadtrail.functions.terms import term_of
 from quadtrail.functions.times import day_of, wall_seconds
 from quadtrail.operators.joins import skew_safe_join
 from quadtrail.operators.ranking import first_per_key
 from quadtrail.operators.reshape import fill_days, stack
 from quadtrail.operators.sequences import asof_join, with_previous
+from quadtrail.reports.timeline import enrolled_activities
 from quadtrail.sources.scratch import materialize
 
 # The activity types that complete each stage of the funnel.
@@ -21,19 +23,25 @@ FUNNEL_STAGES = (("Logins",), ("Events", "Career_Fairs"), ("Appointments",), ("A
 TOUCH_TYPES = ("Appointments", "Career_Fairs", "Events")
 
 
-def funnel(enrolled: DataFrame, stages: Sequence[Sequence[str]] = FUNNEL_STAGES) -> DataFrame:
-    """How many students reach each stage, strictly after the one before, by the term they started in.
+def funnel(activities: DataFrame, terms: DataFrame, stages: Sequence[Sequence[str]] = FUNNEL_STAGES) -> DataFrame:
+    """How many students reach each stage while enrolled, strictly after the one before, by starting term.
 
-    Each stage reads only its own activity types and keeps one row per student.
+    Each stage reads only its own activity tables, shuffles them at most once, and keeps one row
+    per student.
     """
-    timed = enrolled.select("student_id", "event_type", "activity_time")
-    starts = timed.where(F.col("event_type").isin(*stages[0])).groupBy("student_id")
+    terms = materialize(terms)
+    starts = enrolled_activities(_of_types(activities, stages[0]), terms).groupBy("student_id")
     starts = starts.agg(F.min("activity_time").alias("started"))
     reached = [materialize(starts.withColumn("arrived", F.col("started")))]
     for event_types in stages[1:]:
-        onward = skew_safe_join(timed.where(F.col("event_type").isin(*event_types)), reached[-1], ["student_id"])
-        onward = onward.where("activity_time > arrived").groupBy("student_id", "started")
-        reached.append(materialize(onward.agg(F.min("activity_time").alias("arrived"))))
+        onward = (
+            skew_safe_join(_of_types(activities, event_types), reached[-1], ["student_id"])
+            .where("activity_time > arrived")
+            .groupBy(*STUDENT_TERM, "started")
+            .agg(F.min("activity_time").alias("arrived"))
+            .join(terms, list(STUDENT_TERM), "left_semi")
+        )
+        reached.append(materialize(onward.groupBy("student_id", "started").agg(F.min("arrived").alias("arrived"))))
 
     # Every start term gets a row for every stage from its starters, who carry no arrival there.
     arrivals = [students.withColumn("stage", F.lit(number)) for number, students in enumerate(reached, 1)]
@@ -45,6 +53,10 @@ def funnel(enrolled: DataFrame, stages: Sequence[Sequence[str]] = FUNNEL_STAGES)
     )
 
 
+def _of_types(activities: DataFrame, event_types: Sequence[str]) -> DataFrame:
+    return activities.where(F.col("event_type").isin(*event_types))
+
+
 def transitions(enrolled: DataFrame) -> DataFrame:
     """What students do next after each kind of activity, and how soon. Repeated rows count once."""
     events = enrolled.select("student_id", "activity_time", "event_type").distinct()
@@ -61,13 +73,18 @@ def transitions(enrolled: DataFrame) -> DataFrame:
     return steps.select("from_type", "to_type", "transitions", "students", share.alias("next_share"), "mean_hours")
 
 
-def attribute_applications(enrolled: DataFrame, lookback: timedelta = timedelta(days=30)) -> DataFrame:
-    """Credit each job application to the student's latest appointment, fair or event within `lookback`."""
+def attribute_applications(
+    activities: DataFrame, terms: DataFrame, lookback: timedelta = timedelta(days=30)
+) -> DataFrame:
+    """Credit each job application to the student's latest appointment, fair or event within `lookback`.
+
+    Both must lie in enrolled `terms`.
+    """
     moment = ["student_id", "activity_time"]
-    applications = enrolled.where("event_type = 'Applications'")
+    applications = enrolled_activities(_of_types(activities, ["Applications"]), terms)
     applications = applications.groupBy(*moment).agg(F.count("*").alias("applications"))
-    touches = enrolled.where(F.col("event_type").isin(*TOUCH_TYPES)).select(*moment, "event_type", "events_name")
-    touches = first_per_key(touches, moment, ["event_type", "events_name"])
+    touches = enrolled_activities(_of_types(activities, TOUCH_TYPES), terms)
+    touches = first_per_key(touches.select(*moment, "event_type", "events_name"), moment, ["event_type", "events_name"])
     return asof_join(applications, touches, *moment, lookback).selectExpr(
         "student_id",
         "activity_time AS application_time",

@@ -110,7 +110,8 @@ def major_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_funnel(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """From first login to an event or fair, an appointment and a job application."""
-    return journeys.funnel(Campus(spark, data_dir).enrolled_activities(), **options)
+    campus = Campus(spark, data_dir)
+    return journeys.funnel(campus.activities, campus.student_terms(), **options)
 
 
 def activity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +121,8 @@ def activity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def application_attribution(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each job application with the appointment, fair or event that last preceded it."""
-    return journeys.attribute_applications(Campus(spark, data_dir).enrolled_activities(), **options)
+    campus = Campus(spark, data_dir)
+    return journeys.attribute_applications(campus.activities, campus.student_terms(), **options)
 
 
 def rolling_active_students(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -12,13 +12,18 @@ _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
 
 
-def skew_safe_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many `facts` to a `lookup` that has few rows per key. Key types must be the same.
+def skew_safe_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", sample_from: DataFrame | None = None
+) -> DataFrame:
+    """Join many `facts` to a `lookup` that has few rows per key.
 
     A lookup within the broadcast threshold is broadcast, and the facts stay where they are.
     Beyond it, a sample finds the keys that would overload a task. Their facts are salted by input
     partition, which also spreads identical rows and is the same on a retry, and only their lookup
-    rows are replicated. The sample decides the balance, never the result.
+    rows are replicated. Filter the facts beforehand: Spark moves no filter below the salt.
+
+    The sample decides the balance, never the result. If the facts are costly to compute, name the
+    table they come from as `sample_from`; it needs only some of the keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
@@ -26,24 +31,25 @@ def skew_safe_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how:
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    hot_hashes, splits = _hot_keys(facts, keys)
+    sampled = facts if sample_from is None else sample_from
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys if key in sampled.columns))
+    hot_hashes, splits = _hot_keys(sampled.select(key_hash.alias("key_hash")))
     if not hot_hashes:
         return facts.join(lookup, keys, how)
-    ways = F.when(F.xxhash64(*keys).isin(hot_hashes), splits).otherwise(1)
+    ways = F.when(key_hash.isin(hot_hashes), splits).otherwise(1)
     salted = facts.withColumn("_salt", F.spark_partition_id() % ways)
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> tuple[list[int], int]:
+def _hot_keys(hashes: DataFrame) -> tuple[list[int], int]:
     """Hashes of the keys that fill half a shuffle partition or more, and how many ways to split them.
 
     There can be at most two such keys per partition, which bounds what is fetched.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     largest = (
-        facts.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(_SAMPLE_FRACTION, seed=0)
+        hashes.sample(_SAMPLE_FRACTION, seed=0)
         .rollup("key_hash")
         .count()
         .orderBy(F.desc("count"))

@@ -14,7 +14,7 @@ from quadtrail.operators.columns import select_present
 from quadtrail.operators.reshape import stack
 from quadtrail.plans.settings import REPORT_INPUTS, REQUIRED_COLUMNS, TIMELINE_INPUTS, RunSettings, SettingsError
 from quadtrail.reports import cohort, outcome, referral
-from quadtrail.reports.activities import stack_activities
+from quadtrail.reports.activities import stack_exports, type_activities
 from quadtrail.reports.enrollment import clean_enrollment
 from quadtrail.reports.timeline import build_timeline, in_reading_order
 from quadtrail.session import in_parallel
@@ -71,8 +71,8 @@ class ReportRun:
 
     def store_timeline(self) -> None:
         """Join the activities to enrollment and store the result for all reports."""
-        activities = stack_activities({kind: self._inputs[table] for kind, table in ACTIVITY_TABLES.items()})
-        timeline = build_timeline(activities, clean_enrollment(self._inputs["enrollment"]))
+        delivered = stack_exports({kind: self._inputs[table] for kind, table in ACTIVITY_TABLES.items()})
+        timeline = build_timeline(type_activities(delivered), clean_enrollment(self._inputs["enrollment"]), delivered)
         self.stored_timeline.replace(timeline, inputs=self._fingerprint(TIMELINE), attempt=self.attempt)
 
     def write(self, names: Sequence[str]) -> None:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from quadtrail.domain import STUDENT_TERM
 from quadtrail.functions.text import folded, null_if_missing
 from quadtrail.operators.joins import skew_safe_join
-from quadtrail.operators.reshape import stack
 from quadtrail.reports.activities import with_activity_time
 from quadtrail.reports.enrollment import keyed_by_term, known_students
 from quadtrail.reports.referral import completed_referrals
@@ -14,49 +13,43 @@ from quadtrail.sources.scratch import materialize
 from quadtrail.sources.tables import ENROLLMENT_COLUMNS
 
 
-def activity_fates(delivered: DataFrame, snapshots: DataFrame, enrollment: DataFrame) -> DataFrame:
-    """Each activity as delivered, with its `fate` and the number of `timeline_rows` it gives.
+def activity_fates(activities: DataFrame, snapshots: DataFrame, enrollment: DataFrame) -> DataFrame:
+    """The `fate` of each student's activities of a term and type, with their rows before and after the join.
 
-    `student` is its ID with missing values blanked. All that is known about a student is folded
-    into one row, with a map of at most three terms a year, so that one join settles every fate.
+    Activities are counted first, so even the busiest account brings only a few rows per term.
     """
-    terms = keyed_by_term(enrollment).where(F.col("term_year").rlike("^(19|20)[0-9]{2}"))
-    standing = (
-        stack([known_students(snapshots), enrollment.selectExpr("student_id", "true AS undergraduate")])
-        .unionByName(terms.groupBy(*STUDENT_TERM).count(), allowMissingColumns=True)
-        .groupBy(F.col("student_id").alias("student"))
-        .agg(
-            F.expr("count(undergraduate) > 0 AS undergraduate"),
-            F.expr("map_from_entries(collect_list(IF(term IS NULL, NULL, struct(term, count)))) AS records"),
-        )
-    )
-    rows = with_activity_time(delivered).withColumn("student", null_if_missing("student_id"))
+    counts = activities.groupBy(*STUDENT_TERM, "event_type").agg(F.count("*").alias("activity_rows"))
+    records = keyed_by_term(enrollment).groupBy(*STUDENT_TERM).agg(F.count("*").alias("records"))
     return (
-        skew_safe_join(rows, standing, ["student"], "left")
-        .withColumn("timeline_rows", F.expr("coalesce(try_element_at(records, term), 0)"))
+        counts.join(records, list(STUDENT_TERM), "left")
+        .join(known_students(snapshots).withColumn("known", F.lit(True)), "student_id", "left")
+        .join(enrollment.select("student_id").distinct().withColumn("undergraduate", F.lit(True)), "student_id", "left")
         .selectExpr(
-            *delivered.columns,
-            "student",
-            "timeline_rows",
-            """CASE WHEN student IS NULL THEN 'no_student' WHEN activity_time IS NULL THEN 'bad_date'
-                    WHEN undergraduate IS NULL THEN 'unknown_student' WHEN NOT undergraduate THEN 'never_undergraduate'
-                    WHEN timeline_rows = 0 THEN 'not_enrolled' WHEN timeline_rows = 1 THEN 'kept'
+            *counts.columns,
+            "activity_rows * coalesce(records, 0) AS timeline_rows",
+            """CASE WHEN student_id IS NULL THEN 'no_student' WHEN term IS NULL THEN 'bad_date'
+                    WHEN known IS NULL THEN 'unknown_student' WHEN undergraduate IS NULL THEN 'never_undergraduate'
+                    WHEN records IS NULL THEN 'not_enrolled' WHEN records = 1 THEN 'kept'
                     ELSE 'multiplied' END AS fate""",
         )
     )
 
 
-def lost_activities(fates: DataFrame) -> DataFrame:
+def lost_activities(delivered: DataFrame, fates: DataFrame) -> DataFrame:
     """The activities that never reach the timeline, as delivered, with their fate."""
-    return fates.where("timeline_rows = 0").drop("student", "timeline_rows")
+    # Inside a struct, a null student or term matches itself.
+    case = F.struct(null_if_missing("student_id").alias("student_id"), "term").alias("case")
+    lost = fates.where("timeline_rows = 0").select("event_type", case, "fate")
+    rows = with_activity_time(delivered).select(*delivered.columns, case)
+    return skew_safe_join(rows, lost, ["event_type", "case"]).drop("case")
 
 
 def loss_summary(fates: DataFrame) -> DataFrame:
     """Activities, timeline rows and students per activity type and fate."""
     return fates.groupBy("event_type", "fate").agg(
-        F.count("*").alias("activity_rows"),
+        F.sum("activity_rows").alias("activity_rows"),
         F.sum("timeline_rows").alias("timeline_rows"),
-        F.count_distinct("student").alias("students"),
+        F.count_distinct("student_id").alias("students"),
     )
 
 

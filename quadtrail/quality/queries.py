@@ -11,6 +11,7 @@ from quadtrail.campus import Campus
 from quadtrail.quality import audits, event_series, exports, identities, profiles, repairs
 from quadtrail.session import in_parallel
 from quadtrail.sources.drop_folder import newest_exports, records_of, scan_records
+from quadtrail.sources.scratch import materialize
 from quadtrail.sources.stored import save_table
 from quadtrail.sources.tables import INPUT_SCHEMAS
 
@@ -79,8 +80,8 @@ def daily_volume_anomalies(spark: SparkSession, data_dir: str, **options) -> Dat
 def timeline_loss_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How many activities the timeline loses or multiplies, and why. Lost rows go to `activity_quarantine`."""
     campus = Campus(spark, data_dir)
-    fates = audits.activity_fates(campus.delivered, campus.table("enrollment"), campus.enrollment)
-    save_table(audits.lost_activities(fates), output_dir, "activity_quarantine")
+    fates = materialize(audits.activity_fates(campus.activities, campus.table("enrollment"), campus.enrollment))
+    save_table(audits.lost_activities(campus.delivered, fates), output_dir, "activity_quarantine")
     return audits.loss_summary(fates)
 
 

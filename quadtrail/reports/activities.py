@@ -21,9 +21,14 @@ def with_activity_time(rows: DataFrame) -> DataFrame:
     return compute_once(timed, "term", term_of("activity_time"))
 
 
-def stack_activities(exports: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack batch or streaming exports, given by activity type, and type them. No row is dropped."""
-    rows = spread_if_small(stack_tagged(exports, "event_type"), "student_id", "date_text")
+def stack_exports(exports: Mapping[str, DataFrame]) -> DataFrame:
+    """Stack batch or streaming exports, given by activity type, with their values as delivered."""
+    return stack_tagged(exports, "event_type")
+
+
+def type_activities(delivered: DataFrame) -> DataFrame:
+    """Blank missing values and read the dates of stacked exports. No row is dropped."""
+    rows = spread_if_small(delivered, "student_id", "date_text")
     if "events_name" not in rows.columns:
         rows = rows.withColumn("events_name", F.lit(None).cast("string"))
     rows = rows.withColumns({name: null_if_missing(name) for name in ("student_id", "email", "events_name")})

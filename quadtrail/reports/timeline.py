@@ -1,4 +1,8 @@
-"""The timeline: what each enrolled undergraduate did, and when."""
+"""The timeline: what each enrolled undergraduate did, and when.
+
+Its three forms take the activities as `delivered` too, if at hand, to look for busy accounts in
+one raw column instead of reading every date twice.
+"""
 
 from collections.abc import Sequence
 
@@ -16,29 +20,31 @@ from quadtrail.reports.enrollment import keyed_by_term
 _FROM_ACTIVITY = ("email", "activity_time", "event_type", "events_name")
 
 
-def build_timeline(activities: DataFrame, enrollment: DataFrame) -> DataFrame:
+def build_timeline(activities: DataFrame, enrollment: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
     """Pair every activity with each clean enrollment row of its student and term.
 
     An activity outside undergraduate enrollment vanishes, and one with two such rows appears twice.
     """
     enrollment = enrollment.drop(*_FROM_ACTIVITY, "term")
     facts = activities.select(*STUDENT_TERM, *_FROM_ACTIVITY)
-    joined = skew_safe_join(facts, keyed_by_term(enrollment), STUDENT_TERM)
+    joined = skew_safe_join(facts, keyed_by_term(enrollment), STUDENT_TERM, sample_from=delivered)
     return joined.select(*map(identifier, enrollment.columns), *_FROM_ACTIVITY)
 
 
-def weighted_timeline(activities: DataFrame, enrollment: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def weighted_timeline(
+    activities: DataFrame, enrollment: DataFrame, carry: Sequence[str] = (), delivered: DataFrame | None = None
+) -> DataFrame:
     """The timeline for counting: only the enrollment columns in `carry`, and no multiplied rows.
 
     `row_weight` says how many timeline rows a row stands for. Every report accepts this form.
     """
     records = keyed_by_term(enrollment).groupBy(*STUDENT_TERM, *carry).agg(F.count("*").alias("row_weight"))
-    return skew_safe_join(activities, records, STUDENT_TERM)
+    return skew_safe_join(activities, records, STUDENT_TERM, sample_from=delivered)
 
 
-def enrolled_activities(activities: DataFrame, terms: DataFrame) -> DataFrame:
+def enrolled_activities(activities: DataFrame, terms: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
     """The timeline without double counting: each activity with its one record from `student_terms`."""
-    return skew_safe_join(activities, terms, STUDENT_TERM)
+    return skew_safe_join(activities, terms, STUDENT_TERM, sample_from=delivered)
 
 
 def timeline_report(timeline: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 import uuid
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -22,13 +23,20 @@ def escape_glob(path: str) -> str:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, in code point order."""
-    system, path = _locate(spark, pattern)
+    system, path = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def last_numbered(spark: SparkSession, pattern: str) -> str | None:
+    """The last of the matching zero-padded names, without fetching the others. Hadoop lists matches in order."""
+    system, path = locate(spark, pattern)
+    matches = system.globStatus(path)
+    return matches[-1].getPath().toString() if matches else None
+
+
 def data_files(spark: SparkSession, location: str) -> list[FileInfo]:
     """The file at `location`, or the visible files in that folder, in order of name."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     files = (
         FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
         for status in system.listStatus(path)
@@ -39,7 +47,7 @@ def data_files(spark: SparkSession, location: str) -> list[FileInfo]:
 
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     stream = system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -49,8 +57,8 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error."""
-    system, path = _locate(spark, location)
-    _, draft = _locate(spark, f"{location}.{uuid.uuid4().hex}.draft")
+    system, path = locate(spark, location)
+    _, draft = locate(spark, f"{location}.{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -60,6 +68,7 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(location)
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -4,10 +4,15 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadtrail.sources.files import escape_glob
+from quadtrail.sources.files import escape_glob, locate
+
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -22,9 +27,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(frame.sparkSession, "table")
     frame.write.parquet(folder)
+    _temporary_folders.get([]).append(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(folder))
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `materialize` writes within this block when it ends. Save results inside it."""
+    own_folders = []
+    outer = _temporary_folders.set(own_folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in own_folders:
+            system, path = locate(spark, folder)
+            system.delete(path, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -20,8 +20,8 @@ from quadtrail.operators.joins import skew_safe_join
 from quadtrail.operators.ranking import last_per_key
 from quadtrail.operators.reshape import stack
 from quadtrail.sources.csv_files import read_csv, write_csv
-from quadtrail.sources.files import create_text, escape_glob, matching_paths, read_text
-from quadtrail.sources.scratch import materialize, scratch_folder
+from quadtrail.sources.files import create_text, escape_glob, last_numbered, matching_paths, read_text
+from quadtrail.sources.scratch import materialize, scratch_folder, temporary_tables
 
 
 @dataclass(frozen=True)
@@ -43,8 +43,8 @@ class StoredTable:
 
     def current(self) -> Version:
         """The latest published version."""
-        published = matching_paths(self.spark, f"{escape_glob(self.path)}/_versions/*.json")
-        return Version(**json.loads(read_text(self.spark, published[-1]))) if published else Version()
+        latest = last_numbered(self.spark, f"{escape_glob(self.path)}/_versions/*.json")
+        return Version(**json.loads(read_text(self.spark, latest))) if latest else Version()
 
     def read(self) -> DataFrame:
         """The rows of the latest version."""
@@ -142,10 +142,11 @@ class KeyedTable:
         `combine` reduces rows to one per key, and must accept its own results as rows.
         """
         changes = combine(rows)
-        if self.current().number:
-            changes = materialize(changes)
-            changes = combine(stack([self.read(matching=changes.select(*self.keys)), changes]))
-        self.upsert(changes, **notes)
+        with temporary_tables(rows.sparkSession):
+            if self.current().number:
+                changes = materialize(changes)
+                changes = combine(stack([self.read(matching=changes.select(*self.keys)), changes]))
+            self.upsert(changes, **notes)
 
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:

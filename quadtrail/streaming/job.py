@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quadtrail.domain import ACTIVITY_TABLES, EVENT_TYPES
-from quadtrail.reports.activities import stack_activities
+from quadtrail.reports.activities import stack_exports, type_activities
+from quadtrail.sources.scratch import temporary_tables
 from quadtrail.sources.stored import KeyedTable, StoredTable
 from quadtrail.sources.tables import SCHEMAS
 
@@ -29,7 +30,7 @@ def watch_activities(
 ) -> DataFrame:
     """Stream the activity tables as one table of typed activities."""
     feeds = {kind: watch_table(spark, landing_dir, ACTIVITY_TABLES[kind], **options) for kind in event_types}
-    return stack_activities(feeds)
+    return type_activities(stack_exports(feeds))
 
 
 def has_applied(table: StoredTable | KeyedTable, batch_id: int) -> bool:
@@ -72,7 +73,8 @@ class StreamJob(ABC):
             # Spark's own state advances only when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            self.apply(batch, batch_id)
+            with temporary_tables(self.spark):
+                self.apply(batch, batch_id)
 
 
 @contextmanager
