@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quadtrail.domain import ACTIVITY_TABLES, EVENT_TYPES
 from quadtrail.insights.participation import term_engagement
 from quadtrail.reports import cohort, outcome
-from quadtrail.reports.activities import stack_exports, type_activities
+from quadtrail.reports.activities import stack_exports, type_activities, undated_activities
 from quadtrail.reports.enrollment import clean_enrollment, student_terms
 from quadtrail.reports.timeline import build_timeline, enrolled_activities, weighted_timeline
 from quadtrail.sources.drop_folder import Source, list_exports, read_sources
@@ -32,6 +32,11 @@ class Campus:
         """All activities as delivered, stacked under their `event_type`."""
         return stack_exports({kind: self.table(ACTIVITY_TABLES[kind]) for kind in self.event_types})
 
+    @cached_property
+    def undated_activities(self) -> DataFrame:
+        """All activities with missing values blanked and their dates left unread."""
+        return undated_activities(self.delivered)
+
     @cached_property
     def activities(self) -> DataFrame:
         """All activities, typed."""

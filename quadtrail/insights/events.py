@@ -53,7 +53,7 @@ def frequent_event_sets(
     baskets = skew_safe_join(attended, titles, ["event_title"], "left_semi").groupBy("student_id")
     baskets = baskets.agg(F.expr("transform(sort_array(collect_list(event_title)), title -> array(title)) AS sequence"))
     baskets = materialize(baskets)
-    # PrefixSpan takes a share and rounds the count up; half a basket less absorbs floating-point error.
+    # PrefixSpan takes the ceiling of a share of the baskets; half a basket less absorbs floating-point error.
     miner = PrefixSpan(minSupport=(needed - 0.5) / max(baskets.count(), needed), maxPatternLength=max_size)
     sets = miner.findFrequentSequentialPatterns(baskets).selectExpr("flatten(sequence) AS titles", "freq AS students")
 

@@ -137,7 +137,7 @@ def top_events_per_term(spark: SparkSession, data_dir: str, **options) -> DataFr
 
 def frequent_event_sets(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Combinations of events that many of the same students attend."""
-    return events.frequent_event_sets(Campus(spark, data_dir, ["Events"]).activities, **options)
+    return events.frequent_event_sets(Campus(spark, data_dir, ["Events"]).undated_activities, **options)
 
 
 def approx_active_students(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

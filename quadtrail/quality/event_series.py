@@ -73,6 +73,15 @@ def group_event_names(activities: DataFrame, typo_ratio: float = 3, min_renamed_
     )
 
 
+def series_attendance(activities: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Dated check-ins and distinct students per term and series of `group_event_names`."""
+    series = materialize(grouped.select("events_name", "series_name"))
+    checkins = skew_safe_join(activities.where("term IS NOT NULL"), series, ["events_name"])
+    return checkins.groupBy("series_name", "term").agg(
+        F.count("*").alias("checkins"), F.count_distinct("student_id").alias("students")
+    )
+
+
 def _attendance(prefix: str = "") -> list[Column]:
     return [
         F.sum("checkins").alias(f"{prefix}checkins"),

@@ -105,7 +105,7 @@ def dedupe_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_student_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed IDs for activities with a missing, padded or zero-stripped one."""
     campus = Campus(spark, data_dir)
-    return repairs.recover_student_ids(campus.activities, campus.table("enrollment"))
+    return repairs.recover_student_ids(campus.undated_activities, campus.table("enrollment"))
 
 
 def free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,11 +113,23 @@ def free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.rescue_dates(Campus(spark, data_dir).delivered)
 
 
+def repaired_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each activity once, after lost IDs and oddly written dates have been repaired where that is certain."""
+    campus = Campus(spark, data_dir)
+    return repairs.dedupe_activities(repairs.apply_repairs(campus.delivered, campus.table("enrollment")))
+
+
 def identity_clusters(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Student IDs grouped by the email addresses they share."""
-    return identities.identity_clusters(Campus(spark, data_dir).activities, **options)
+    return identities.identity_clusters(Campus(spark, data_dir).undated_activities, **options)
 
 
 def event_name_grouping(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Every spelling of an event title with the series it belongs to."""
     return event_series.group_event_names(Campus(spark, data_dir, ["Events"]).activities, **options)
+
+
+def event_series_attendance(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Check-ins and students per event series and term, over all spellings of its title."""
+    checkins = Campus(spark, data_dir, ["Events"]).activities
+    return event_series.series_attendance(checkins, event_series.group_event_names(checkins, **options))

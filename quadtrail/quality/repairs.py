@@ -1,14 +1,21 @@
-"""Proposed repairs for activities with copies, lost IDs or oddly written dates."""
+"""Repairs for activities with copies, lost IDs or oddly written dates."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadtrail.functions import loose_times
 from quadtrail.functions.terms import term_of
-from quadtrail.functions.text import folded
-from quadtrail.operators.columns import blank_missing, compute_once
+from quadtrail.functions.text import folded, null_if_missing
+from quadtrail.operators.columns import compute_once
 from quadtrail.operators.joins import skew_safe_join
-from quadtrail.reports.activities import attributable, with_activity_time
+from quadtrail.operators.reshape import stack
+from quadtrail.reports.activities import (
+    ACTIVITY_COLUMNS,
+    attributable,
+    type_activities,
+    undated_activities,
+    with_activity_time,
+)
 from quadtrail.reports.enrollment import known_students
 from quadtrail.sources.scratch import materialize
 
@@ -64,21 +71,36 @@ def rescue_dates(delivered: DataFrame) -> DataFrame:
     `status` is `rescued` if it is the only such time, `ambiguous` if there are others,
     `after_export` if every reading is too late, and `hopeless` if the text is no date at all.
     """
-    unreadable = with_activity_time(delivered).where("activity_time IS NULL")
-    columns = ["event_type", "student_id", "email", "date_text", "exported_on"]
-    rows = blank_missing(unreadable.select(*columns)).where("date_text IS NOT NULL")
+    rows = with_activity_time(undated_activities(delivered))
+    rows = rows.where(F.col("activity_time").isNull() & null_if_missing("date_text").isNotNull())
     rows = compute_once(rows, "text", loose_times.spaced_out("date_text"))
     rows = rows.withColumns({"fields": loose_times.day_fields("text"), "seconds": loose_times.clock_seconds("text")})
     return (
         compute_once(rows, "readings", loose_times.readings("text", "fields", "seconds"))
         .withColumn("possible", F.expr("filter(readings, reading -> CAST(reading.time AS DATE) <= exported_on)"))
         .withColumn("best", F.expr("coalesce(get(possible, 0), get(readings, 0))"))
+        .withColumn("activity_time", F.col("best.time"))
+        .withColumn("term", term_of("activity_time"))
         .selectExpr(
-            *columns,
+            *ACTIVITY_COLUMNS,
+            "date_text",
             "best.form AS guessed_form",
-            "best.time AS activity_time",
             """CASE WHEN best IS NULL THEN 'hopeless' WHEN size(possible) = 0 THEN 'after_export'
                     WHEN size(array_distinct(possible.time)) > 1 THEN 'ambiguous' ELSE 'rescued' END AS status""",
         )
-        .withColumn("term", term_of("activity_time"))
     )
+
+
+def apply_repairs(delivered: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The dated activities, joined by those whose date is rescued beyond doubt, under their recovered IDs.
+
+    The result can stand in for the typed activities in the timeline and every report.
+    """
+    rescued = rescue_dates(delivered).where("status = 'rescued'").select(*ACTIVITY_COLUMNS)
+    dated = stack([type_activities(delivered).where("activity_time IS NOT NULL"), rescued])
+    # Inside a struct, a null ID or email matches itself.
+    written_as = F.struct("student_id", "email").alias("written_as")
+    undated = undated_activities(delivered)
+    recovered = materialize(recover_student_ids(undated, snapshots).select(written_as, "recovered_id").dropna())
+    rows = skew_safe_join(dated.select("*", written_as), recovered, ["written_as"], "left", undated.select(written_as))
+    return rows.withColumn("student_id", F.coalesce("recovered_id", "student_id")).select(*ACTIVITY_COLUMNS)

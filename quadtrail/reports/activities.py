@@ -26,12 +26,16 @@ def stack_exports(exports: Mapping[str, DataFrame]) -> DataFrame:
     return stack_tagged(exports, "event_type")
 
 
+def undated_activities(delivered: DataFrame) -> DataFrame:
+    """Stacked exports with missing IDs, emails and titles blanked, for jobs that need no dates."""
+    if "events_name" not in delivered.columns:
+        delivered = delivered.withColumn("events_name", F.lit(None).cast("string"))
+    return delivered.withColumns({name: null_if_missing(name) for name in ("student_id", "email", "events_name")})
+
+
 def type_activities(delivered: DataFrame) -> DataFrame:
     """Blank missing values and read the dates of stacked exports. No row is dropped."""
-    rows = spread_if_small(delivered, "student_id", "date_text")
-    if "events_name" not in rows.columns:
-        rows = rows.withColumn("events_name", F.lit(None).cast("string"))
-    rows = rows.withColumns({name: null_if_missing(name) for name in ("student_id", "email", "events_name")})
+    rows = undated_activities(spread_if_small(delivered, "student_id", "date_text"))
     return select_present(with_activity_time(rows), ACTIVITY_COLUMNS)
 
 
