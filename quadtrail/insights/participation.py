@@ -36,20 +36,23 @@ def term_engagement(activities: DataFrame, terms: DataFrame) -> DataFrame:
 def participation_cube(engagement: DataFrame) -> DataFrame:
     """Enrolled and engaged students over every combination of term, program and class year.
 
-    Each student is first reduced to one row per cell, so the exact distinct counts are plain counts.
+    A student has one row per term, so cells within a term simply count rows. For the others each
+    student is first reduced to one row per cell, which makes their distinct counts plain sums too.
     """
     axes = ("term", "college_program", "college_year")
-    subsets = [[axis for bit, axis in enumerate(axes) if mask >> bit & 1] for mask in range(2 ** len(axes))]
+    subsets = [[], ["college_program"], ["college_year"], ["college_program", "college_year"]]
     named = ", ".join(f"IF(grouping({axis}) = 0, '{axis}', NULL)" for axis in axes)
-    students = engagement.groupingSets([["student_id", *subset] for subset in subsets], "student_id", *axes).agg(
-        F.expr(f"concat_ws(',', {named}) AS subset"), F.sum("activities").alias("activities")
-    )
-    return students.groupBy(F.expr("IF(subset = '', 'all', subset) AS grouped_by"), *axes).agg(
-        F.expr("count(*) AS enrolled"),
-        F.expr("count_if(activities > 0) AS engaged"),
+    parts = engagement.groupingSets(
+        [[within, *subset] for within in ("term", "student_id") for subset in subsets], "student_id", *axes
+    ).agg(
+        F.expr(f"concat_ws(',', {named}) AS subset"),
+        F.expr("IF(grouping(term) = 0, count(*), 1) AS enrolled"),
+        F.expr("IF(grouping(term) = 0, count_if(activities > 0), int(sum(activities) > 0)) AS engaged"),
         F.expr("sum(activities) AS activities"),
-        F.expr("count_if(activities > 0) / count(*) AS participation_rate"),
     )
+    cells = parts.groupBy(F.expr("IF(subset = '', 'all', subset) AS grouped_by"), *axes)
+    cells = cells.agg(*(F.sum(name).alias(name) for name in ("enrolled", "engaged", "activities")))
+    return cells.withColumn("participation_rate", F.expr("engaged / enrolled"))
 
 
 def participation_gaps(engagement: DataFrame) -> DataFrame:

@@ -23,9 +23,12 @@ def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _pick(frame: DataFrame, keys: Sequence[str], aggregate: str, order: Sequence[str]) -> DataFrame:
-    others = ", ".join(identifier(name) for name in frame.columns if name not in keys)
-    chosen = F.expr(f"{aggregate}(struct(struct({', '.join(order)}), struct({others}) AS _row))._row AS _row")
-    return frame.groupBy(*keys).agg(chosen).select(*keys, "_row.*")
+    """Take the least or greatest struct of the ordering terms and then the other columns, which settle ties."""
+    others = [identifier(name) for name in frame.columns if name not in keys]
+    terms = [identifier(term) if term in frame.columns else f"{term} AS _order_{at}" for at, term in enumerate(order)]
+    fields = ", ".join(dict.fromkeys([*terms, *others]))
+    chosen = frame.groupBy(*keys).agg(F.expr(f"{aggregate}(struct({fields})) AS _row"))
+    return chosen.selectExpr(*keys, *(f"_row.{name}" for name in others))
 
 
 def top_per_key(

@@ -37,7 +37,8 @@ def clean_enrollment(snapshots: DataFrame, session_codes: Mapping[str, str] = SE
     """
     kept_codes = [code for code in (*THREE_TERMS, *session_codes) if session_codes.get(code, code) in THREE_TERMS]
     rows = undergraduates(snapshots).where(term_code("term_code_key").isin(kept_codes))
-    return with_term_parts(blank_missing(rows).distinct(), session_codes)
+    # As the last step, Spark skips the distinct for readers that repeats cannot affect.
+    return with_term_parts(blank_missing(rows), session_codes).distinct()
 
 
 def keyed_by_term(enrollment: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from quadtrail.operators.columns import blank_missing, compute_once
 from quadtrail.operators.joins import skew_safe_join
 from quadtrail.operators.ranking import first_per_key
 from quadtrail.operators.reshape import pivot_sums, stack
-from quadtrail.reports.timeline import attach_counts, join_anchors
+from quadtrail.operators.sizing import fits_broadcast
+from quadtrail.reports.timeline import attach_counts, timeline_days
 
 # The answers on offer, and whether each counts as a success ("1") or not ("0").
 SUCCESS_FLAGS = {
@@ -87,7 +88,11 @@ def activity_before_answers(timeline: DataFrame, survey: DataFrame) -> DataFrame
     closing = answers.selectExpr(
         "student_id", "CAST(response_time - INTERVAL 1 SECOND AS DATE) AS activity_day", "1 AS answers"
     )
-    activity = join_anchors(timeline, answers.select("student_id").distinct(), "student_id", TIMELINE_TRAITS)
+    activity = timeline_days(timeline, "student_id", *TIMELINE_TRAITS)
+    respondents = answers.select("student_id")
+    if fits_broadcast(respondents):
+        # Everyone else drops out at the end anyway, which is cheaper than shuffling to drop them here.
+        activity = activity.join(F.broadcast(respondents), "student_id", "left_semi")
     grain = ["student_id", "fg", "event_type", "college_year", "activity_day"]
     days = stack([activity, closing]).groupBy(*grain)
     days = days.agg(F.sum("row_weight").alias("activities"), F.sum("answers").alias("answers"))

@@ -63,19 +63,23 @@ def in_reading_order(timeline: DataFrame) -> DataFrame:
     return timeline_report(ordered.drop("_tie"))
 
 
-def join_anchors(timeline: DataFrame, anchors: DataFrame, key: str, carry: Sequence[str] = ()) -> DataFrame:
-    """The activity of the people in `anchors`, which has one row per `key`, beside their anchor columns.
+def timeline_days(timeline: DataFrame, *columns: str) -> DataFrame:
+    """Any form of the timeline, narrowed to `columns`, `event_type`, `activity_day` and `row_weight`."""
+    weight = F.col("row_weight") if "row_weight" in timeline.columns else F.expr("1L AS row_weight")
+    return timeline.select(*columns, "event_type", day_of("activity_time").alias("activity_day"), weight)
 
-    Rows have `event_type`, `activity_day`, `row_weight` and the timeline columns in `carry`; a day
-    may take several rows. Anchors too large to broadcast meet a timeline that is first summed per
-    day, so that the calendar bounds what even the busiest account sends to one task.
+
+def join_anchors(timeline: DataFrame, anchors: DataFrame, key: str) -> DataFrame:
+    """The `timeline_days` of the people in `anchors`, which has one row per `key`, beside their anchor columns.
+
+    A day may take several rows. Anchors too large to broadcast meet a timeline that is first summed
+    per day, so that the calendar bounds what even the busiest account sends to one task.
     """
-    weight = F.col("row_weight") if "row_weight" in timeline.columns else F.lit(1).cast("long")
-    grain = [key, *carry, "event_type"]
-    rows = timeline.select(*grain, day_of("activity_time").alias("activity_day"), weight.alias("row_weight"))
+    days = timeline_days(timeline, key)
     if fits_broadcast(anchors):
-        return rows.join(F.broadcast(anchors), key)
-    return rows.groupBy(*grain, "activity_day").agg(F.sum("row_weight").alias("row_weight")).join(anchors, key)
+        return days.join(F.broadcast(anchors), key)
+    summed = days.groupBy(key, "event_type", "activity_day").agg(F.sum("row_weight").alias("row_weight"))
+    return summed.join(anchors, key)
 
 
 def attach_counts(roster: DataFrame, rows: DataFrame, key: str, amount: str = "1") -> DataFrame:

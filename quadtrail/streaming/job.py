@@ -13,8 +13,12 @@ from quadtrail.sources.scratch import temporary_tables
 from quadtrail.sources.stored import KeyedTable, StoredTable
 from quadtrail.sources.tables import SCHEMAS
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State without a watermark keeps growing, so it lives on disk and only its changes are saved per batch.
+_STATE_SETTINGS = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def watch_table(spark: SparkSession, landing_dir: str, name: str, **options) -> DataFrame:
@@ -79,12 +83,13 @@ class StreamJob(ABC):
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have a starting query keep its state in RocksDB rather than on the heap, unless the session chose."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Give a starting query those `_STATE_SETTINGS` that the session leaves open, and then restore the session."""
+    wanted = {f"spark.sql.streaming.stateStore.{name}": value for name, value in _STATE_SETTINGS.items()}
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, wanted[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)

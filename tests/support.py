@@ -1,8 +1,9 @@
 """Building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -55,6 +56,13 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return _in_order(zip(*columns))
 
 
+def plan_of(result: DataFrame) -> str:
+    """A result's physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     """The result has exactly these rows, in any order."""
     actual, wanted = rows_of(result), _in_order(expected)
