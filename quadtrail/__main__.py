@@ -12,7 +12,7 @@ from quadtrail.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the reports that a settings file describes, and print where each written output lies."""
+    """Run the reports that a settings file describes, and print where each output lies."""
     parser = argparse.ArgumentParser(prog="quadtrail", description=__doc__)
     parser.add_argument("settings", type=Path, help="JSON file that names the exports and the output folder")
     parser.add_argument("--reports", nargs="*", choices=REPORT_INPUTS, help="give none to write only the timeline")
@@ -28,8 +28,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         written = run.execute(options.resume)
     except (SettingsError, FileNotFoundError) as error:
         sys.exit(f"quadtrail: {error}")
-    for name in written:
-        print(name, *run.outputs[name].locations(), sep="\t")
+    for name, output in run.outputs.items():
+        for folder in output.locations():
+            print(name, "written" if name in written else "kept", folder, sep="\t")
 
 
 if __name__ == "__main__":

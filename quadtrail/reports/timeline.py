@@ -19,13 +19,16 @@ from quadtrail.reports.enrollment import keyed_by_term
 
 _FROM_ACTIVITY = ("email", "activity_time", "event_type", "events_name")
 
+# An extra enrollment column with one of these names would clash, and is left out.
+_RESERVED = (*_FROM_ACTIVITY, "term", "day_key", "activity_month", "row_weight")
+
 
 def build_timeline(activities: DataFrame, enrollment: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
     """Pair every activity with each clean enrollment row of its student and term.
 
     An activity outside undergraduate enrollment vanishes, and one with two such rows appears twice.
     """
-    enrollment = enrollment.drop(*_FROM_ACTIVITY, "term")
+    enrollment = enrollment.drop(*_RESERVED)
     facts = activities.select(*STUDENT_TERM, *_FROM_ACTIVITY)
     joined = skew_safe_join(facts, keyed_by_term(enrollment), STUDENT_TERM, sample_from=delivered)
     return joined.select(*map(identifier, enrollment.columns), *_FROM_ACTIVITY)
