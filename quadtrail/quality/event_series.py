@@ -4,7 +4,7 @@ Titles are never compared in pairs. Each emits a few signatures, and those with
 are linked to the best-attended among them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadtrail.operators.graph import connected_components
@@ -25,6 +25,9 @@ _DECORATIONS = (
 # One wrong letter in a title shorter than this is as likely to make another word.
 _MIN_LETTERS = 8
 
+# Fewer words in common than this say too little to assume a new name.
+_MIN_SHARED_WORDS = 3
+
 
 def title_words(column: str) -> Column:
     """The words of a title in lower case, without decoration or punctuation.
@@ -50,9 +53,10 @@ def group_event_names(activities: DataFrame, typo_ratio: float = 3, min_renamed_
         activities.where("trim(events_name) != ''")
         .groupBy("events_name")
         .agg(F.count("*").alias("checkins"), F.min("term").alias("first_term"), F.max("term").alias("last_term"))
-        .withColumn("title", title_words("events_name"))
+        .withColumn("words", title_words("events_name"))
+        .withColumn("title", F.md5("words"))
     )
-    titles = materialize(spellings.groupBy("title").agg(*_attendance()))
+    titles = materialize(spellings.groupBy("title", "words").agg(*_attendance()))
     links = stack([_misspelt(titles, typo_ratio), _reordered(titles), _renamed(titles, min_renamed_checkins)])
     labels = connected_components(links).withColumnRenamed("node", "title")
 
@@ -91,42 +95,47 @@ def _attendance(prefix: str = "") -> list[Column]:
 
 
 def _misspelt(titles: DataFrame, typo_ratio: float) -> DataFrame:
-    """Link titles that agree once each has lost at most one letter. Digits are never slips."""
-    signed = (
-        titles.withColumn("letters", F.expr("replace(title, ' ')"))
-        .withColumn("at", F.expr(f"explode(sequence(0, IF(length(letters) < {_MIN_LETTERS}, 0, length(letters))))"))
-        .where("at = 0 OR substr(letters, at, 1) NOT BETWEEN '0' AND '9'")
-        .selectExpr("title", "checkins", "md5(concat(left(letters, at - 1), substr(letters, at + 1))) AS signature")
-    )
+    """Link titles that agree once each has lost at most one letter."""
+    signed = _with_one_omitted(titles, F.expr("split(replace(words, ' '), '')"))
+    signed = signed.where(f"omitted = '' OR parts >= {_MIN_LETTERS}")
     candidates = _beside_leader(signed).where(F.col("leader.checkins") >= F.col("checkins") * typo_ratio)
     # A slip that lies between two real titles goes to one of them and does not bridge them.
     return candidates.groupBy("title").agg(F.max("leader")["title"].alias("other"))
 
 
 def _reordered(titles: DataFrame) -> DataFrame:
-    signed = titles.selectExpr("title", "checkins", "array_join(array_sort(split(title, ' ')), ' ') AS signature")
+    """Link titles with the same words."""
+    signed = titles.withColumn("signature", F.expr("md5(array_join(sort_array(split(words, ' ')), ' '))"))
     return _beside_leader(signed).selectExpr("title", "leader.title AS other")
 
 
-def _beside_leader(signed: DataFrame) -> DataFrame:
-    leader = F.max(F.struct("checkins", "title"))
-    shared = signed.groupBy("signature").agg(leader.alias("leader"), F.count("*").alias("uses"))
-    return skew_safe_join(signed, materialize(shared.where("uses > 1")), ["signature"])
-
-
 def _renamed(titles: DataFrame, min_checkins: int) -> DataFrame:
     """Link two established titles if only they share all words but one, and one ended before the other began."""
-    signed = (
-        titles.where(F.col("checkins") >= min_checkins)
-        .withColumn("words", F.split("title", " "))
-        .withColumn("at", F.expr("explode(sequence(0, size(words)))"))
-        .where("at = size(words) OR NOT words[at] RLIKE '[0-9]'")
-        .withColumn("rest", F.expr("filter(words, (word, position) -> position != at)"))
-        .where("size(rest) >= 3")
-    )
-    sharing = signed.groupBy(F.md5(F.array_join("rest", " "))).agg(
+    signed = _with_one_omitted(titles.where(F.col("checkins") >= min_checkins), F.split("words", " "))
+    sharing = signed.where(f"parts - int(omitted != '') >= {_MIN_SHARED_WORDS}").groupBy("signature").agg(
         F.min("title").alias("title"),
         F.max("title").alias("other"),
         F.expr("count(*) = 2 AND min(last_term) < max(first_term) AS took_over"),
     )
     return sharing.where("took_over").select("title", "other")
+
+
+def _beside_leader(signed: DataFrame) -> DataFrame:
+    leader = F.max(F.struct("checkins", "title"))
+    shared = signed.groupBy("signature").agg(leader.alias("leader"), F.count("*").alias("uses"))
+    return skew_safe_join(signed, materialize(shared.where("uses > 1")), ["signature"])
+
+
+def _with_one_omitted(titles: DataFrame, parts: Column) -> DataFrame:
+    """A `signature` of each title's parts with one `omitted`, or none (`''`). Numbers are never omitted.
+
+    A signature combines the hashes of the parts at their positions. Omitting one shifts those after
+    it, so two running hashes give every signature in time linear in the title's length.
+    """
+    rows = titles.select("*", F.posexplode(F.array_append(parts, "")).alias("at", "omitted")).drop("words")
+    in_place, shifted = (F.expr(f"IF(omitted = '', 0, xxhash64(omitted, {place}))") for place in ("at", "at - 1"))
+    whole = Window.partitionBy("title")
+    restored = F.bit_xor(shifted.bitwiseXOR(in_place)).over(whole.orderBy("at"))
+    signature = F.bit_xor(shifted).over(whole).bitwiseXOR(restored).bitwiseXOR(in_place)
+    signed = rows.withColumns({"signature": signature, "parts": F.max("at").over(whole)})
+    return signed.where("NOT omitted RLIKE '[0-9]'")

@@ -35,8 +35,11 @@ def ingest_engagements(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Store each source's latest export as typed activities, with malformed records and rejected sources beside."""
     campus = Campus(spark, data_dir)
     loaded = exports.ingest_latest(campus.sources, campus.exports, campus.table("export_records"))
-    parts = zip(loaded, (f"ingest_{name}" for name in loaded._fields))
-    stored = exports.Ingestion(*in_parallel(spark, lambda part: save_table(part[0], output_dir, part[1]), parts))
+
+    def save(part: str) -> DataFrame:
+        return save_table(getattr(loaded, part), output_dir, f"ingest_{part}")
+
+    stored = exports.Ingestion(*in_parallel(spark, save, loaded._fields))
     for source in stored.rejected_sources.take(len(campus.sources)):
         log.warning("rejected %s (%s): %s", source.event_type, source.file_path, source.reason)
     return stored.activities

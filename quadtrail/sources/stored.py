@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from quadtrail.operators.joins import skew_safe_join
 from quadtrail.operators.ranking import last_per_key
 from quadtrail.operators.reshape import stack
+from quadtrail.operators.sizing import size_in_bytes
 from quadtrail.sources.csv_files import read_csv, write_csv
 from quadtrail.sources.files import create_text, escape_glob, last_numbered, matching_paths, read_text
 from quadtrail.sources.scratch import materialize, scratch_folder, temporary_tables
@@ -105,8 +106,8 @@ class CsvOutput(StoredTable):
 class KeyedTable:
     """A stored table with one row per key, updated by writing only the rows that change.
 
-    Each update adds a layer, and reading takes every key's newest row. The layers are folded
-    into one whenever there are more than `max_layers`.
+    Each update adds a layer, and reading takes every key's newest row. The newer layers are folded
+    into one whenever there are more than `max_layers`. Keys must not be null.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_layers: int = 16):
@@ -134,7 +135,7 @@ class KeyedTable:
             rows = rows.withColumn("_removed", F.lit(False))
         self.layers.append(rows.withColumn("_layer", F.lit(version.number + 1)), **notes)
         if len(version.folders) >= self.max_layers:
-            self.layers.replace(self.read().withColumns({"_removed": F.lit(False), "_layer": F.lit(0)}))
+            self._fold()
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes) -> None:
         """Fold new rows into what is stored under their keys.
@@ -148,6 +149,18 @@ class KeyedTable:
                 changes = combine(stack([self.read(matching=changes.select(*self.keys)), changes]))
             self.upsert(changes, **notes)
 
+    def _fold(self) -> None:
+        """Fold layers back to one that is far larger than all after it, so that old rows are seldom rewritten."""
+        version = self.current()
+        schema = StructType.fromJson(version.schema)
+        sizes = [size_in_bytes(self.layers.read_folders([folder], schema)) for folder in version.folders]
+        kept = len(sizes) - 2
+        while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+            kept -= 1
+        rows = last_per_key(self.layers.read_folders(version.folders[kept:], schema), self.keys, ["_layer"])
+        folded = self.layers.stage(rows if kept else rows.where("NOT _removed"))
+        self.layers.publish([*version.folders[:kept], folded], schema)
+
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """Where the result `name` is kept: under `output_dir`, or in new scratch space if there is none."""
