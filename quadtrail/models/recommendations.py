@@ -1,5 +1,6 @@
 """Events that a student has not attended yet, but students with similar tastes have."""
 
+import math
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -19,6 +20,8 @@ _FEATURES = 2**13
 # Overall popularity counts as this many students in each group, to rank titles it has hardly seen.
 _PRIOR_STUDENTS = 5
 
+_STUDENTS_PER_TASK = 100_000
+
 
 def recommend_events(
     activities: DataFrame, before: date = date(2025, 1, 1), picks: int = 5, groups: int = 12, seed: int = 0
@@ -53,10 +56,13 @@ def _taste_groups(history: DataFrame, groups: int, seed: int) -> DataFrame:
     students = history.groupBy("student_id").agg(
         F.count("*").alias("attended"), F.collect_set(F.pmod(F.xxhash64("event_title"), _FEATURES)).alias("titles")
     )
-    students = materialize(students.sortWithinPartitions("student_id"))
-    if students.isEmpty():
+    students = materialize(students)
+    partitions = math.ceil(students.count() / _STUDENTS_PER_TASK)
+    if not partitions:
         return students.selectExpr("student_id", "attended", "0 AS taste")
 
+    # The starting centres are drawn by position, so the layout must follow from the students alone.
+    students = students.repartition(partitions, "student_id").sortWithinPartitions("student_id")
     counted = HashingTF(inputCol="titles", outputCol="counts", numFeatures=_FEATURES, binary=True).transform(students)
     # Rare titles say more about taste. The floor keeps a title that everyone attends from giving a zero vector.
     rarity = IDF(inputCol="counts", outputCol="weighted").fit(counted).idf + 0.1
