@@ -119,11 +119,16 @@ class KeyedTable:
         """The latest published version."""
         return self.layers.current()
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with `matching` in the key columns it has."""
+    def read(self, matching: DataFrame | None = None, where: str = "true") -> DataFrame:
+        """The current rows, or only those that join `matching` on the key columns it has and meet `where`.
+
+        `matching` has one row per such key, and `where` may use its other columns. Both apply
+        before the layers are compared, so `where` must hold for a row if it held for an older one.
+        """
         rows = self.layers.read()
         if matching is not None:
-            rows = skew_safe_join(rows, matching, matching.columns, "left_semi").select(*rows.columns)
+            shared = [key for key in self.keys if key in matching.columns]
+            rows = skew_safe_join(rows, matching, shared).where(where).select(*rows.columns)
         if len(self.current().folders) > 1:
             rows = last_per_key(rows, self.keys, ["_layer"]).select(*rows.columns)
         return rows.where("NOT _removed").drop("_layer", "_removed")

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadtrail.operators.reshape import stack
 from quadtrail.operators.sequences import count_following
@@ -19,7 +20,7 @@ class LiveFollowups(StreamJob):
 
     A stream-stream join would pair every two rows of a busy student and, without a watermark, never
     report an unmatched appointment. Here both sides are stored, and each batch recounts only the
-    appointments of the students in it.
+    appointments that its rows can reach.
     """
 
     def __init__(self, spark: SparkSession, path: str, horizon: timedelta = timedelta(days=14)):
@@ -35,21 +36,26 @@ class LiveFollowups(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the applications, then the appointments that are new or have a new count."""
         arrived = materialize(batch.distinct())
-        students = arrived.select("student_id").distinct()
+        reach = arrived.groupBy("student_id").agg(
+            (F.min("activity_time") - self.horizon).alias("since"),
+            F.max("activity_time").alias("latest"),
+            (F.max("activity_time") + self.horizon).alias("until"),
+        )
         if not has_applied(self.applications, batch_id):
             self.applications.upsert(arrived.where("event_type = 'Applications'").select(*_MOMENT), batch=batch_id)
 
         appointments = arrived.where("event_type = 'Appointments'").select(*_MOMENT)
         if not self.table.current().number:
-            self.table.upsert(self._count(appointments, students), batch=batch_id)
+            self.table.upsert(self._count(appointments, reach), batch=batch_id)
             return
 
-        stored = materialize(self.table.read(matching=students))
+        stored = materialize(self.table.read(reach, "appointment_time BETWEEN since AND latest"))
         appointments = stack([appointments, stored.selectExpr("student_id", "appointment_time AS activity_time")])
-        counted = self._count(appointments.distinct(), students)
+        counted = self._count(appointments.distinct(), reach)
         changes = counted.join(stored, ["student_id", "appointment_time", "applications"], "left_anti")
         self.table.upsert(changes, batch=batch_id)
 
-    def _count(self, appointments: DataFrame, students: DataFrame) -> DataFrame:
-        counted = count_following(appointments, self.applications.read(matching=students), *_MOMENT, self.horizon)
+    def _count(self, appointments: DataFrame, reach: DataFrame) -> DataFrame:
+        applications = self.applications.read(reach, "activity_time BETWEEN since AND until")
+        counted = count_following(appointments, applications, *_MOMENT, self.horizon)
         return counted.toDF("student_id", "appointment_time", "applications", "first_application_time")

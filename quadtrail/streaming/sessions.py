@@ -31,7 +31,7 @@ class LiveLoginSessions(StreamJob):
         return attributable(stream).where("event_type = 'Logins'").select("student_id", "activity_time")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge the batch into its students' sessions, and store only those that change or vanish."""
+        """Merge the batch into the sessions within its reach, and store only those that change or vanish."""
         # Logins within one gap-long slot always share a session, so they are combined before the shuffle.
         slot = F.floor(wall_seconds("activity_time") / max(int(self.gap.total_seconds()), 1))
         bursts = batch.groupBy("student_id", slot.alias("slot")).agg(
@@ -44,10 +44,18 @@ class LiveLoginSessions(StreamJob):
             return
 
         bursts = materialize(bursts.drop("slot"))
-        stored = materialize(self.table.read(matching=bursts.select("student_id").distinct()))
-        before = stored.selectExpr(*_SESSION, "logins AS logins_before")
-        compared = self._sessions(stack([stored, bursts])).join(before, _SESSION, "full")
-        changes = compared.where("NOT logins <=> logins_before").drop("logins_before")
+        reach = bursts.groupBy("student_id").agg(
+            (F.min("session_start") - self.gap).alias("since"), (F.max("session_end") + self.gap).alias("until")
+        )
+        # A session's end never moves back, and a removed one keeps it, so the layers can be filtered by it.
+        stored = materialize(self.table.read(reach, "session_end >= since AND session_start <= until"))
+        before = stored.selectExpr(*_SESSION, "session_end AS end_before", "logins AS logins_before")
+        changes = (
+            self._sessions(stack([stored, bursts]))
+            .join(before, _SESSION, "full")
+            .where("NOT logins <=> logins_before")
+            .selectExpr(*_SESSION, "coalesce(session_end, end_before) AS session_end", "logins")
+        )
         self.table.upsert(changes.withColumn("_removed", F.col("logins").isNull()), batch=batch_id)
 
     def _sessions(self, spans: DataFrame) -> DataFrame:
