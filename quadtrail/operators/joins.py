@@ -1,6 +1,7 @@
 """Equi-joins that stay balanced when a few keys hold much of the large side."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -33,19 +34,20 @@ def skew_safe_join(
 
     sampled = facts if sample_from is None else sample_from
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys if key in sampled.columns))
-    hot_hashes, splits = _hot_keys(sampled.select(key_hash.alias("key_hash")))
-    if not hot_hashes:
+    hot = _hot_keys(sampled.select(key_hash.alias("key_hash")))
+    if not hot:
         return facts.join(lookup, keys, how)
-    ways = F.when(key_hash.isin(hot_hashes), splits).otherwise(1)
+    ways = F.coalesce(*(F.when(key_hash.isin(hashes), splits) for splits, hashes in hot.items()), F.lit(1))
     salted = facts.withColumn("_salt", F.spark_partition_id() % ways)
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(hashes: DataFrame) -> tuple[list[int], int]:
-    """Hashes of the keys that fill half a shuffle partition or more, and how many ways to split them.
+def _hot_keys(hashes: DataFrame) -> dict[int, list[int]]:
+    """Hashes of the keys that fill half a shuffle partition or more, by how many ways to split them.
 
-    There can be at most two such keys per partition, which bounds what is fetched.
+    There can be at most two such keys per partition, which bounds what is fetched. Each is split in
+    proportion to its share, up to a power of two, which bounds the replicas at 16 per partition.
     """
     partitions = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     largest = (
@@ -57,7 +59,9 @@ def _hot_keys(hashes: DataFrame) -> tuple[list[int], int]:
     )
     sampled = dict(largest)
     total = sampled.pop(None, 0)
-    hot = {key: rows for key, rows in sampled.items() if rows >= max(_MIN_SAMPLED_ROWS, total / (2 * partitions))}
-    if not hot:
-        return [], 1
-    return list(hot), math.ceil(8 * partitions * max(hot.values()) / total)
+    hot = defaultdict(list)
+    for key_hash, rows in sampled.items():
+        partitions_filled = partitions * rows / total
+        if rows >= _MIN_SAMPLED_ROWS and partitions_filled >= 0.5:
+            hot[2 ** math.ceil(math.log2(8 * partitions_filled))].append(key_hash)
+    return hot

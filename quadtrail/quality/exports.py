@@ -10,8 +10,7 @@ from quadtrail.operators.reshape import pivot_sums
 from quadtrail.reports.activities import with_activity_time
 from quadtrail.sources.drop_folder import FIELDS, Source, newest_exports, records_of, scan_records
 
-# A record gets the first of these classes that fits.
-RECORD_CLASSES = ("malformed", "no_student", "bad_date", "accepted")
+REASONS = ("malformed", "no_student", "bad_date")
 
 
 class Ingestion(NamedTuple):
@@ -49,30 +48,34 @@ def ingest_latest(sources: Sequence[Source], exports: DataFrame, records: DataFr
     return Ingestion(activities, malformed, rejected)
 
 
-def classify_records(exports: DataFrame, records: DataFrame) -> DataFrame:
-    """Every record of every export with its raw text and, as `reason`, one of the `RECORD_CLASSES`."""
-    return with_activity_time(scan_records(records, exports)).selectExpr(
+def refused_records(exports: DataFrame, records: DataFrame) -> DataFrame:
+    """The records that cannot become activities, with their raw text and the first of the `REASONS` that fits."""
+    checked = with_activity_time(scan_records(records, exports)).selectExpr(
         "event_type",
         "record_id",
         "file_path",
         "record_text",
         """CASE WHEN NOT well_formed THEN 'malformed' WHEN student_id IS NULL THEN 'no_student'
-                WHEN activity_time IS NULL THEN 'bad_date' ELSE 'accepted' END AS reason""",
+                WHEN activity_time IS NULL THEN 'bad_date' END AS reason""",
     )
+    return checked.where("reason IS NOT NULL")
 
 
-def validation_summary(exports: DataFrame, classified: DataFrame) -> DataFrame:
-    """Per export: whether a run would read it, which columns it lacks, and its records by class."""
-    counts = classified.groupBy("event_type", "file_path").agg(
-        F.count("*").alias("record_count"), *pivot_sums("reason", dict(zip(RECORD_CLASSES, RECORD_CLASSES)))
-    )
+def validation_summary(exports: DataFrame, records: DataFrame, refused: DataFrame) -> DataFrame:
+    """Per export: whether a run would read it, which columns it lacks, and what became of its records.
+
+    Accepted records are those not `refused`, so no record's text is read again.
+    """
     files = exports.select(
         "event_type",
         "file_path",
         (F.col("file_path") == F.max("file_path").over(Window.partitionBy("event_type"))).alias("is_latest"),
         F.array_join("absent_columns", ",").alias("absent_columns"),
     )
-    return files.join(counts, ["event_type", "file_path"], "left").fillna(0)
+    totals = records.groupBy("file_path").agg(F.count("*").alias("record_count"))
+    by_reason = refused.groupBy("event_type", "file_path").agg(*pivot_sums("reason", dict(zip(REASONS, REASONS))))
+    counted = files.join(totals, "file_path", "left").join(by_reason, ["event_type", "file_path"], "left").fillna(0)
+    return counted.withColumn("accepted", F.expr(" - ".join(["record_count", *REASONS])))
 
 
 def snapshot_diff(exports: DataFrame, records: DataFrame) -> DataFrame:

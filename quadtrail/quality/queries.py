@@ -48,9 +48,9 @@ def ingest_engagements(spark: SparkSession, data_dir: str, output_dir: str | Non
 def export_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every export for required columns and bad records, which go to `export_quarantine`."""
     campus = Campus(spark, data_dir)
-    classified = exports.classify_records(campus.exports, campus.table("export_records"))
-    save_table(classified.where("reason != 'accepted'"), output_dir, "export_quarantine")
-    return exports.validation_summary(campus.exports, classified)
+    records = campus.table("export_records")
+    refused = save_table(exports.refused_records(campus.exports, records), output_dir, "export_quarantine")
+    return exports.validation_summary(campus.exports, records, refused)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The timeline and the referral report, kept current from the activity stream."""
+"""The timeline and the referral report, kept current from the activity stream.
+
+Every batch reads `enrollment` anew, so give a long-running job a stored copy of the clean table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
