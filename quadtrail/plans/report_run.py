@@ -72,7 +72,8 @@ class ReportRun:
     def store_timeline(self) -> None:
         """Join the activities to enrollment and store the result for all reports."""
         delivered = stack_exports({kind: self._inputs[table] for kind, table in ACTIVITY_TABLES.items()})
-        timeline = build_timeline(type_activities(delivered), clean_enrollment(self._inputs["enrollment"]), delivered)
+        activities = type_activities(delivered, self.settings.guess_dates)
+        timeline = build_timeline(activities, clean_enrollment(self._inputs["enrollment"]), delivered)
         self.stored_timeline.replace(timeline, inputs=self._fingerprint(TIMELINE), attempt=self.attempt)
 
     def write(self, names: Sequence[str]) -> None:
@@ -136,7 +137,7 @@ class ReportRun:
     def _open(self, name: str) -> DataFrame:
         export, required = self.settings.exports[name], REQUIRED_COLUMNS[name]
         ordered = name in ("presentations", "outcome_survey")
-        rows = read_export(self.spark, self._paths[name], export.renames, export.multiline, ordered)
+        rows = read_export(self.spark, self._paths[name], self.settings.renames(name), export.multiline, ordered)
         if absent := [column for column in required if column not in rows.columns]:
             raise SettingsError(f"{name}: no header of {self._paths[name]} is mapped to {', '.join(absent)}")
         carried = rows.columns if name == "enrollment" else ["row_seq"] * ordered
@@ -145,10 +146,11 @@ class ReportRun:
     def _fingerprint(self, output: str) -> str:
         report = output.partition("_")[0]
         tables = [*TIMELINE_INPUTS, REPORT_INPUTS[report]] if report in REPORT_INPUTS else TIMELINE_INPUTS
-        exports = self.settings.exports
-        behind = [(self._deliveries[name], exports[name].renames, exports[name].multiline) for name in tables]
+        settings = self.settings
+        behind = [(self._deliveries[name], settings.renames(name), settings.exports[name].multiline) for name in tables]
+        behind.append(settings.guess_dates)
         if report == "cohort":
-            behind.append((self.settings.last_year, self.settings.mixed_presentation_dates))
+            behind.append((settings.last_year, settings.mixed_presentation_dates))
         return hashlib.sha256(json.dumps(behind).encode()).hexdigest()
 
     def _is_complete(self, table: StoredTable, output: str) -> bool:

@@ -3,10 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadtrail.functions import loose_times
 from quadtrail.functions.terms import term_of
 from quadtrail.functions.text import folded, null_if_missing
-from quadtrail.operators.columns import compute_once
 from quadtrail.operators.joins import skew_safe_join
 from quadtrail.operators.reshape import stack
 from quadtrail.reports.activities import (
@@ -15,6 +13,7 @@ from quadtrail.reports.activities import (
     type_activities,
     undated_activities,
     with_activity_time,
+    with_readings,
 )
 from quadtrail.reports.enrollment import known_students
 from quadtrail.sources.scratch import materialize
@@ -73,10 +72,8 @@ def rescue_dates(delivered: DataFrame) -> DataFrame:
     """
     rows = with_activity_time(undated_activities(delivered))
     rows = rows.where(F.col("activity_time").isNull() & null_if_missing("date_text").isNotNull())
-    rows = compute_once(rows, "text", loose_times.spaced_out("date_text"))
-    rows = rows.withColumns({"fields": loose_times.day_fields("text"), "seconds": loose_times.clock_seconds("text")})
     return (
-        compute_once(rows, "readings", loose_times.readings("text", "fields", "seconds"))
+        with_readings(rows)
         .withColumn("possible", F.expr("filter(readings, reading -> CAST(reading.time AS DATE) <= exported_on)"))
         .withColumn("best", F.expr("coalesce(get(possible, 0), get(readings, 0))"))
         .withColumn("activity_time", F.col("best.time"))

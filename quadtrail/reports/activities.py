@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadtrail.functions import loose_times
 from quadtrail.functions.terms import term_of
 from quadtrail.functions.text import null_if_missing
 from quadtrail.functions.times import readable_time
@@ -15,12 +16,27 @@ from quadtrail.operators.sizing import spread_if_small
 ACTIVITY_COLUMNS = ("event_type", "student_id", "email", "events_name", "activity_time", "term", "exported_on")
 
 
-def with_activity_time(rows: DataFrame) -> DataFrame:
-    """Read `date_text` into `activity_time` and `term`. An unreadable date leaves both null."""
+def with_activity_time(rows: DataFrame, guess_dates: bool = False) -> DataFrame:
+    """Read `date_text` into `activity_time` and `term`. An unreadable date leaves both null.
+
+    With `guess_dates`, text in an unlisted form gets its likeliest reading instead.
+    """
     timed = compute_once(rows, "activity_time", readable_time("date_text"))
+    if guess_dates:
+        likeliest = F.expr("coalesce(activity_time, get(readings, 0).time)")
+        timed = with_readings(timed).withColumn("activity_time", likeliest).drop("readings")
     return compute_once(timed, "term", term_of("activity_time"))
 
 
+def with_readings(timed: DataFrame) -> DataFrame:
+    """Give the rows without an `activity_time` the possible `readings` of their date text, likeliest first."""
+    unread = F.col("activity_time").isNull()
+    rows = compute_once(timed, "_text", F.when(unread, loose_times.spaced_out("date_text")))
+    parts = {"_fields": loose_times.day_fields("_text"), "_seconds": loose_times.clock_seconds("_text")}
+    readings = F.when(unread, loose_times.readings("_text", "_fields", "_seconds"))
+    return compute_once(rows.withColumns(parts), "readings", readings).drop("_text", *parts)
+
+
 def stack_exports(exports: Mapping[str, DataFrame]) -> DataFrame:
     """Stack batch or streaming exports, given by activity type, with their values as delivered."""
     return stack_tagged(exports, "event_type")
@@ -33,10 +49,10 @@ def undated_activities(delivered: DataFrame) -> DataFrame:
     return delivered.withColumns({name: null_if_missing(name) for name in ("student_id", "email", "events_name")})
 
 
-def type_activities(delivered: DataFrame) -> DataFrame:
+def type_activities(delivered: DataFrame, guess_dates: bool = False) -> DataFrame:
     """Blank missing values and read the dates of stacked exports. No row is dropped."""
     rows = undated_activities(spread_if_small(delivered, "student_id", "date_text"))
-    return select_present(with_activity_time(rows), ACTIVITY_COLUMNS)
+    return select_present(with_activity_time(rows, guess_dates), ACTIVITY_COLUMNS)
 
 
 def attributable(activities: DataFrame) -> DataFrame:
