@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadtrail.operators.joins import skew_safe_join
-from quadtrail.sources.scratch import materialize
+from quadtrail.sources.scratch import keeps_only_result, materialize
 
 
+@keeps_only_result
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as two columns, with a `component`.
 
@@ -30,9 +31,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
 
     labels = merges.pop()
-    while merges:
+    while len(merges) > 1:
         labels = materialize(_relabel(merges.pop(), "component", labels))
-    return labels
+    return _relabel(merges.pop(), "component", labels) if merges else labels
 
 
 def _proper_edges(edges: DataFrame) -> DataFrame:

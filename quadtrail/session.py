@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -31,5 +32,5 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def in_parallel(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Submit a handful of independent Spark jobs at once, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        jobs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [job.result() for job in jobs]

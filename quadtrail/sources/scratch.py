@@ -4,9 +4,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,15 +21,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/quadtrail/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def temporary_folder(spark: SparkSession, label: str = "table") -> str:
+    """A scratch folder that is removed when the enclosing `temporary_tables` block ends, if there is one."""
+    folder = scratch_folder(spark, label)
+    _temporary_folders.get([]).append(folder)
+    return folder
+
+
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once into the shared folder and continue from the stored table.
 
     This cuts the lineage, survives the loss of executors, and gives later joins a true size.
     """
-    folder = scratch_folder(frame.sparkSession, "table")
-    frame.write.parquet(folder)
-    _temporary_folders.get([]).append(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(folder))
+    return _store(frame, temporary_folder(frame.sparkSession), partition_by)
 
 
 @contextmanager
@@ -45,6 +50,23 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             system.delete(path, True)
 
 
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job, whose first argument is a frame, store its result and remove its intermediate tables."""
+
+    @wraps(job)
+    def run(frame: DataFrame, *arguments, **options) -> DataFrame:
+        folder = temporary_folder(frame.sparkSession)
+        with temporary_tables(frame.sparkSession):
+            return _store(job(frame, *arguments, **options), folder)
+
+    return run
+
+
+def _store(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    frame.write.parquet(folder, partitionBy=list(partition_by) or None)
+    return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(folder))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
