@@ -51,13 +51,14 @@ class LineRuns(StoredTable):
         version = self.current()
         if batch <= version.notes.get("batch", -1):
             return
-        held = hashed.selectExpr("explode(array_distinct(keys)) AS key").where("key IS NOT NULL")
-        counts = held.groupBy("key").agg(F.count("*").alias("documents"))
+        # `array_distinct` takes linear time for text, but quadratic time for binary values.
+        held = hashed.selectExpr("explode(array_distinct(transform(keys, key -> hex(key)))) AS key").dropna()
+        counts = held.groupBy(F.unhex("key").alias("key")).agg(F.count("*").alias("documents"))
         for name in version.folders:
             settled = self._run(name).where(F.col("documents") >= self.min_documents)
             counts = counts.join(settled.hint("merge"), "key", "left_anti")
-        settings = {"min_documents": self.min_documents, "buckets": self.buckets}
-        self.publish([*version.folders, self.stage(counts)], _RUN_SCHEMA, levels=[*self.levels(), 0], batch=batch, **settings)
+        notes = {"batch": batch, "min_documents": self.min_documents, "buckets": self.buckets}
+        self.publish([*version.folders, self.stage(counts)], _RUN_SCHEMA, levels=[*self.levels(), 0], **notes)
         self._compact()
 
     def frequent_keys(self) -> DataFrame:
@@ -70,7 +71,9 @@ class LineRuns(StoredTable):
 
     def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """Some runs merged into one count per key."""
-        return stack([self._run(name) for name in folders]).groupBy("key").agg(F.sum("documents").alias("documents"))
+        # The filter drops no row. Without it, Spark 4.1 unites bare columnar scans without aligning their buckets.
+        counts = stack(self._run(name).where("documents > 0") for name in folders)
+        return counts.groupBy("key").agg(F.sum("documents").alias("documents"))
 
     def _compact(self) -> None:
         while (levels := self.levels()).count(levels[-1]) >= self.fanout:
