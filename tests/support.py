@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from quadtrail.sources.tables import SCHEMAS
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP", "array<string>": "VARCHAR[]"}
 
 
@@ -63,6 +65,11 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    """The intermediate tables that now lie in the shared folder."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir"), "quadtrail").glob("table-*"))
+
+
 def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     """The result has exactly these rows, in any order."""
     actual, wanted = rows_of(result), _in_order(expected)
