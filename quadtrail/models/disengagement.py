@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quadtrail.domain import COUNT_COLUMNS
 from quadtrail.functions.terms import SUMMER, next_regular_term, term_code
 from quadtrail.models.classifier import Classifier
-from quadtrail.sources.scratch import materialize
+from quadtrail.sources.scratch import keeps_only_result, materialize
 
 LAPSE_CLASSIFIER = Classifier(
     numbers=(
@@ -39,6 +39,7 @@ def lapse_cases(engagement: DataFrame, terms: DataFrame) -> DataFrame:
     return cases.join(staying.join(observed, staying.columns, "left"), staying.columns)
 
 
+@keeps_only_result
 def predict_lapses(engagement: DataFrame, terms: DataFrame, path: str) -> DataFrame:
     """Every case's risk of lapsing. The latest term with a known result is held out as the test."""
     cases = materialize(lapse_cases(engagement, terms))

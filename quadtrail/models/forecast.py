@@ -16,13 +16,11 @@ _DECAY = 0.5
 _LEVEL_PRIOR = 20
 
 
-def forecast_demand(
-    enrolled: DataFrame, first_monday: date = date(2025, 9, 1), weeks: int = 16, years: int = 4
-) -> DataFrame:
+def forecast_demand(enrolled: DataFrame, first_monday: date = date(2025, 9, 1), weeks: int = 16) -> DataFrame:
     """Forecast the distinct students per week from `first_monday` on, beside the actual ones.
 
-    The forecast is the same week's share of the year, pooled over the last `years`, times the total
-    of the last 52 weeks. Rows from `first_monday` on give only the actual figures.
+    The forecast is the same week's share of the year, pooled over the series' whole history, times
+    the total of the last 52 weeks. Rows from `first_monday` on give only the actual figures.
     """
     if first_monday.weekday() or not 0 < weeks <= _YEAR_WEEKS:
         raise ValueError("a forecast starts on a Monday and covers 1 to 52 weeks")
@@ -32,21 +30,23 @@ def forecast_demand(
         .groupBy(*series, F.floor(F.datediff(day_of("activity_time"), F.lit(first_monday)) / 7).alias("week"))
         .agg(F.count_distinct("student_id").alias("students"))
     )
-    years_ago = f"-1 - floor(week / {_YEAR_WEEKS})"
-    levels = [f"sum(IF({years_ago} = {age}, students, 0)) + {_LEVEL_PRIOR}" for age in range(years)]
-    pooled_level = " + ".join(f"{_DECAY**age}D * ({level})" for age, level in enumerate(levels))
     # The calendar bounds a series' map: it has one entry per week.
-    histories = weekly.groupBy(*series).agg(
+    histories = weekly.withColumn("age", F.expr(f"-1 - floor(week / {_YEAR_WEEKS})")).groupBy(*series).agg(
         F.expr("map_from_entries(collect_list(struct(week, students))) AS by_week"),
-        F.expr("min(week) < 0 AS has_history"),
-        F.expr(f"({levels[0]}) / ({pooled_level}) AS scale"),
+        F.expr("max(age) AS oldest"),
+        F.expr("sum(IF(age = 0, students, 0)) AS last_year"),
+        F.expr(f"sum(IF(age >= 0, students * pow({_DECAY}, age), 0)) AS all_years"),
     )
-    pooled_week = " + ".join(
-        f"{_DECAY**age}D * coalesce(by_week[week - {_YEAR_WEEKS * (age + 1)}], 0)" for age in range(years)
-    )
-    return histories.where("has_history").withColumn("week", F.expr(f"explode(sequence(0, {weeks - 1}))")).selectExpr(
+    scale = f"(last_year + {_LEVEL_PRIOR}) / (all_years + {_pooled(str(_LEVEL_PRIOR))})"
+    same_week = _pooled(f"coalesce(by_week[week - {_YEAR_WEEKS} * (age + 1)], 0)")
+    return histories.where("oldest >= 0").withColumn("week", F.expr(f"explode(sequence(0, {weeks - 1}))")).selectExpr(
         *series,
         f"date_add(DATE '{first_monday}', 7 * week) AS week_start",
         "coalesce(by_week[week], 0) AS actual_students",
-        f"scale * ({pooled_week}) AS forecast_students",
+        f"{scale} * {same_week} AS forecast_students",
     )
+
+
+def _pooled(amount: str) -> str:
+    """SQL for the decayed sum of an amount over every `age`, in years, that a series has."""
+    return f"aggregate(sequence(0, oldest), 0D, (total, age) -> total + pow({_DECAY}, age) * {amount})"

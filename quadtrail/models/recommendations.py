@@ -12,7 +12,7 @@ from quadtrail.functions.times import day_of
 from quadtrail.insights.events import titled_checkins
 from quadtrail.operators.joins import skew_safe_join
 from quadtrail.operators.ranking import number_rows, top_per_key
-from quadtrail.sources.scratch import materialize
+from quadtrail.sources.scratch import keeps_only_result, materialize
 
 # Titles are hashed into this many features, which also bounds the busiest student's vector.
 _FEATURES = 2**13
@@ -23,6 +23,7 @@ _PRIOR_STUDENTS = 5
 _STUDENTS_PER_TASK = 100_000
 
 
+@keeps_only_result
 def recommend_events(
     activities: DataFrame, before: date = date(2025, 1, 1), picks: int = 5, groups: int = 12, seed: int = 0
 ) -> DataFrame:

@@ -31,7 +31,8 @@ def segment_students(
 
     The search starts from equal groups by total activity and can only improve on them, which
     MLlib's random start would not ensure. It stops once at most the share `unsettled` of students
-    is nearer to another segment's mean. Segments are numbered by falling size.
+    is nearer to another segment's mean, and raises if `max_passes` don't get there. Segments are
+    numbered by falling size.
     """
     students = enrolled.groupBy("student_id").agg(*sums_by_type(), F.count("*").alias("activities"))
     students = materialize(students.withColumns({name: F.log1p(name) for name in COUNT_COLUMNS}))
@@ -48,6 +49,8 @@ def segment_students(
         if not spare and sum(group.moved for group in following) <= unsettled * total:
             break
         centres, groups = means + spare, following
+    else:
+        raise RuntimeError(f"the segments have not settled after {max_passes} passes")
 
     by_size = sorted(groups, key=lambda group: -group.size)
     segment = F.array_position(F.lit([group.group for group in by_size]).cast("array<int>"), _nearest(centres)["group"])

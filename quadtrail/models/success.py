@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quadtrail.functions.text import is_positive_count
 from quadtrail.models.classifier import Classifier
 from quadtrail.reports.outcome import TOTAL_COLUMNS
-from quadtrail.sources.scratch import materialize
+from quadtrail.sources.scratch import keeps_only_result, materialize
 
 _GPA = "try_cast(replace(gpa, ',', '.') AS DOUBLE)"
 
@@ -27,6 +27,7 @@ SUCCESS_CLASSIFIER = Classifier(
 )
 
 
+@keeps_only_result
 def success_odds(wide: DataFrame) -> DataFrame:
     """Odds ratios of success for each kind of engagement, with the others and the background held fixed.
 
@@ -55,6 +56,7 @@ def success_odds(wide: DataFrame) -> DataFrame:
     return table.toDF("predictor", "odds_ratio", "respondents").dropna()
 
 
+@keeps_only_result
 def predict_success(wide: DataFrame, path: str, test_years: Sequence[str] = ("2024", "2025")) -> DataFrame:
     """Every respondent's chance of success, learned from the classes outside `test_years`."""
     rows = wide.where("outcome IS NOT NULL").select(

@@ -4,21 +4,26 @@ Students with the same background get the same weight, so both fits iterate over
 row per background, and the students themselves are only counted and looked up.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from quadtrail.operators.joins import skew_safe_join
 from quadtrail.operators.ranking import first_per_key
 from quadtrail.operators.sizing import fits_broadcast
 from quadtrail.reports.cohort import ATTENDEE, CONTROL
-from quadtrail.sources.scratch import materialize
+from quadtrail.sources.scratch import keeps_only_result, materialize
 
 RAKING_TRAITS = ("college_program", "gender", "urm_status")
 PROPENSITY_TRAITS = ("college_program", "gender", "honors_college", "urm_status", "fg")
 
 _MAX_ODDS = 1e9
+_PASSES_PER_ROUND = 3
 
+# Cohorts smaller than this often cannot be balanced, and get the best weights that are in reach.
+_MIN_COHORT = 200
 
+
+@keeps_only_result
 def raking_weights(leaving: DataFrame, passes: int = 10) -> DataFrame:
     """Weight the `leavers` who responded so that each year's weights add up to its whole class.
 
@@ -37,12 +42,14 @@ def raking_weights(leaving: DataFrame, passes: int = 10) -> DataFrame:
     return weighted.select("student_id", "leaving_year", "outcome", "survey_weight")
 
 
-def propensity_weights(cohorts: DataFrame, terms: DataFrame, passes: int = 6) -> DataFrame:
+@keeps_only_result
+def propensity_weights(cohorts: DataFrame, terms: DataFrame, max_gap: float = 0.05, max_rounds: int = 100) -> DataFrame:
     """Each cohort member's chance of attending given their first-term background, and its inverse weight.
 
     The model is a logistic one with a term per background value, fitted for balance rather than
-    likelihood (Imai and Ratkovic, "Covariate balancing propensity score", 2014). Each step scales
-    one value's odds so that its attendees and its controls have the same total weight.
+    likelihood (Imai and Ratkovic, "Covariate balancing propensity score", 2014). It is refitted
+    until every value that occurs in both cohorts has weighted shares in them that are within
+    `max_gap`, and raises if `max_rounds` don't get there.
     """
     first_terms = first_per_key(terms, ["student_id"], ["term"])
     people = cohorts.select("student_id", "tag").join(first_terms, "student_id")
@@ -52,17 +59,58 @@ def propensity_weights(cohorts: DataFrame, terms: DataFrame, passes: int = 6) ->
     )
     cells = _for_iteration(cells)
     attendees, controls = cells.agg(F.sum("attendees"), F.sum("controls")).first()
-    both_occur = bool(attendees and controls)
-    cells = cells.withColumn("odds", F.lit(attendees / controls if both_occur else 1.0))
-    for trait in PROPENSITY_TRAITS * passes if both_occur else ():
-        cells = _balance(cells, trait)
+    if attendees and controls:
+        bound = max_gap if min(attendees, controls) >= _MIN_COHORT else 1.0
+        cells = _fit_odds(cells.withColumn("odds", F.lit(attendees / controls)), max_gap / 5, bound, max_rounds)
+    else:
+        cells = cells.withColumn("odds", F.lit(1.0))
     return skew_safe_join(people, cells.selectExpr("cell", "odds / (1 + odds) AS propensity"), ["cell"]).selectExpr(
         "student_id", "tag", "propensity", f"1 / IF(tag = '{ATTENDEE}', propensity, 1 - propensity) AS cohort_weight"
     )
 
 
-def _balance(cells: DataFrame, trait: str) -> DataFrame:
-    """Scale each value's odds by the x that solves attendees + A / x = controls + B * x.
+def _fit_odds(cells: DataFrame, aim: float, bound: float, max_rounds: int) -> DataFrame:
+    """Balance trait after trait until the largest gap is within `aim`, or within `bound` and hardly shrinks.
+
+    A value that only one cohort has, such as a program with a compulsory talk, takes its share from
+    all the others. Its weight can't fall below its size, so that cohort's whole weight must rise:
+    `tilt` is the attendees' total as a multiple of the controls'.
+    """
+    tilt, gap = 1.0, 1.0
+    ratios = dict.fromkeys(PROPENSITY_TRAITS, 1.0)
+    for _ in range(max_rounds):
+        for trait in [*ratios] * _PASSES_PER_ROUND:
+            cells = _balance(cells, trait, tilt * ratios[trait])
+        cells = _for_iteration(cells.drop(*PROPENSITY_TRAITS))
+        traits = _measure(cells)
+        before, gap = gap, max((trait.gap for trait in traits), default=0.0)
+        if gap <= aim or 0.9 * before <= gap <= bound:
+            return cells
+        ratios = {trait.name: trait.attendees_shared / trait.controls_shared for trait in traits}
+        forced = max((trait.largest * (trait.controls_shared - trait.attendees_shared) for trait in traits), key=abs)
+        if abs(forced) > 0.9 * bound:
+            tilt *= (abs(forced) / (0.8 * bound)) ** (1 if forced > 0 else -1)
+    raise RuntimeError(f"the cohorts still differ by {gap:.3f} after {max_rounds} rounds")
+
+
+def _measure(cells: DataFrame) -> list[Row]:
+    """One row per trait, over the values that both cohorts have: their joint and largest share and the largest gap."""
+    values = cells.selectExpr(*PROPENSITY_TRAITS, "attendees * (1 + 1 / odds) AS one", "controls * (1 + odds) AS other")
+    values = values.unpivot(["one", "other"], list(PROPENSITY_TRAITS), "name", "value").groupBy("name", "value")
+    shares = values.agg(F.sum("one").alias("one"), F.sum("other").alias("other")).selectExpr(
+        "name", *(f"{side} / sum({side}) OVER (PARTITION BY name) AS {side}" for side in ("one", "other"))
+    )
+    traits = shares.where("one > 0 AND other > 0").groupBy("name").agg(
+        F.expr("sum(one) AS attendees_shared"),
+        F.expr("sum(other) AS controls_shared"),
+        F.expr("max(one + other) / sum(one + other) AS largest"),
+        F.expr("max(abs(one - other)) AS gap"),
+    )
+    return sorted(traits.collect())
+
+
+def _balance(cells: DataFrame, trait: str, ratio: float) -> DataFrame:
+    """Scale each value's odds by the x that solves attendees + A / x = ratio * (controls + B * x).
 
     A is the sum of attendees / odds and B that of controls * odds. Half a student is added to
     both, which keeps the step finite where a side is empty.
@@ -70,9 +118,9 @@ def _balance(cells: DataFrame, trait: str) -> DataFrame:
     value = f"OVER (PARTITION BY {trait})"
     sums = cells.selectExpr(
         "*",
-        f"double(sum(attendees - controls) {value}) AS excess",
+        f"sum(attendees - {ratio:e} * controls) {value} AS excess",
         f"sum(attendees / odds) {value} + 0.5 AS a",
-        f"sum(controls * odds) {value} + 0.5 AS b",
+        f"sum({ratio:e} * controls * odds) {value} + 0.5 AS b",
     )
     scaled = "odds * (excess + sqrt(excess * excess + 4 * a * b)) / (2 * b)"
     bounded = f"greatest({1 / _MAX_ODDS:e}, least({_MAX_ODDS:e}, {scaled}))"
