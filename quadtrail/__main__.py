@@ -9,6 +9,7 @@ from pathlib import Path
 from quadtrail.plans.report_run import ReportRun
 from quadtrail.plans.settings import REPORT_INPUTS, RunSettings, SettingsError
 from quadtrail.session import build_session
+from quadtrail.sources.csv_records import BrokenExport
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -26,11 +27,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         settings = RunSettings.from_json(options.settings.read_text(encoding="utf-8"), **overrides)
         run = ReportRun(build_session(), settings)
         written = run.execute(options.resume)
-    except (SettingsError, FileNotFoundError) as error:
+    except (SettingsError, BrokenExport, FileNotFoundError, FileExistsError) as error:
         sys.exit(f"quadtrail: {error}")
     for name, output in run.outputs.items():
-        for folder in output.locations():
-            print(name, "written" if name in written else "kept", folder, sep="\t")
+        if output.current().number:
+            print(name, "written" if name in written else "kept", output.path, sep="\t")
 
 
 if __name__ == "__main__":

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadtrail.domain import ACTIVITY_TABLES, EVENT_TYPES
 from quadtrail.insights.participation import term_engagement
+from quadtrail.quality.repairs import with_signin_sheets
 from quadtrail.reports import cohort, outcome
 from quadtrail.reports.activities import stack_exports, type_activities, undated_activities
 from quadtrail.reports.enrollment import clean_enrollment, student_terms
-from quadtrail.reports.timeline import build_timeline, enrolled_activities, weighted_timeline
+from quadtrail.reports.timeline import UnjoinedTimeline, build_timeline, enrolled_activities, weighted_records
 from quadtrail.sources.drop_folder import Source, list_exports, read_sources
 from quadtrail.sources.tables import read_table
 
@@ -32,6 +33,12 @@ class Campus:
         """All activities as delivered, stacked under their `event_type`."""
         return stack_exports({kind: self.table(ACTIVITY_TABLES[kind]) for kind in self.event_types})
 
+    @cached_property
+    def delivered_and_typed_in(self) -> DataFrame:
+        """All activities as delivered, and those of the same types from the sign-in sheets."""
+        sheets = self.table("signin_sheets")
+        return with_signin_sheets(self.delivered, sheets.where(sheets.event_type.isin(*self.event_types)))
+
     @cached_property
     def undated_activities(self) -> DataFrame:
         """All activities with missing values blanked and their dates left unread."""
@@ -82,9 +89,14 @@ class Campus:
         """The full timeline, with the time of day."""
         return build_timeline(self.activities, self.enrollment, self.delivered)
 
-    def weighted_timeline(self, *columns: str) -> DataFrame:
+    def weighted_timeline(self, *columns: str) -> UnjoinedTimeline:
         """The timeline for counting, with the given enrollment columns."""
-        return weighted_timeline(self.activities, self.enrollment, columns, self.delivered)
+        return UnjoinedTimeline(self.activities, weighted_records(self.enrollment, columns), self.delivered)
+
+    def unweighted_timeline(self) -> UnjoinedTimeline:
+        """The timeline for counting each activity of an enrolled undergraduate once."""
+        records = self.student_terms().selectExpr("*", "1L AS row_weight")
+        return UnjoinedTimeline(self.activities, records, self.delivered)
 
     def student_terms(self, *columns: str) -> DataFrame:
         """One record per undergraduate and term, with the given enrollment columns."""

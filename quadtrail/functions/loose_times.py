@@ -19,6 +19,19 @@ _FIELD_ORDERS = {"month_first": (2, 0, 1), "day_first": (2, 1, 0), "year_first":
 
 _MONTHS = "january february march april may june july august september october november december".split()
 
+# Readings of a bare number, which is as often a placeholder as a date.
+NUMBER_FORMS = ("spreadsheet_serial", "epoch_seconds", "epoch_millis")
+
+# The customary ways to write a day and a time by hand. Repairs rely on no others.
+_MONTH = f"(?:{'|'.join(f'{name}|{name[:3]}' for name in _MONTHS)})"
+_LAST_YEAR = r"(?:\d{4}|\d\d)"
+_CUSTOMARY_DAYS = (
+    *(rf"\d{{4}}{mark}\d\d?{mark}\d\d?|\d\d?{mark}\d\d?{mark}{_LAST_YEAR}" for mark in ("/", "-", r"\.")),
+    rf"{_MONTH} \d\d?,? {_LAST_YEAR}",
+    *(rf"\d\d?{mark}{_MONTH}{mark}{_LAST_YEAR}" for mark in (" ", "-")),
+)
+_CUSTOMARY_CLOCK = r" \d\d?:\d\d(?::\d\d)?(?: [ap]m)?(?: utc| gmt)?"
+
 
 def spaced_out(column: str) -> Column:
     """Lower-case text in which a run like `20240305T140709` has been given separators."""
@@ -61,13 +74,21 @@ def readings(text: str, fields: str, seconds: str) -> Column:
     return F.expr(f"filter(array({tried}), reading -> year(reading.time) BETWEEN 1900 AND 2099)")
 
 
+def customary(column: str, found: str) -> Column:
+    """The `readings` in `found` if the text is a serial or written in a customary way, with a short year last."""
+    text = f"lower(trim({identifier(column)}))"
+    is_customary = rf"{text} RLIKE r'\A(?:\d{{5}}|(?:{'|'.join(_CUSTOMARY_DAYS)})(?:{_CUSTOMARY_CLOCK})?)\z'"
+    fits = rf"{is_customary} AND (reading.form != 'year_first' OR {text} RLIKE r'\A\d{{4}}')"
+    return F.expr(f"filter({identifier(found)}, reading -> {fits})")
+
+
 def _count_since(text: str, pattern: str, origin: str, unit_seconds: float) -> str:
     elapsed = f"CAST(CAST({text} AS DOUBLE) * {unit_seconds} + 0.5 AS BIGINT) * INTERVAL 1 SECOND"
     return rf"IF({text} RLIKE r'\A{pattern}\z', TIMESTAMP_NTZ '{origin}' + {elapsed}, NULL)"
 
 
 def _day(year: str, month: str, day: str) -> str:
-    full_year = f"CASE length({year}) WHEN 4 THEN {year} WHEN 2 THEN concat(IF({year} < '69', '20', '19'), {year}) END"
+    full_year = f"CASE length({year}) WHEN 4 THEN {year} WHEN 2 THEN concat('20', {year}) END"
     named = " ".join(f"WHEN startswith('{name}', {month}) THEN '{number}'" for number, name in enumerate(_MONTHS, 1))
     month_number = f"CASE WHEN length({month}) <= 2 THEN {month} {named} END"
     return f"try_cast(concat({full_year}, '-', {month_number}, '-', {day}) AS TIMESTAMP_NTZ)"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadtrail.sources.stored import KeyedTable
+from quadtrail.sources.stored import AppendedTable
 
 CURRENT_COLUMNS = ("college_year", "college_program", "college_major", "gpa", "fg")
 
@@ -12,7 +12,7 @@ class StudentRecords:
     """The stored records. Merging is idempotent, so a batch may be repeated or restarted freely."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ["student_id"])
+        self.table = AppendedTable(spark, path, _keep_latest)
 
     def merge(self, terms: DataFrame) -> None:
         """Merge rows of `student_terms`.
@@ -24,7 +24,7 @@ class StudentRecords:
         rows = terms.selectExpr(
             "student_id", "term AS first_term", "term AS last_term", f"{arrival} AS arrival", *CURRENT_COLUMNS
         )
-        self.table.merge(rows, _keep_latest)
+        self.table.append(rows)
 
     def read(self) -> DataFrame:
         """Each student's first and last term, and the record of the last."""

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadtrail.reports.activities import attributable
-from quadtrail.sources.stored import KeyedTable
+from quadtrail.sources.stored import AppendedTable
 
 _KEYS = ("student_id", "term", "event_type")
 
 
 class TermCounts:
-    """The stored counts. A late row updates its own term, however old."""
+    """The stored counts. A late row updates its own term, however old, and a merge reads no stored row."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, _KEYS)
+        self.table = AppendedTable(spark, path, _add_up)
 
     def merge(self, activities: DataFrame, delivery: str) -> bool:
         """Add a delivery's typed activities, and say whether it was new.
@@ -30,7 +30,7 @@ class TermCounts:
             "activity_time AS last_time",
             "exported_on AS last_exported_on",
         )
-        self.table.merge(rows, _add_up, deliveries=[*applied, delivery])
+        self.table.append(rows, deliveries=[*applied, delivery])
         return True
 
     def read(self) -> DataFrame:

@@ -9,8 +9,8 @@ from quadtrail.operators.joins import skew_safe_join
 from quadtrail.operators.ranking import number_rows
 from quadtrail.operators.reshape import unpivot_types
 from quadtrail.reports.cohort import ATTENDEE, CONTROL, PLACEMENT
-from quadtrail.reports.timeline import count_activities, join_anchors
-from quadtrail.sources.scratch import materialize
+from quadtrail.reports.timeline import Timeline, count_activities, join_anchors
+from quadtrail.sources.scratch import keeps_only_result, materialize
 
 
 def compare_means(counts: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def compare_means(counts: DataFrame) -> DataFrame:
     )
 
 
-def matched_effect(enrolled: DataFrame, cohorts: DataFrame, days: int = 365) -> DataFrame:
+def matched_effect(enrolled: Timeline, cohorts: DataFrame, days: int = 365) -> DataFrame:
     """Compare attendees only with controls of the same term, program and major, over the same first year.
 
     Each stratum's control mean is weighted by its number of attendees.
@@ -53,14 +53,13 @@ def matched_effect(enrolled: DataFrame, cohorts: DataFrame, days: int = 365) ->
     return programs.withColumn("lift", F.try_divide("attendee_mean", "matched_control_mean"))
 
 
-def response_curve(enrolled: DataFrame, cohorts: DataFrame, first_week: int = -8, last_week: int = 15) -> DataFrame:
+def response_curve(enrolled: Timeline, cohorts: DataFrame, first_week: int = -8, last_week: int = 15) -> DataFrame:
     """Attendees' activity week by week around their presentation, whose day opens week 0."""
     attendees = cohorts.where(F.col("tag") == ATTENDEE).select("student_id", "anchor_day")
+    week = F.expr("CAST(floor(datediff(activity_day, anchor_day) / 7) AS INT)")
     weekly = (
-        join_anchors(enrolled, attendees, "student_id")
-        .withColumn("week_offset", F.expr("CAST(floor(datediff(activity_day, anchor_day) / 7) AS INT)"))
-        .where(F.col("week_offset").between(first_week, last_week))
-        .groupBy("week_offset", "event_type")
+        join_anchors(enrolled, attendees, "student_id", week.between(first_week, last_week))
+        .groupBy(week.alias("week_offset"), "event_type")
         .agg(F.sum("row_weight").alias("activities"), F.count_distinct("student_id").alias("active_students"))
     )
     grid = cohorts.sparkSession.range(first_week, last_week + 1, numPartitions=1).select(
@@ -71,6 +70,7 @@ def response_curve(enrolled: DataFrame, cohorts: DataFrame, first_week: int = -8
     return filled.withColumn("active_share", F.try_divide("active_students", everyone))
 
 
+@keeps_only_result
 def balanced_sample(cohorts: DataFrame, seed: int = 0) -> DataFrame:
     """Draw equally many attendees and controls per term and program: all of the smaller side.
 

@@ -12,7 +12,7 @@ from quadtrail.functions.times import day_of
 from quadtrail.operators.columns import compute_once
 from quadtrail.operators.joins import skew_safe_join
 from quadtrail.operators.ranking import top_per_key
-from quadtrail.sources.scratch import materialize
+from quadtrail.sources.scratch import keeps_only_result, materialize
 
 
 def titled_checkins(activities: DataFrame) -> DataFrame:
@@ -21,6 +21,7 @@ def titled_checkins(activities: DataFrame) -> DataFrame:
     return compute_once(checkins, "event_title", folded("events_name")).where("event_title != ''")
 
 
+@keeps_only_result
 def top_events(enrolled: DataFrame, count: int = 10) -> DataFrame:
     """Each term's best-attended events, with the students for whom one fell on their first event day."""
     visits = titled_checkins(enrolled).select("student_id", "term", "event_title", day_of("activity_time").alias("day"))
@@ -35,6 +36,7 @@ def top_events(enrolled: DataFrame, count: int = 10) -> DataFrame:
     return best.select("term", "event_rank", "event_title", "students", "days_held", "newcomers")
 
 
+@keeps_only_result
 def frequent_event_sets(
     activities: DataFrame, min_students: int = 5, min_support: float = 0.01, max_size: int = 4
 ) -> DataFrame:

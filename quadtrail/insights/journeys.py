@@ -14,7 +14,7 @@ from quadtrail.operators.ranking import first_per_key
 from quadtrail.operators.reshape import fill_days, stack
 from quadtrail.operators.sequences import asof_join, with_previous
 from quadtrail.reports.timeline import enrolled_activities
-from quadtrail.sources.scratch import materialize
+from quadtrail.sources.scratch import keeps_only_result, materialize
 
 # The activity types that complete each stage of the funnel.
 FUNNEL_STAGES = (("Logins",), ("Events", "Career_Fairs"), ("Appointments",), ("Applications",))
@@ -23,19 +23,23 @@ FUNNEL_STAGES = (("Logins",), ("Events", "Career_Fairs"), ("Appointments",), ("A
 TOUCH_TYPES = ("Appointments", "Career_Fairs", "Events")
 
 
-def funnel(activities: DataFrame, terms: DataFrame, stages: Sequence[Sequence[str]] = FUNNEL_STAGES) -> DataFrame:
+@keeps_only_result
+def funnel(
+    activities: DataFrame, terms: DataFrame, delivered: DataFrame, stages: Sequence[Sequence[str]] = FUNNEL_STAGES
+) -> DataFrame:
     """How many students reach each stage while enrolled, strictly after the one before, by starting term.
 
     Each stage reads only its own activity tables, shuffles them at most once, and keeps one row
-    per student.
+    per student. Busy accounts are looked for among the activities as `delivered`.
     """
     terms = materialize(terms)
-    starts = enrolled_activities(_of_types(activities, stages[0]), terms).groupBy("student_id")
-    starts = starts.agg(F.min("activity_time").alias("started"))
+    starts = enrolled_activities(_of_types(activities, stages[0]), terms, _of_types(delivered, stages[0]))
+    starts = starts.groupBy("student_id").agg(F.min("activity_time").alias("started"))
     reached = [materialize(starts.withColumn("arrived", F.col("started")))]
     for event_types in stages[1:]:
+        typed, raw = _of_types(activities, event_types), _of_types(delivered, event_types)
         onward = (
-            skew_safe_join(_of_types(activities, event_types), reached[-1], ["student_id"])
+            skew_safe_join(typed, reached[-1], ["student_id"], sample_from=raw)
             .where("activity_time > arrived")
             .groupBy(*STUDENT_TERM, "started")
             .agg(F.min("activity_time").alias("arrived"))
@@ -74,16 +78,17 @@ def transitions(enrolled: DataFrame) -> DataFrame:
 
 
 def attribute_applications(
-    activities: DataFrame, terms: DataFrame, lookback: timedelta = timedelta(days=30)
+    activities: DataFrame, terms: DataFrame, delivered: DataFrame, lookback: timedelta = timedelta(days=30)
 ) -> DataFrame:
     """Credit each job application to the student's latest appointment, fair or event within `lookback`.
 
-    Both must lie in enrolled `terms`.
+    Both must lie in enrolled `terms`. Busy accounts are looked for among the activities as `delivered`.
     """
     moment = ["student_id", "activity_time"]
-    applications = enrolled_activities(_of_types(activities, ["Applications"]), terms)
+    delivered = _of_types(delivered, ["Applications", *TOUCH_TYPES])
+    applications = enrolled_activities(_of_types(activities, ["Applications"]), terms, delivered)
     applications = applications.groupBy(*moment).agg(F.count("*").alias("applications"))
-    touches = enrolled_activities(_of_types(activities, TOUCH_TYPES), terms)
+    touches = enrolled_activities(_of_types(activities, TOUCH_TYPES), terms, delivered)
     touches = first_per_key(touches.select(*moment, "event_type", "events_name"), moment, ["event_type", "events_name"])
     return asof_join(applications, touches, *moment, lookback).selectExpr(
         "student_id",

@@ -8,11 +8,12 @@ from quadtrail.functions.terms import FALL, term_code, term_index, year_later
 from quadtrail.functions.times import wall_seconds
 from quadtrail.operators.reshape import sums_by_type
 from quadtrail.reports.activities import attributable
-from quadtrail.sources.scratch import materialize
+from quadtrail.sources.scratch import keeps_only_result, materialize
 
 TRAITS = ("gender", "honors_college", "athlete_status", "urm_status", "fg")
 
 
+@keeps_only_result
 def term_engagement(activities: DataFrame, terms: DataFrame) -> DataFrame:
     """Activity counts for every row of `terms`, 0 for the inactive.
 

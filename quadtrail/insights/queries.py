@@ -17,7 +17,7 @@ def referral_completion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def referral_before_after(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Referred people's active days before and after their appointment."""
     campus = Campus(spark, data_dir)
-    return referrals.before_and_after(campus.enrolled_activities(), campus.table("referrals"), **options)
+    return referrals.before_and_after(campus.unweighted_timeline(), campus.table("referrals"), **options)
 
 
 def referral_time_to_return(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +35,13 @@ def cohort_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_matched_effect(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Attendees against controls of the same term, program and major."""
     campus = Campus(spark, data_dir)
-    return cohorts.matched_effect(campus.enrolled_activities(), campus.cohorts, **options)
+    return cohorts.matched_effect(campus.unweighted_timeline(), campus.cohorts, **options)
 
 
 def presentation_response_curve(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Attendees' weekly activity around the presentation they saw."""
     campus = Campus(spark, data_dir)
-    return cohorts.response_curve(campus.enrolled_activities(), campus.cohorts, **options)
+    return cohorts.response_curve(campus.unweighted_timeline(), campus.cohorts, **options)
 
 
 def balanced_cohort_sample(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -111,7 +111,7 @@ def major_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def engagement_funnel(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """From first login to an event or fair, an appointment and a job application."""
     campus = Campus(spark, data_dir)
-    return journeys.funnel(campus.activities, campus.student_terms(), **options)
+    return journeys.funnel(campus.activities, campus.student_terms(), campus.delivered, **options)
 
 
 def activity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def activity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def application_attribution(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each job application with the appointment, fair or event that last preceded it."""
     campus = Campus(spark, data_dir)
-    return journeys.attribute_applications(campus.activities, campus.student_terms(), **options)
+    return journeys.attribute_applications(campus.activities, campus.student_terms(), campus.delivered, **options)
 
 
 def rolling_active_students(spark: SparkSession, data_dir: str, **options) -> DataFrame:

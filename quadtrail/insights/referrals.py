@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from quadtrail.domain import EVENT_TYPES
 from quadtrail.functions.terms import HALF_YEARS, term_of
 from quadtrail.functions.times import day_of
-from quadtrail.reports.referral import dated_referrals, latest_anchors, with_folded_email
-from quadtrail.reports.timeline import join_anchors
-from quadtrail.sources.scratch import materialize
+from quadtrail.reports.referral import by_folded_email, dated_referrals, latest_anchors, with_folded_email
+from quadtrail.reports.timeline import Timeline, join_anchors
+from quadtrail.sources.scratch import keeps_only_result, materialize
 
 
 def completion_rates(referrals: DataFrame) -> DataFrame:
@@ -30,13 +30,13 @@ def completion_rates(referrals: DataFrame) -> DataFrame:
     )
 
 
-def before_and_after(timeline: DataFrame, referrals: DataFrame, days: int = 90) -> DataFrame:
+def before_and_after(timeline: Timeline, referrals: DataFrame, days: int = 90) -> DataFrame:
     """Mean active days in the `days` before and after people's latest appointment, per term and type."""
     anchors = latest_anchors(referrals)
+    offset = F.datediff("activity_day", "anchor_day")
     active = (
-        join_anchors(with_folded_email(timeline), anchors, "email")
-        .selectExpr("email", "term", "event_type", "datediff(activity_day, anchor_day) AS offset")
-        .where(F.abs("offset").between(1, days))
+        join_anchors(by_folded_email(timeline), anchors.drop("term"), "email", F.abs(offset).between(1, days))
+        .select("email", term_of("anchor_day").alias("term"), "event_type", offset.alias("offset"))
         .distinct()
         .groupBy("email", "term", "event_type")
         .agg(F.expr("count_if(offset < 0) AS before"), F.expr("count_if(offset > 0) AS after"))
@@ -56,6 +56,7 @@ def before_and_after(timeline: DataFrame, referrals: DataFrame, days: int = 90)
     )
 
 
+@keeps_only_result
 def time_to_return(timeline: DataFrame, referrals: DataFrame) -> DataFrame:
     """The Kaplan-Meier curve of the days from an appointment to the next activity.
 

@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from quadtrail.operators.sizing import fits_broadcast
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
 
+# The hot keys found in each frame, by key columns, for as long as the frame is in use.
+_hot_keys_of = WeakKeyDictionary()
+
 
 def skew_safe_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", sample_from: DataFrame | None = None
@@ -24,7 +28,8 @@ def skew_safe_join(
     rows are replicated. Filter the facts beforehand: Spark moves no filter below the salt.
 
     The sample decides the balance, never the result. If the facts are costly to compute, name the
-    table they come from as `sample_from`; it needs only some of the keys.
+    table they come from as `sample_from`; it needs only some of the keys, and is sampled only once
+    however many joins name it.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
@@ -33,8 +38,12 @@ def skew_safe_join(
         return facts.join(F.broadcast(lookup), keys, how)
 
     sampled = facts if sample_from is None else sample_from
-    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys if key in sampled.columns))
-    hot = _hot_keys(sampled.select(key_hash.alias("key_hash")))
+    sampled_keys = tuple(key for key in keys if key in sampled.columns)
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in sampled_keys))
+    known = _hot_keys_of.setdefault(sampled, {})
+    if sampled_keys not in known:
+        known[sampled_keys] = _hot_keys(sampled.select(key_hash.alias("key_hash")))
+    hot = known[sampled_keys]
     if not hot:
         return facts.join(lookup, keys, how)
     ways = F.coalesce(*(F.when(key_hash.isin(hashes), splits) for splits, hashes in hot.items()), F.lit(1))

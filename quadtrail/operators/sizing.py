@@ -2,10 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-# Between these sizes a scan has too few splits for the cores, and enough rows to repay a shuffle.
-_SPREAD_FROM_BYTES = 2**21
-_SPREAD_UP_TO_BYTES_PER_CORE = 2**22
-
 
 def size_in_bytes(frame: DataFrame) -> int:
     """The size that Spark derives for a frame from its files. It takes no credit for filters or grouping."""
@@ -15,14 +11,3 @@ def size_in_bytes(frame: DataFrame) -> int:
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a frame is within the session's broadcast threshold."""
     return size_in_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def spread_if_small(frame: DataFrame, *columns: str) -> DataFrame:
-    """Deal a scan of a few megabytes out to all cores by `columns`, ahead of costly work per row.
-
-    Larger scans have enough splits of their own and are never shuffled for this.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or not _SPREAD_FROM_BYTES < size_in_bytes(frame) < cores * _SPREAD_UP_TO_BYTES_PER_CORE:
-        return frame
-    return frame.repartition(cores, *columns)

@@ -1,32 +1,37 @@
-"""The full run: up to nine CSV exports in, the timeline and the chosen reports out."""
+"""The full run: up to ten CSV exports in, the timeline and the chosen reports out."""
 
 import hashlib
 import json
 import logging
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadtrail.domain import ACTIVITY_TABLES, COUNT_COLUMNS
 from quadtrail.functions.quoting import literal
+from quadtrail.functions.times import embedded_day, iso_day, readable_time
 from quadtrail.operators.columns import select_present
 from quadtrail.operators.reshape import stack
-from quadtrail.plans.settings import REPORT_INPUTS, REQUIRED_COLUMNS, TIMELINE_INPUTS, RunSettings, SettingsError
+from quadtrail.plans.settings import REPORT_INPUTS, RunSettings, SettingsError
+from quadtrail.quality import repairs
 from quadtrail.reports import cohort, outcome, referral
-from quadtrail.reports.activities import stack_exports, type_activities
+from quadtrail.reports.activities import stack_exports, type_activities, with_activity_time, with_dates_rewritten
 from quadtrail.reports.enrollment import clean_enrollment
 from quadtrail.reports.timeline import build_timeline, in_reading_order
 from quadtrail.session import in_parallel
 from quadtrail.sources.csv_files import latest_export, read_export
 from quadtrail.sources.files import data_files, escape_glob
+from quadtrail.sources.scratch import materialize, temporary_tables
 from quadtrail.sources.stored import CsvOutput, StoredTable
 
 log = logging.getLogger(__name__)
 
 TIMELINE = "engagement_timeline"
+REFERRAL_TIMELINE = "referral_timeline"
 
-# Each output, with the column that names a person and the expression for a row's activities.
+# Each standing output, with the column that names a person and the expression for a row's activities.
 OUTPUTS = {
     TIMELINE: ("student_id", "1"),
     "referral_wide": ("email", " + ".join(COUNT_COLUMNS)),
@@ -41,8 +46,9 @@ OUTPUTS = {
 class ReportRun:
     """One attempt at producing the outputs that the settings ask for.
 
+    All exports are read and checked before anything is published, so a broken one changes nothing.
     The timeline is joined once and stored as Parquet for the reports to read, and each long report
-    is made from its stored wide one. Every output is published whole, together with a fingerprint
+    is made from its published wide one. Every output is published whole, together with a fingerprint
     of the files and settings behind it, which is how a later attempt knows what it can keep.
     """
 
@@ -50,36 +56,53 @@ class ReportRun:
         self.spark = spark
         self.settings = settings
         self.stored_timeline = StoredTable(spark, f"{settings.output_dir}/timeline")
-        self.outputs = {name: CsvOutput(spark, f"{settings.output_dir}/{name}") for name in OUTPUTS}
+        self.outputs = {name: CsvOutput(spark, f"{settings.output_dir}/{name}") for name in (*OUTPUTS, REFERRAL_TIMELINE)}
         earlier = [table.current().notes.get("attempt", 0) for table in (self.stored_timeline, *self.outputs.values())]
         self.attempt = max(earlier) + 1
         self._paths = {name: self._locate(name) for name in settings.inputs}
         self._deliveries = {name: data_files(spark, path) for name, path in self._paths.items()}
+        self._inputs: dict[str, DataFrame] = {}
+        self._unread_dates: dict[str, int] = {}
 
     def execute(self, resume: bool = False) -> list[str]:
         """Write the outputs and return their names. `resume` keeps those that are complete for the same inputs."""
         chosen = [report for report in REPORT_INPUTS if report in self.settings.reports]
         chains = [[TIMELINE], *([f"{report}_wide", f"{report}_long"] for report in chosen)]
+        if "referral" in chosen and self.settings.referral_timeline_columns:
+            chains.append([REFERRAL_TIMELINE])
         if resume:
             chains = [[name for name in chain if not self._is_complete(self.outputs[name], name)] for chain in chains]
         if any(chains):
-            log.info("attempt %d reads %s", self.attempt, ", ".join(self._inputs))
-            if not (resume and self._is_complete(self.stored_timeline, TIMELINE)):
-                self.store_timeline()
-            in_parallel(self.spark, self.write, chains)
+            with self.exports_open():
+                if not (resume and self._is_complete(self.stored_timeline, TIMELINE)):
+                    self.store_timeline()
+                in_parallel(self.spark, self.write, chains)
         return [name for chain in chains for name in chain]
 
+    @contextmanager
+    def exports_open(self) -> Iterator[None]:
+        """Read and check all needed exports for the steps within the block, and free all scratch tables after it."""
+        with temporary_tables(self.spark):
+            log.info("attempt %d reads %s", self.attempt, ", ".join(self._paths))
+            self._inputs = dict(zip(self._paths, in_parallel(self.spark, self._open, self._paths)))
+            self._unread_dates = self._count_unread_dates()
+            log.info("rows without a readable date: %s", self._unread_dates)
+            yield
+
     def store_timeline(self) -> None:
         """Join the activities to enrollment and store the result for all reports."""
-        delivered = stack_exports({kind: self._inputs[table] for kind, table in ACTIVITY_TABLES.items()})
-        activities = type_activities(delivered, self.settings.guess_dates)
-        timeline = build_timeline(activities, clean_enrollment(self._inputs["enrollment"]), delivered)
-        self.stored_timeline.replace(timeline, inputs=self._fingerprint(TIMELINE), attempt=self.attempt)
+        delivered, snapshots = self._delivered(), self._inputs["enrollment"]
+        if self.settings.repairs:
+            activities = repairs.apply_repairs(delivered, snapshots, self.settings.max_lag_days)
+        else:
+            activities = type_activities(delivered, self.settings.guess_dates)
+        timeline = build_timeline(activities, clean_enrollment(snapshots), delivered)
+        self.stored_timeline.replace(timeline, **self._notes(TIMELINE))
 
     def write(self, names: Sequence[str]) -> None:
         """Write and publish outputs one after another, from the stored timeline."""
         for name in names:
-            self.outputs[name].replace(self.rows(name), inputs=self._fingerprint(name), attempt=self.attempt)
+            self.outputs[name].replace(self.rows(name), **self._notes(name))
             log.info("published %s", name)
 
     def rows(self, name: str) -> DataFrame:
@@ -91,6 +114,9 @@ class ReportRun:
                 return referral.referral_wide(self.stored_timeline.read(), self._inputs["referrals"])
             case "referral_long":
                 return referral.referral_long(self.outputs["referral_wide"].read())
+            case "referral_timeline":
+                wanted = self.settings.referral_timeline_columns
+                return referral.referral_timeline(self.stored_timeline.read(), self._inputs["referrals"], wanted)
             case "cohort_wide":
                 return cohort.cohort_wide(self.stored_timeline.read(), self._cohorts())
             case "cohort_long":
@@ -102,14 +128,18 @@ class ReportRun:
         raise ValueError(f"unknown output {name}")
 
     def summary(self) -> DataFrame:
-        """One row per output, with figures read back from its published files; null if it has none."""
+        """One row per standing output, with figures read back from its published files; null if it has none.
+
+        `unread_dates` counts the rows without a date in the output's own list, or in the activities.
+        """
         return stack(map(self._summarize, OUTPUTS))
 
     def _summarize(self, name: str) -> DataFrame:
         version = self.outputs[name].current()
         label = f"{literal(name)} AS output_name"
         if not version.number:
-            unknown = [f"CAST(NULL AS BIGINT) AS {figure}" for figure in ("row_count", "people", "activity_total")]
+            figures = ("row_count", "people", "activity_total", "unread_dates")
+            unknown = [f"CAST(NULL AS BIGINT) AS {figure}" for figure in figures]
             return self.spark.range(1).selectExpr(label, "false AS written", "CAST(NULL AS INT) AS attempt", *unknown)
         person, activities = OUTPUTS[name]
         return self.outputs[name].read().selectExpr(
@@ -119,39 +149,77 @@ class ReportRun:
             "count(*) AS row_count",
             f"count(DISTINCT {person}) AS people",
             f"coalesce(sum({activities}), 0) AS activity_total",
+            f"{sum(version.notes['unread_dates'].values())}L AS unread_dates",
         )
 
+    def _delivered(self) -> DataFrame:
+        """All activities as delivered, with the name of their `input`."""
+        named = {name: rows.withColumn("input", F.lit(name)) for name, rows in self._inputs.items()}
+        delivered = stack_exports({kind: named[table] for kind, table in ACTIVITY_TABLES.items()})
+        if not self.settings.repairs:
+            return delivered
+        with_sheets = repairs.with_signin_sheets(delivered, named["signin_sheets"])
+        return with_sheets.withColumn("exported_on", F.col("exported_on").try_cast("date"))
+
     def _cohorts(self) -> DataFrame:
-        attendance = cohort.dated_attendance(self._inputs["presentations"], self.settings.mixed_presentation_dates)
+        attendance = cohort.dated_attendance(self._inputs["presentations"], self._mixed_attendance())
         return cohort.assign_cohorts(attendance, clean_enrollment(self._inputs["enrollment"]), self.settings.last_year)
 
+    def _mixed_attendance(self) -> bool:
+        return self.settings.mixed_presentation_dates or self.settings.guess_dates or self.settings.repairs
+
+    def _count_unread_dates(self) -> dict[str, int]:
+        if self.settings.repairs:
+            timed = repairs.with_certain_time(self._delivered(), self.settings.max_lag_days)
+        else:
+            timed = with_activity_time(self._delivered(), self.settings.guess_dates)
+        readers = {
+            "referrals": embedded_day,
+            "presentations": readable_time if self._mixed_attendance() else iso_day,
+            "outcome_survey": readable_time,
+        }
+        unread = [timed.where("activity_time IS NULL")] + [
+            self._inputs[name].where(read("date_text").isNull()).withColumn("input", F.lit(name))
+            for name, read in readers.items()
+            if name in self._inputs
+        ]
+        counts = dict(stack(rows.select("input") for rows in unread).groupBy("input").count().collect())
+        return {name: counts.get(name, 0) for name in self._inputs if name != "enrollment"}
+
     def _locate(self, name: str) -> str:
         path = self.settings.exports[name].path
         return latest_export(self.spark, escape_glob(path) if name == "enrollment" else path)
 
-    @cached_property
-    def _inputs(self) -> dict[str, DataFrame]:
-        """All needed exports, opened together so that a bad header stops the run before it writes."""
-        return dict(zip(self._paths, in_parallel(self.spark, self._open, self._paths)))
-
     def _open(self, name: str) -> DataFrame:
-        export, required = self.settings.exports[name], REQUIRED_COLUMNS[name]
-        ordered = name in ("presentations", "outcome_survey")
-        rows = read_export(self.spark, self._paths[name], self.settings.renames(name), export.multiline, ordered)
+        """The needed columns of an export, stored so that later steps don't parse it again."""
+        settings, required = self.settings, self.settings.required_columns(name)
+        is_ordered_list = name in ("presentations", "outcome_survey")
+        rows = read_export(self.spark, self._paths[name], settings.renames(name), is_ordered_list)
         if absent := [column for column in required if column not in rows.columns]:
             raise SettingsError(f"{name}: no header of {self._paths[name]} is mapped to {', '.join(absent)}")
-        carried = rows.columns if name == "enrollment" else ["row_seq"] * ordered
-        return select_present(rows, [*required, *carried])
+        carried = {"enrollment": rows.columns, "referrals": settings.referral_timeline_columns}
+        rows = select_present(rows, [*required, *carried.get(name, ["row_seq"])])
+        if is_ordered_list and (settings.guess_dates or settings.repairs):
+            rows = with_dates_rewritten(rows, only_customary=settings.repairs)
+        return materialize(rows)
+
+    def _own_inputs(self, output: str) -> list[str]:
+        return self.settings.timeline_inputs if output == TIMELINE else [REPORT_INPUTS[output.partition("_")[0]]]
+
+    def _notes(self, output: str) -> dict:
+        unread = {name: count for name, count in self._unread_dates.items() if name in self._own_inputs(output)}
+        return {"inputs": self._fingerprint(output), "attempt": self.attempt, "unread_dates": unread}
 
     def _fingerprint(self, output: str) -> str:
-        report = output.partition("_")[0]
-        tables = [*TIMELINE_INPUTS, REPORT_INPUTS[report]] if report in REPORT_INPUTS else TIMELINE_INPUTS
         settings = self.settings
-        behind = [(self._deliveries[name], settings.renames(name), settings.exports[name].multiline) for name in tables]
-        behind.append(settings.guess_dates)
-        if report == "cohort":
+        tables = sorted({*settings.timeline_inputs, *self._own_inputs(output)})
+        behind = [(self._deliveries[name], settings.renames(name)) for name in tables]
+        behind.append((settings.guess_dates, settings.repairs, settings.max_lag_days))
+        if output.startswith("cohort"):
             behind.append((settings.last_year, settings.mixed_presentation_dates))
+        if output == REFERRAL_TIMELINE:
+            behind.append(settings.referral_timeline_columns)
         return hashlib.sha256(json.dumps(behind).encode()).hexdigest()
 
-    def _is_complete(self, table: StoredTable, output: str) -> bool:
+    def _is_complete(self, table: StoredTable | CsvOutput, output: str) -> bool:
         return table.current().notes.get("inputs") == self._fingerprint(output)

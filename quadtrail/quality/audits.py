@@ -9,7 +9,7 @@ from quadtrail.operators.joins import skew_safe_join
 from quadtrail.reports.activities import with_activity_time
 from quadtrail.reports.enrollment import keyed_by_term, known_students
 from quadtrail.reports.referral import completed_referrals
-from quadtrail.sources.scratch import materialize
+from quadtrail.sources.scratch import keeps_only_result, materialize
 from quadtrail.sources.tables import ENROLLMENT_COLUMNS
 
 
@@ -38,10 +38,10 @@ def activity_fates(activities: DataFrame, snapshots: DataFrame, enrollment: Data
 def lost_activities(delivered: DataFrame, fates: DataFrame) -> DataFrame:
     """The activities that never reach the timeline, as delivered, with their fate."""
     # Inside a struct, a null student or term matches itself.
-    case = F.struct(null_if_missing("student_id").alias("student_id"), "term").alias("case")
-    lost = fates.where("timeline_rows = 0").select("event_type", case, "fate")
-    rows = with_activity_time(delivered).select(*delivered.columns, case)
-    return skew_safe_join(rows, lost, ["event_type", "case"]).drop("case")
+    who, when = F.struct(null_if_missing("student_id").alias("id")).alias("who"), F.struct("term").alias("when")
+    lost = fates.where("timeline_rows = 0").select("event_type", who, when, "fate")
+    rows, raw = with_activity_time(delivered).select(*delivered.columns, who, when), delivered.select(who)
+    return skew_safe_join(rows, lost, ["event_type", "who", "when"], sample_from=raw).drop("who", "when")
 
 
 def loss_summary(fates: DataFrame) -> DataFrame:
@@ -70,15 +70,17 @@ def enrollment_conflicts(activities: DataFrame, enrollment: DataFrame) -> DataFr
     return joined.withColumn("surplus_rows", F.expr("activities * (enrollment_rows - 1)"))
 
 
-def referral_match_audit(activities: DataFrame, terms: DataFrame, referrals: DataFrame) -> DataFrame:
+@keeps_only_result
+def referral_match_audit(
+    activities: DataFrame, terms: DataFrame, referrals: DataFrame, delivered: DataFrame | None = None
+) -> DataFrame:
     """For each completed referral email, how nearly it reaches the timeline and how many students share it.
 
     `match_kind` is `exact`, `folded` (only case or spaces differ), `off_timeline` (seen only in
     activity outside enrollment) or `unknown`.
     """
-    marked = skew_safe_join(
-        activities.where("email IS NOT NULL"), terms.withColumn("enrolled", F.lit(True)), STUDENT_TERM, "left"
-    )
+    enrolled = terms.withColumn("enrolled", F.lit(True))
+    marked = skew_safe_join(activities.where("email IS NOT NULL"), enrolled, STUDENT_TERM, "left", delivered)
     sightings = materialize(marked.selectExpr("email", "IF(enrolled, student_id, NULL) AS student_id").distinct())
     exact = sightings.where("student_id IS NOT NULL").selectExpr("email", "true AS exact").distinct()
     near = sightings.groupBy(folded("email").alias("folded")).agg(F.count_distinct("student_id").alias("students"))

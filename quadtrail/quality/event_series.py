@@ -7,58 +7,78 @@ are linked to the best-attended among them.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quadtrail.functions.text import null_if_missing
 from quadtrail.operators.graph import connected_components
 from quadtrail.operators.joins import skew_safe_join
 from quadtrail.operators.reshape import stack
-from quadtrail.sources.scratch import materialize
+from quadtrail.sources.scratch import keeps_only_result, materialize
 
-# What organisers add to a title without making it another event: a description pasted below it,
-# a bracketed remark, a status or venue set off by punctuation, and the year or term.
-_STATUS = "online|virtual|hybrid|in[ -]person|zoom|webinar|cancell?ed|postponed|rescheduled|new|full"
+# What organisers add to a title without making it another event: a status or venue in brackets,
+# set off by punctuation or on a line of its own, and the year or term.
+_STATUS = (
+    r"online|virtual|hybrid|in[ -]person|zoom|webinar|room \w+|cancell?ed|postponed|rescheduled|moved|new|full"
+)
 _DECORATIONS = (
-    r"(?s)(?<=\S)\h*+\v.*",
-    r"\([^()]*\)|\[[^\[\]]*\]",
-    rf"^\W*+(?:{_STATUS})\s*[-–—:|!]|[-–—:|]\s*+(?:{_STATUS})\W*+$",
+    rf"[(\[]\s*+(?:{_STATUS})\s*+[)\]]",
+    rf"^\W*+(?:{_STATUS})\s*[-–—:|!]|[-–—:|\v]\s*+(?:{_STATUS})\W*+$",
     r"\b(?:(?:winter|spring|summer|fall) )?(?:19|20)\d\d\b",
 )
 
+# Other brackets, and lines below the first. These may be a remark, or what tells two events apart.
+_REMARKS = r"\([^()]*\)|\[[^\[\]]*\]|(?s)(?<=\S)\h*+\v.*"
+
+# Numbers, Roman numerals and single letters tell the parts of a course apart, so they are never typing slips.
+_LABELS = r"\d+|(?<!\S)(?:(?=[ivx])x{0,3}(?:ix|iv|v?i{0,3})|\p{L})(?!\S)"
+
+# Words for the same kind of event.
+_SYNONYMS = (
+    ("fair", "expo"),
+    ("workshop", "clinic", "bootcamp"),
+    ("talk", "lecture", "seminar"),
+    ("panel", "forum", "roundtable"),
+    ("mixer", "social", "reception"),
+    ("night", "evening"),
+)
+
 # One wrong letter in a title shorter than this is as likely to make another word.
 _MIN_LETTERS = 8
 
-# Fewer words in common than this say too little to assume a new name.
-_MIN_SHARED_WORDS = 3
 
-
-def title_words(column: str) -> Column:
-    """The words of a title in lower case, without decoration or punctuation.
+def title_words(title: Column) -> Column:
+    """The words of a whole title in lower case, without decoration or punctuation.
 
     A title that is nothing but decoration keeps its text.
     """
-    plain = F.lower(column)
+    plain = F.lower(title)
     for pattern in _DECORATIONS:
         plain = F.regexp_replace(plain, pattern, " ")
     words = F.trim(F.regexp_replace(F.replace(plain, F.lit("&"), F.lit(" and ")), r"[^\p{L}\p{M}\p{N}+#]+", " "))
-    return F.coalesce(F.nullif(words, F.lit("")), F.lower(F.trim(column)))
+    return F.coalesce(F.nullif(words, F.lit("")), F.lower(F.trim(title)))
 
 
-def group_event_names(activities: DataFrame, typo_ratio: float = 3, min_renamed_checkins: int = 20) -> DataFrame:
+@keeps_only_result
+def group_event_names(activities: DataFrame, listings: DataFrame | None = None, typo_ratio: float = 3) -> DataFrame:
     """One row per title as written, with the series it belongs to and that series' attendance.
 
-    Titles are one series if they differ only in case, punctuation and decoration; if they are one
-    slip of the finger apart and one has `typo_ratio` times the check-ins of the other; if they have
-    the same words in another order; or if they differ in one word and one took over from the other.
-    The series is named after its most used spelling.
+    Titles are one series if they differ only in case, punctuation, decoration and word order. A
+    title also joins one with `typo_ratio` times its check-ins, if it is one slip of the finger from
+    it or only adds a remark to it. A title counts as renamed if a listing in the event calendar,
+    `listings`, was copied from one with the old title; or if one title took over from another and
+    they differ only by synonyms. No rule depends on the amount of data. The series is named after
+    its most used spelling.
     """
     spellings = materialize(
         activities.where("trim(events_name) != ''")
         .groupBy("events_name")
         .agg(F.count("*").alias("checkins"), F.min("term").alias("first_term"), F.max("term").alias("last_term"))
-        .withColumn("words", title_words("events_name"))
+        .withColumn("words", title_words(F.col("events_name")))
         .withColumn("title", F.md5("words"))
     )
     titles = materialize(spellings.groupBy("title", "words").agg(*_attendance()))
-    links = stack([_misspelt(titles, typo_ratio), _reordered(titles), _renamed(titles, min_renamed_checkins)])
-    labels = connected_components(links).withColumnRenamed("node", "title")
+    links = [_misspelt(titles, typo_ratio), _remarked(spellings, titles, typo_ratio), _reordered(titles), _renamed(titles)]
+    if listings is not None:
+        links.append(_copied(listings))
+    labels = connected_components(stack(links)).withColumnRenamed("node", "title")
 
     placed = skew_safe_join(spellings, labels, ["title"], "left").withColumn("series", F.coalesce("component", "title"))
     placed = materialize(placed)
@@ -79,7 +99,7 @@ def group_event_names(activities: DataFrame, typo_ratio: float = 3, min_renamed_
 
 def series_attendance(activities: DataFrame, grouped: DataFrame) -> DataFrame:
     """Dated check-ins and distinct students per term and series of `group_event_names`."""
-    series = materialize(grouped.select("events_name", "series_name"))
+    series = grouped.select("events_name", "series_name")
     checkins = skew_safe_join(activities.where("term IS NOT NULL"), series, ["events_name"])
     return checkins.groupBy("series_name", "term").agg(
         F.count("*").alias("checkins"), F.count_distinct("student_id").alias("students")
@@ -95,24 +115,44 @@ def _attendance(prefix: str = "") -> list[Column]:
 
 
 def _misspelt(titles: DataFrame, typo_ratio: float) -> DataFrame:
-    """Link titles that agree once each has lost at most one letter."""
-    signed = _with_one_omitted(titles, F.expr("split(replace(words, ' '), '')"))
-    signed = signed.where(f"omitted = '' OR parts >= {_MIN_LETTERS}")
+    """Link titles that have the same labels and agree once each has lost at most one letter."""
+    labelled = titles.withColumn("labels", F.xxhash64(F.regexp_extract_all("words", F.lit(_LABELS), 0)))
+    signed = _with_one_omitted(labelled).where(f"omitted = '' OR letters >= {_MIN_LETTERS}")
+    signed = signed.withColumn("signature", F.xxhash64("signature", "labels"))
     candidates = _beside_leader(signed).where(F.col("leader.checkins") >= F.col("checkins") * typo_ratio)
     # A slip that lies between two real titles goes to one of them and does not bridge them.
     return candidates.groupBy("title").agg(F.max("leader")["title"].alias("other"))
 
 
+def _remarked(spellings: DataFrame, titles: DataFrame, ratio: float) -> DataFrame:
+    """Link a title to what remains without its remarks, if that is a far better attended title."""
+    bare = F.md5(title_words(F.regexp_replace("events_name", _REMARKS, " ")))
+    remarked = spellings.select("title", bare.alias("other")).where("title != other").distinct()
+    others = titles.selectExpr("title AS other", "checkins AS other_checkins")
+    beside = skew_safe_join(remarked.join(titles.select("title", "checkins"), "title"), others, ["other"])
+    return beside.where(F.col("other_checkins") >= F.col("checkins") * ratio).select("title", "other")
+
+
 def _reordered(titles: DataFrame) -> DataFrame:
     """Link titles with the same words."""
     signed = titles.withColumn("signature", F.expr("md5(array_join(sort_array(split(words, ' ')), ' '))"))
     return _beside_leader(signed).selectExpr("title", "leader.title AS other")
 
 
-def _renamed(titles: DataFrame, min_checkins: int) -> DataFrame:
-    """Link two established titles if only they share all words but one, and one ended before the other began."""
-    signed = _with_one_omitted(titles.where(F.col("checkins") >= min_checkins), F.split("words", " "))
-    sharing = signed.where(f"parts - int(omitted != '') >= {_MIN_SHARED_WORDS}").groupBy("signature").agg(
+def _copied(listings: DataFrame) -> DataFrame:
+    """Link each listing to the one it was copied from. One without a title still passes the link on."""
+    title = F.md5(F.nullif(title_words(null_if_missing("title")), F.lit("")))
+    nodes = listings.withColumn("title", F.coalesce(title, F.col("listing_id").cast("string")))
+    originals = nodes.selectExpr("listing_id AS copied_from", "title AS other")
+    return skew_safe_join(nodes.where("copied_from IS NOT NULL"), originals, ["copied_from"]).select("title", "other")
+
+
+def _renamed(titles: DataFrame) -> DataFrame:
+    """Link two titles if only they read the same but for synonyms, and one ended before the other began."""
+    neutral = F.col("words")
+    for synonyms in _SYNONYMS:
+        neutral = F.regexp_replace(neutral, rf"\b(?:{'|'.join(synonyms)})\b", synonyms[0])
+    sharing = titles.groupBy(F.md5(neutral)).agg(
         F.min("title").alias("title"),
         F.max("title").alias("other"),
         F.expr("count(*) = 2 AND min(last_term) < max(first_term) AS took_over"),
@@ -126,16 +166,16 @@ def _beside_leader(signed: DataFrame) -> DataFrame:
     return skew_safe_join(signed, materialize(shared.where("uses > 1")), ["signature"])
 
 
-def _with_one_omitted(titles: DataFrame, parts: Column) -> DataFrame:
-    """A `signature` of each title's parts with one `omitted`, or none (`''`). Numbers are never omitted.
+def _with_one_omitted(titles: DataFrame) -> DataFrame:
+    """A `signature` of each title's letters with one `omitted`, or none (`''`).
 
-    A signature combines the hashes of the parts at their positions. Omitting one shifts those after
-    it, so two running hashes give every signature in time linear in the title's length.
+    A signature combines the hashes of the letters at their positions. Omitting one shifts those
+    after it, so two running hashes give every signature in time linear in the title's length.
     """
-    rows = titles.select("*", F.posexplode(F.array_append(parts, "")).alias("at", "omitted")).drop("words")
+    letters = F.expr("posexplode(array_append(split(replace(words, ' '), ''), '')) AS (at, omitted)")
+    rows = titles.select("*", letters).drop("words")
     in_place, shifted = (F.expr(f"IF(omitted = '', 0, xxhash64(omitted, {place}))") for place in ("at", "at - 1"))
     whole = Window.partitionBy("title")
     restored = F.bit_xor(shifted.bitwiseXOR(in_place)).over(whole.orderBy("at"))
     signature = F.bit_xor(shifted).over(whole).bitwiseXOR(restored).bitwiseXOR(in_place)
-    signed = rows.withColumns({"signature": signature, "parts": F.max("at").over(whole)})
-    return signed.where("NOT omitted RLIKE '[0-9]'")
+    return rows.withColumns({"signature": signature, "letters": F.max("at").over(whole)})

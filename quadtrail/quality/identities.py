@@ -7,9 +7,10 @@ from quadtrail.functions.text import folded
 from quadtrail.operators.graph import connected_components
 from quadtrail.operators.joins import skew_safe_join
 from quadtrail.operators.reshape import stack
-from quadtrail.sources.scratch import materialize
+from quadtrail.sources.scratch import keeps_only_result, materialize
 
 
+@keeps_only_result
 def identity_clusters(activities: DataFrame, max_ids_per_email: int = 10) -> DataFrame:
     """Put every ID in a cluster with all IDs that chains of shared emails lead to.
 

@@ -97,7 +97,8 @@ def enrollment_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def referral_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hand-typed referral emails fail to reach the timeline, and why."""
     campus = Campus(spark, data_dir)
-    return audits.referral_match_audit(campus.activities, campus.student_terms(), campus.table("referrals"))
+    referrals = campus.table("referrals")
+    return audits.referral_match_audit(campus.activities, campus.student_terms(), referrals, campus.delivered)
 
 
 def dedupe_activities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,15 +112,15 @@ def recover_student_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.recover_student_ids(campus.undated_activities, campus.table("enrollment"))
 
 
-def free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Guessed times for activities whose dates are written in unlisted forms."""
-    return repairs.rescue_dates(Campus(spark, data_dir).delivered)
+def free_form_dates(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Guessed times for activities whose dates are written in unlisted forms, and how far each can be trusted."""
+    return repairs.rescue_dates(Campus(spark, data_dir).delivered, **options)
 
 
-def repaired_activities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each activity once, after lost IDs and oddly written dates have been repaired where that is certain."""
+def repaired_activities(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Each exported or typed-in activity once, after lost IDs and odd dates were repaired where that is certain."""
     campus = Campus(spark, data_dir)
-    return repairs.dedupe_activities(repairs.apply_repairs(campus.delivered, campus.table("enrollment")))
+    return repairs.apply_repairs(campus.delivered_and_typed_in, campus.table("enrollment"), **options).drop("term")
 
 
 def identity_clusters(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -133,6 +134,8 @@ def event_name_grouping(spark: SparkSession, data_dir: str, **options) -> DataFr
 
 
 def event_series_attendance(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Check-ins and students per event series and term, over all spellings of its title."""
-    checkins = Campus(spark, data_dir, ["Events"]).activities
-    return event_series.series_attendance(checkins, event_series.group_event_names(checkins, **options))
+    """Check-ins and students per event series and term, with the sign-in sheets and the calendar's renamings."""
+    campus = Campus(spark, data_dir, ["Events"])
+    checkins = repairs.with_certain_time(campus.delivered_and_typed_in)
+    grouped = event_series.group_event_names(checkins, campus.table("event_listings"), **options)
+    return event_series.series_attendance(checkins, grouped)

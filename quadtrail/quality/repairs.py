@@ -3,20 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadtrail.domain import EVENT_TYPES
 from quadtrail.functions.terms import term_of
 from quadtrail.functions.text import folded, null_if_missing
+from quadtrail.operators.columns import compute_once
 from quadtrail.operators.joins import skew_safe_join
 from quadtrail.operators.reshape import stack
 from quadtrail.reports.activities import (
     ACTIVITY_COLUMNS,
     attributable,
-    type_activities,
     undated_activities,
     with_activity_time,
     with_readings,
 )
 from quadtrail.reports.enrollment import known_students
-from quadtrail.sources.scratch import materialize
+from quadtrail.sources.scratch import keeps_only_result, materialize
+
+# A guessed date is certain only if its row was exported within this many days of it.
+MAX_LAG_DAYS = 7
 
 
 def dedupe_activities(activities: DataFrame) -> DataFrame:
@@ -31,6 +35,7 @@ def dedupe_activities(activities: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def recover_student_ids(activities: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Propose an ID for each pair of an unknown or missing ID and an email.
 
@@ -63,41 +68,61 @@ def _sole_student(rows: DataFrame, clue: Column, clue_name: str, answer_name: st
     return students.groupBy(clue_name).agg(sole.alias(answer_name))
 
 
-def rescue_dates(delivered: DataFrame) -> DataFrame:
+def with_signin_sheets(delivered: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The delivered activities, and the lines of the sign-in sheets that name an activity type."""
+    return stack([delivered, sheets.where(F.col("event_type").isin(*EVENT_TYPES)).drop("row_seq")])
+
+
+def rescue_dates(delivered: DataFrame, max_lag_days: int = MAX_LAG_DAYS) -> DataFrame:
     """Guess a time for each activity whose date is present but fits no listed form.
 
-    Nothing happens after it is exported, so the likeliest reading up to `exported_on` is taken.
-    `status` is `rescued` if it is the only such time, `ambiguous` if there are others,
-    `after_export` if every reading is too late, and `hopeless` if the text is no date at all.
+    `status` is `rescued` if exactly one reading lies from 0 to `max_lag_days` before `exported_on`,
+    and only then is `activity_time` set. It is `ambiguous` if several do, `doubtful` if the readings
+    are older, as those of a placeholder are, `after_export` if all are too late, and `hopeless` if
+    the text is no date at all. `guessed_time` is the likeliest reading, for a person to review.
     """
     rows = with_activity_time(undated_activities(delivered))
     rows = rows.where(F.col("activity_time").isNull() & null_if_missing("date_text").isNotNull())
     return (
-        with_readings(rows)
+        _with_timely_reading(with_readings(rows), max_lag_days)
         .withColumn("possible", F.expr("filter(readings, reading -> CAST(reading.time AS DATE) <= exported_on)"))
-        .withColumn("best", F.expr("coalesce(get(possible, 0), get(readings, 0))"))
-        .withColumn("activity_time", F.col("best.time"))
-        .withColumn("term", term_of("activity_time"))
+        .withColumn("best", F.expr("get(concat(timely, possible, readings), 0)"))
         .selectExpr(
             *ACTIVITY_COLUMNS,
             "date_text",
+            "best.time AS guessed_time",
             "best.form AS guessed_form",
-            """CASE WHEN best IS NULL THEN 'hopeless' WHEN size(possible) = 0 THEN 'after_export'
-                    WHEN size(array_distinct(possible.time)) > 1 THEN 'ambiguous' ELSE 'rescued' END AS status""",
+            """CASE WHEN activity_time IS NOT NULL THEN 'rescued' WHEN size(timely) > 0 THEN 'ambiguous'
+                    WHEN size(possible) > 0 THEN 'doubtful' WHEN size(readings) > 0 THEN 'after_export'
+                    ELSE 'hopeless' END AS status""",
         )
     )
 
 
-def apply_repairs(delivered: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The dated activities, joined by those whose date is rescued beyond doubt, under their recovered IDs.
+def with_certain_time(delivered: DataFrame, max_lag_days: int = MAX_LAG_DAYS) -> DataFrame:
+    """Typed activities, none dropped. A date in a customary but unlisted form counts if it has one timely reading."""
+    rows = with_readings(with_activity_time(undated_activities(delivered)), only_customary=True)
+    return _with_timely_reading(rows, max_lag_days).drop("readings", "timely")
+
+
+@keeps_only_result
+def apply_repairs(delivered: DataFrame, snapshots: DataFrame, max_lag_days: int = MAX_LAG_DAYS) -> DataFrame:
+    """Each activity that has a certain time, once, under its recovered ID.
 
     The result can stand in for the typed activities in the timeline and every report.
     """
-    rescued = rescue_dates(delivered).where("status = 'rescued'").select(*ACTIVITY_COLUMNS)
-    dated = stack([type_activities(delivered).where("activity_time IS NOT NULL"), rescued])
+    dated = with_certain_time(delivered, max_lag_days).where("activity_time IS NOT NULL")
     # Inside a struct, a null ID or email matches itself.
     written_as = F.struct("student_id", "email").alias("written_as")
     undated = undated_activities(delivered)
-    recovered = materialize(recover_student_ids(undated, snapshots).select(written_as, "recovered_id").dropna())
+    recovered = recover_student_ids(undated, snapshots).select(written_as, "recovered_id").dropna()
     rows = skew_safe_join(dated.select("*", written_as), recovered, ["written_as"], "left", undated.select(written_as))
-    return rows.withColumn("student_id", F.coalesce("recovered_id", "student_id")).select(*ACTIVITY_COLUMNS)
+    repaired = dedupe_activities(rows.withColumn("student_id", F.coalesce("recovered_id", "student_id")))
+    return repaired.withColumn("term", term_of("activity_time"))
+
+
+def _with_timely_reading(rows: DataFrame, max_lag_days: int) -> DataFrame:
+    lag = "datediff(exported_on, CAST(reading.time AS DATE))"
+    rows = rows.withColumn("timely", F.expr(f"filter(readings, reading -> {lag} BETWEEN 0 AND {max_lag_days})"))
+    certain = F.expr("coalesce(activity_time, IF(size(array_distinct(timely.time)) = 1, timely[0].time, NULL))")
+    return compute_once(rows, "activity_time", certain).withColumn("term", term_of("activity_time"))

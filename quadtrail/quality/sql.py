@@ -1,5 +1,6 @@
 """What the loading, audit and repair jobs return, as plain DuckDB SQL."""
 
+from quadtrail.domain import EVENT_TYPES
 from quadtrail.reports.sql import CLEAN_ENROLLMENT_SQL, STACK_ACTIVITIES_SQL, TIMED_TIMELINE_SQL
 from quadtrail.sources.sql import (
     DATED_REFERRALS_SQL,
@@ -9,6 +10,7 @@ from quadtrail.sources.sql import (
     present,
     statement,
     time_of,
+    written_out_readings,
 )
 from quadtrail.sources.tables import ENROLLMENT_COLUMNS, INPUT_SCHEMAS
 
@@ -162,20 +164,21 @@ REFERRAL_MATCH_AUDIT_SQL = statement(
         FROM ({DATED_REFERRALS_SQL}) WHERE completed = 'true' AND email IS NOT NULL GROUP BY ALL""",
 )
 
-DEDUPE_ACTIVITIES_SQL = f"""
+_DEDUPED = """
     SELECT event_type, student_id, activity_time, events_name,
            first(email ORDER BY email IS NULL, exported_on, email) AS email,
            min(exported_on) AS first_exported_on, count(*) AS copies
-    FROM ({STACK_ACTIVITIES_SQL}) WHERE student_id IS NOT NULL AND activity_time IS NOT NULL GROUP BY ALL"""
+    FROM identified WHERE student_id IS NOT NULL AND activity_time IS NOT NULL GROUP BY ALL"""
 
-RECOVER_STUDENT_IDS_SQL = statement(
+DEDUPE_ACTIVITIES_SQL = statement(_DEDUPED, identified=STACK_ACTIVITIES_SQL)
+
+_RECOVERED = statement(
     """
     SELECT lost.*, coalesce(by_format.id, by_email.id) AS recovered_id,
            CASE WHEN by_format.id IS NOT NULL THEN 'id_format' WHEN by_email.id IS NOT NULL THEN 'email'
                 ELSE 'none' END AS recovered_by
     FROM lost LEFT JOIN by_format ON bare = ltrim(trim(student_id, ' '), '0') AND bare != ''
               LEFT JOIN by_email ON address = lower(trim(email, ' ')) AND address != ''""",
-    stacked=STACK_ACTIVITIES_SQL,
     known=_KNOWN_STUDENTS,
     lost="""
         SELECT student_id, email, count(*) AS activity_rows
@@ -188,6 +191,34 @@ RECOVER_STUDENT_IDS_SQL = statement(
         FROM stacked SEMI JOIN known USING (student_id) GROUP BY 1 HAVING count(DISTINCT student_id) = 1""",
 )
 
+RECOVER_STUDENT_IDS_SQL = statement(f"FROM ({_RECOVERED})", stacked=STACK_ACTIVITIES_SQL)
+
+_SERIAL = r"""CASE WHEN regexp_full_match(date_text, ' *\d{5} *')
+                   THEN [TIMESTAMP '1899-12-30' + to_days(trim(date_text)::INT)] END"""
+
+CERTAIN_ACTIVITIES_SQL = statement(
+    f"""
+    SELECT event_type, {present("student_id")} AS student_id, {present("email")} AS email,
+           {present("events_name")} AS events_name, exported_on,
+           coalesce({time_of("date_text")}, IF(len(timely) = 1, timely[1], NULL)) AS activity_time
+    FROM guessed""",
+    taken=f"{DELIVERED_ACTIVITIES_SQL} UNION ALL BY NAME FROM signin_sheets WHERE event_type IN {EVENT_TYPES}",
+    guessed=f"""
+        SELECT *, list_distinct(list_filter(coalesce({_SERIAL}, {written_out_readings("date_text")}),
+                                            lambda reading: exported_on - reading::DATE BETWEEN 0 AND 7)) AS timely
+        FROM taken""",
+)
+
+REPAIRED_ACTIVITIES_SQL = statement(
+    _DEDUPED,
+    stacked=CERTAIN_ACTIVITIES_SQL,
+    recovered=_RECOVERED,
+    identified="""
+        SELECT stacked.* REPLACE (coalesce(recovered_id, stacked.student_id) AS student_id)
+        FROM stacked LEFT JOIN recovered ON stacked.student_id IS NOT DISTINCT FROM recovered.student_id
+                                        AND stacked.email IS NOT DISTINCT FROM recovered.email""",
+)
+
 IDENTITY_CLUSTERS_SQL = statement(
     """
     SELECT origin AS student_id, min(target) AS cluster_id, count(DISTINCT target) AS id_count,

@@ -11,30 +11,38 @@ from quadtrail.functions.text import null_if_missing
 from quadtrail.functions.times import readable_time
 from quadtrail.operators.columns import compute_once, select_present
 from quadtrail.operators.reshape import stack_tagged
-from quadtrail.operators.sizing import spread_if_small
 
 ACTIVITY_COLUMNS = ("event_type", "student_id", "email", "events_name", "activity_time", "term", "exported_on")
 
 
-def with_activity_time(rows: DataFrame, guess_dates: bool = False) -> DataFrame:
+def with_activity_time(rows: DataFrame, guess_dates: bool = False, only_customary: bool = False) -> DataFrame:
     """Read `date_text` into `activity_time` and `term`. An unreadable date leaves both null.
 
-    With `guess_dates`, text in an unlisted form gets its likeliest reading instead.
+    With `guess_dates`, text in an unlisted form gets its likeliest reading instead, unless it is a
+    bare number.
     """
     timed = compute_once(rows, "activity_time", readable_time("date_text"))
     if guess_dates:
-        likeliest = F.expr("coalesce(activity_time, get(readings, 0).time)")
-        timed = with_readings(timed).withColumn("activity_time", likeliest).drop("readings")
+        written_out = F.filter("readings", lambda reading: ~reading.form.isin(*loose_times.NUMBER_FORMS))
+        likeliest = F.coalesce("activity_time", F.get(written_out, 0).time)
+        timed = compute_once(with_readings(timed, only_customary), "activity_time", likeliest).drop("readings")
     return compute_once(timed, "term", term_of("activity_time"))
 
 
-def with_readings(timed: DataFrame) -> DataFrame:
+def with_readings(timed: DataFrame, only_customary: bool = False) -> DataFrame:
     """Give the rows without an `activity_time` the possible `readings` of their date text, likeliest first."""
     unread = F.col("activity_time").isNull()
     rows = compute_once(timed, "_text", F.when(unread, loose_times.spaced_out("date_text")))
     parts = {"_fields": loose_times.day_fields("_text"), "_seconds": loose_times.clock_seconds("_text")}
     readings = F.when(unread, loose_times.readings("_text", "_fields", "_seconds"))
-    return compute_once(rows.withColumns(parts), "readings", readings).drop("_text", *parts)
+    rows = compute_once(rows.withColumns(parts), "readings", readings).drop("_text", *parts)
+    return rows.withColumn("readings", loose_times.customary("date_text", "readings")) if only_customary else rows
+
+
+def with_dates_rewritten(rows: DataFrame, only_customary: bool = False) -> DataFrame:
+    """A list with each `date_text` that can be read or guessed written like `2024-03-05 14:07:09`, and others null."""
+    timed = with_activity_time(rows, guess_dates=True, only_customary=only_customary)
+    return timed.withColumn("date_text", F.col("activity_time").cast("string")).drop("activity_time", "term")
 
 
 def stack_exports(exports: Mapping[str, DataFrame]) -> DataFrame:
@@ -51,8 +59,7 @@ def undated_activities(delivered: DataFrame) -> DataFrame:
 
 def type_activities(delivered: DataFrame, guess_dates: bool = False) -> DataFrame:
     """Blank missing values and read the dates of stacked exports. No row is dropped."""
-    rows = undated_activities(spread_if_small(delivered, "student_id", "date_text"))
-    return select_present(with_activity_time(rows, guess_dates), ACTIVITY_COLUMNS)
+    return select_present(with_activity_time(undated_activities(delivered), guess_dates), ACTIVITY_COLUMNS)
 
 
 def attributable(activities: DataFrame) -> DataFrame:

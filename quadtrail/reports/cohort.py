@@ -9,7 +9,7 @@ from quadtrail.functions.times import day_of, iso_day, readable_time
 from quadtrail.operators.columns import blank_missing, compute_once
 from quadtrail.operators.ranking import first_per_key
 from quadtrail.operators.reshape import stack, stack_tagged, sums_by_type, unpivot_types
-from quadtrail.reports.timeline import count_activities, join_anchors
+from quadtrail.reports.timeline import Timeline, count_activities, join_anchors
 
 # Values of `tag`: attended (once, in the report by dose), attended on several days, never attended.
 ATTENDEE, REPEAT_ATTENDEE, CONTROL = "single", "double", "no"
@@ -67,17 +67,17 @@ def assign_cohorts(attendance: DataFrame, enrollment: DataFrame, last_year: int
     return stack_tagged(cohorts, "tag").select("student_id", "tag", "anchor_day", *PLACEMENT)
 
 
-def cohort_activity(timeline: DataFrame, cohorts: DataFrame) -> DataFrame:
+def cohort_activity(timeline: Timeline, cohorts: DataFrame) -> DataFrame:
     """The timeline activity that counts for each cohort member."""
-    return join_anchors(timeline, cohorts, "student_id").where(_COUNTED)
+    return join_anchors(timeline, cohorts, "student_id", _COUNTED)
 
 
-def cohort_counts(timeline: DataFrame, cohorts: DataFrame) -> DataFrame:
+def cohort_counts(timeline: Timeline, cohorts: DataFrame) -> DataFrame:
     """Activities per type for every cohort member, the inactive included."""
     return count_activities(timeline, cohorts, _COUNTED)
 
 
-def cohort_wide(timeline: DataFrame, cohorts: DataFrame) -> DataFrame:
+def cohort_wide(timeline: Timeline, cohorts: DataFrame) -> DataFrame:
     """Activities per type for the members who have some, and a known program and major.
 
     Means over this report overstate engagement; take them over `cohort_counts`.
@@ -93,7 +93,7 @@ def cohort_long(wide: DataFrame) -> DataFrame:
 
 
 def cohort_wide_by_dose(
-    enrolled: DataFrame, attendance: DataFrame, enrollment: DataFrame, last_year: int = LAST_YEAR
+    enrolled: Timeline, attendance: DataFrame, enrollment: DataFrame, last_year: int = LAST_YEAR
 ) -> DataFrame:
     """The corrected report for no, one and several presentations, with inactive students kept.
 

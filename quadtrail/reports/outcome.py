@@ -12,8 +12,7 @@ from quadtrail.operators.columns import blank_missing, compute_once
 from quadtrail.operators.joins import skew_safe_join
 from quadtrail.operators.ranking import first_per_key
 from quadtrail.operators.reshape import pivot_sums, stack
-from quadtrail.operators.sizing import fits_broadcast
-from quadtrail.reports.timeline import attach_counts, timeline_days
+from quadtrail.reports.timeline import Timeline, attach_counts, join_anchors
 
 # The answers on offer, and whether each counts as a success ("1") or not ("0").
 SUCCESS_FLAGS = {
@@ -78,35 +77,35 @@ def outcome_roster(survey: DataFrame, flags: Mapping[str, str] = SUCCESS_FLAGS)
     return flagged.select("student_id", "outcome", "outcome_desc", "internships", *BACKGROUND)
 
 
-def activity_before_answers(timeline: DataFrame, survey: DataFrame) -> DataFrame:
-    """Respondents' activity per day, with `pairs` counting each row once per answer that it precedes.
+def activity_before_answers(timeline: Timeline, survey: DataFrame) -> DataFrame:
+    """Respondents' activity, with `pairs` counting each row once per answer that it precedes.
 
-    A day precedes an answer if it starts before it. Rather than forming the pairs, days and answers
-    are summed per day and walked backwards together, keeping a running count of later answers.
+    A day precedes an answer if it starts before it, and may take several rows. Rather than forming
+    the pairs, each respondent brings their answer days along, and how many answers each precedes.
     """
-    answers = timed_answers(survey)
-    closing = answers.selectExpr(
-        "student_id", "CAST(response_time - INTERVAL 1 SECOND AS DATE) AS activity_day", "1 AS answers"
+    last_counted = F.expr("CAST(response_time - INTERVAL 1 SECOND AS DATE) AS day")
+    per_day = timed_answers(survey).groupBy("student_id", last_counted).count()
+    later = per_day.withColumn("later", F.sum("count").over(Window.partitionBy("student_id").orderBy(F.desc("day"))))
+    respondents = later.groupBy("student_id").agg(
+        F.max("day").alias("last_day"),
+        F.sort_array(F.collect_list("day")).alias("days"),
+        F.sort_array(F.collect_list("later"), asc=False).alias("later"),
     )
-    activity = timeline_days(timeline, "student_id", *TIMELINE_TRAITS)
-    respondents = answers.select("student_id")
-    if fits_broadcast(respondents):
-        # Everyone else drops out at the end anyway, which is cheaper than shuffling to drop them here.
-        activity = activity.join(F.broadcast(respondents), "student_id", "left_semi")
-    grain = ["student_id", "fg", "event_type", "college_year", "activity_day"]
-    days = stack([activity, closing]).groupBy(*grain)
-    days = days.agg(F.sum("row_weight").alias("activities"), F.sum("answers").alias("answers"))
-    later_answers = F.sum("answers").over(Window.partitionBy("student_id").orderBy(F.desc("activity_day")))
-    return days.select(*grain, (F.col("activities") * later_answers).alias("pairs")).where("pairs > 0")
-
-
-def pre_survey_counts(timeline: DataFrame, survey: DataFrame) -> DataFrame:
+    rows = join_anchors(timeline, respondents, "student_id", "activity_day <= last_day", TIMELINE_TRAITS)
+    # A binary search counts the answer days that have passed. The calendar has fewer than 2^17 days.
+    passed = """aggregate(sequence(16, 0), 0, (found, bit) ->
+        found + IF(get(days, found + shiftleft(1, bit) - 1) < activity_day, shiftleft(1, bit), 0))"""
+    pairs = f"row_weight * later[IF(activity_day <= days[0], 0, {passed})] AS pairs"
+    return rows.selectExpr("student_id", "fg", "event_type", "college_year", "activity_day", pairs)
+
+
+def pre_survey_counts(timeline: Timeline, survey: DataFrame) -> DataFrame:
     """Each respondent's earlier activities by type and by the class year in which they happened."""
     days = activity_before_answers(timeline, survey)
     return days.groupBy("student_id", "fg", "event_type", "college_year").agg(F.sum("pairs").alias("activity_count"))
 
 
-def counts_by_type_and_year(timeline: DataFrame, survey: DataFrame) -> DataFrame:
+def counts_by_type_and_year(timeline: Timeline, survey: DataFrame) -> DataFrame:
     """The same counts as twenty columns, with one row per student and first-generation value."""
     sums = pivot_sums("concat(event_type, ' ', college_year)", PAIR_COLUMNS, "pairs")
     return activity_before_answers(timeline, survey).groupBy("student_id", "fg").agg(*sums)
@@ -118,7 +117,7 @@ def with_totals(counts: DataFrame) -> DataFrame:
     return counts.selectExpr("*", *(f"{total} AS {name}" for total, name in zip(sums, TOTAL_COLUMNS)))
 
 
-def outcome_wide(timeline: DataFrame, survey: DataFrame, flags: Mapping[str, str] = SUCCESS_FLAGS) -> DataFrame:
+def outcome_wide(timeline: Timeline, survey: DataFrame, flags: Mapping[str, str] = SUCCESS_FLAGS) -> DataFrame:
     """The roster with each respondent's earlier activity by type and class year.
 
     If the registrar restated a student's `fg`, only the activity under its smallest value counts,

@@ -47,7 +47,8 @@ def referral_timeline(
 ) -> DataFrame:
     """The days and types of activity after each completed advising appointment."""
     campus = Campus(spark, data_dir)
-    return referral.referral_timeline(campus.weighted_timeline(), campus.table("referrals"), wanted)
+    timeline = campus.weighted_timeline(*referral.enrollment_columns(wanted))
+    return referral.referral_timeline(timeline, campus.table("referrals"), wanted)
 
 
 def referral_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,7 +93,7 @@ def cohort_long(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def cohort_wide_by_dose(spark: SparkSession, data_dir: str, last_year: int = cohort.LAST_YEAR) -> DataFrame:
     """Activities per type after no, one and several presentations, inactive students included."""
     campus = Campus(spark, data_dir)
-    return cohort.cohort_wide_by_dose(campus.enrolled_activities(), campus.attendance, campus.enrollment, last_year)
+    return cohort.cohort_wide_by_dose(campus.unweighted_timeline(), campus.attendance, campus.enrollment, last_year)
 
 
 def outcome_roster(spark: SparkSession, data_dir: str) -> DataFrame:

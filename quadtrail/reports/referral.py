@@ -16,10 +16,12 @@ from quadtrail.functions.times import day_key, embedded_day
 from quadtrail.operators.columns import blank_missing, compute_once, select_present
 from quadtrail.operators.ranking import last_per_key
 from quadtrail.operators.reshape import sums_by_type, unpivot_types
-from quadtrail.reports.timeline import attach_counts, join_anchors
+from quadtrail.reports.timeline import Timeline, UnjoinedTimeline, attach_counts, join_anchors
 
 TIMELINE_COLUMNS = ("email", "half_term", "appointment_day", "event_type", "engagement_day", "advisor")
 
+_NOT_FROM_SHEET = ("email", "date_text", "half_term", "event_type", "term_code_key")
+
 
 def dated_referrals(referrals: DataFrame) -> DataFrame:
     """The referral sheet with missing values blanked and `referral_day` read from its date text."""
@@ -43,30 +45,40 @@ def referral_anchors(referrals: DataFrame, calendar: Calendar = HALF_YEARS, carr
     return chosen.drop("date_text").withColumn("half_term", term_of("anchor_day", calendar))
 
 
-def activity_after(timeline: DataFrame, anchors: DataFrame) -> DataFrame:
+def activity_after(timeline: Timeline, anchors: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Timeline activity on days strictly after each email's `anchor_day`."""
-    return join_anchors(timeline, anchors, "email").where("activity_day > anchor_day")
+    return join_anchors(timeline, anchors, "email", "activity_day > anchor_day", carry)
 
 
-def active_days_after(timeline: DataFrame, anchors: DataFrame) -> DataFrame:
+def active_days_after(timeline: Timeline, anchors: DataFrame) -> DataFrame:
     """One row per email, activity type and day after the anchor."""
     return activity_after(timeline, anchors).drop("row_weight").distinct()
 
 
+def enrollment_columns(wanted: Sequence[str]) -> list[str]:
+    """Those of the columns wanted of `referral_timeline` that its timeline must carry."""
+    return ["term_code_key"] if "term_code_key" in wanted else []
+
+
 def referral_timeline(
-    timeline: DataFrame, referrals: DataFrame, wanted: Sequence[str] = TIMELINE_COLUMNS
+    timeline: Timeline, referrals: DataFrame, wanted: Sequence[str] = TIMELINE_COLUMNS
 ) -> DataFrame:
     """The days and types of activity after each appointment, in the `wanted` columns that exist.
 
-    Further columns of the sheet, such as an advisor's name, can be asked for too.
+    Further columns of the sheet, such as an advisor's name, can be asked for too. So can the
+    timeline's `term_code_key`; a day with several has the least.
     """
-    carry = [name for name in referrals.columns if name in wanted and name not in ("email", "date_text")]
-    days = active_days_after(timeline, referral_anchors(referrals, carry=carry))
+    from_sheet = [name for name in referrals.columns if name in wanted and name not in _NOT_FROM_SHEET]
+    sheet = F.struct("half_term", *map(identifier, from_sheet)).alias("sheet")
+    anchors = referral_anchors(referrals, carry=from_sheet).select("email", "anchor_day", sheet)
+    carry = enrollment_columns(wanted)
+    days = activity_after(timeline, anchors, carry).groupBy(*anchors.columns, "event_type", "activity_day")
+    days = days.agg(F.count("*"), *(F.min(name).alias(name) for name in carry)).select("*", "sheet.*")
     keyed = days.withColumns({"appointment_day": day_key("anchor_day"), "engagement_day": day_key("activity_day")})
     return select_present(keyed, wanted)
 
 
-def referral_wide(timeline: DataFrame, referrals: DataFrame, calendar: Calendar = HALF_YEARS) -> DataFrame:
+def referral_wide(timeline: Timeline, referrals: DataFrame, calendar: Calendar = HALF_YEARS) -> DataFrame:
     """Each referred person's active days per type. Without any, the term and all counts are null."""
     anchors = referral_anchors(referrals, calendar)
     counts = active_days_after(timeline, anchors).groupBy("email", "half_term").agg(*sums_by_type())
@@ -83,6 +95,14 @@ def with_folded_email(rows: DataFrame) -> DataFrame:
     return compute_once(rows, "email", folded("email"))
 
 
+def by_folded_email(timeline: Timeline) -> Timeline:
+    """A timeline in either form `with_folded_email`."""
+    if isinstance(timeline, DataFrame):
+        return with_folded_email(timeline)
+    delivered = None if timeline.delivered is None else with_folded_email(timeline.delivered)
+    return UnjoinedTimeline(with_folded_email(timeline.activities), timeline.records, delivered)
+
+
 def latest_anchors(referrals: DataFrame) -> DataFrame:
     """Each folded email's latest completed appointment by the calendar, with its term."""
     rows = with_folded_email(completed_referrals(referrals)).where("email != '' AND referral_day IS NOT NULL")
@@ -90,7 +110,7 @@ def latest_anchors(referrals: DataFrame) -> DataFrame:
     return latest.withColumn("term", term_of("anchor_day"))
 
 
-def referral_wide_latest(timeline: DataFrame, referrals: DataFrame) -> DataFrame:
+def referral_wide_latest(timeline: Timeline, referrals: DataFrame) -> DataFrame:
     """The corrected report: the truly latest appointment, folded emails, and zeros for the inactive."""
     anchors = latest_anchors(referrals)
-    return attach_counts(anchors, active_days_after(with_folded_email(timeline), anchors.drop("term")), "email")
+    return attach_counts(anchors, active_days_after(by_folded_email(timeline), anchors.drop("term")), "email")

@@ -18,7 +18,6 @@ from quadtrail.reports import cohort, outcome, referral
 from quadtrail.reports.activities import attributable, with_activity_time
 from quadtrail.reports.enrollment import undergraduates, with_term_parts
 from quadtrail.reports.timeline import in_reading_order
-from quadtrail.sources.scratch import materialize
 
 # Activities
 
@@ -109,18 +108,18 @@ def timed_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timeline in reading order: by student, then by the full time of each activity."""
-    return in_reading_order(materialize(Campus(spark, data_dir).timeline))
+    return in_reading_order(Campus(spark, data_dir).timeline)
 
 
 def active_days_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which each email has timeline activity of each type."""
-    timeline = Campus(spark, data_dir).weighted_timeline()
+    timeline = Campus(spark, data_dir).weighted_timeline().joined()
     return timeline.select("email", "event_type", day_of("activity_time").alias("activity_day")).distinct()
 
 
 def student_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's timeline rows, one column per type."""
-    return Campus(spark, data_dir).weighted_timeline().groupBy("student_id").agg(*sums_by_type("row_weight"))
+    return Campus(spark, data_dir).weighted_timeline().joined().groupBy("student_id").agg(*sums_by_type("row_weight"))
 
 
 def student_totals_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +274,8 @@ def activity_before_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome report in timeline form: respondents' counted activity per day, type and class year."""
     campus = Campus(spark, data_dir)
     timeline = campus.weighted_timeline(*outcome.TIMELINE_TRAITS)
-    return outcome.activity_before_answers(timeline, campus.table("outcome_survey"))
+    rows = outcome.activity_before_answers(timeline, campus.table("outcome_survey"))
+    return rows.groupBy(*rows.drop("pairs").columns).agg(F.sum("pairs").alias("pairs"))
 
 
 def counts_by_type_and_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """The timeline: what each enrolled undergraduate did, and when.
 
-Its three forms take the activities as `delivered` too, if at hand, to look for busy accounts in
+Its forms take the activities as `delivered` too, if at hand, to look for busy accounts in
 one raw column instead of reading every date twice.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,27 @@ _FROM_ACTIVITY = ("email", "activity_time", "event_type", "events_name")
 _RESERVED = (*_FROM_ACTIVITY, "term", "day_key", "activity_month", "row_weight")
 
 
+@dataclass(frozen=True)
+class UnjoinedTimeline:
+    """The timeline for counting, still in two parts, so that a report can leave people out before it shuffles.
+
+    `records` has few rows per student and term. Their `row_weight` says how many timeline rows an
+    activity stands for, so no rows are multiplied.
+    """
+
+    activities: DataFrame
+    records: DataFrame
+    delivered: DataFrame | None = None
+
+    def joined(self) -> DataFrame:
+        """All enrolled activities with their records."""
+        return skew_safe_join(self.activities, self.records, STUDENT_TERM, sample_from=self.delivered)
+
+
+# Every report accepts the timeline as a table, such as the one that a run stores, or unjoined.
+Timeline = DataFrame | UnjoinedTimeline
+
+
 def build_timeline(activities: DataFrame, enrollment: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
     """Pair every activity with each clean enrollment row of its student and term.
 
@@ -34,15 +56,9 @@ def build_timeline(activities: DataFrame, enrollment: DataFrame, delivered: Data
     return joined.select(*map(identifier, enrollment.columns), *_FROM_ACTIVITY)
 
 
-def weighted_timeline(
-    activities: DataFrame, enrollment: DataFrame, carry: Sequence[str] = (), delivered: DataFrame | None = None
-) -> DataFrame:
-    """The timeline for counting: only the enrollment columns in `carry`, and no multiplied rows.
-
-    `row_weight` says how many timeline rows a row stands for. Every report accepts this form.
-    """
-    records = keyed_by_term(enrollment).groupBy(*STUDENT_TERM, *carry).agg(F.count("*").alias("row_weight"))
-    return skew_safe_join(activities, records, STUDENT_TERM, sample_from=delivered)
+def weighted_records(enrollment: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Clean enrollment counted per student, term and the columns in `carry`, for an `UnjoinedTimeline`."""
+    return keyed_by_term(enrollment).groupBy(*STUDENT_TERM, *carry).agg(F.count("*").alias("row_weight"))
 
 
 def enrolled_activities(activities: DataFrame, terms: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
@@ -66,23 +82,33 @@ def in_reading_order(timeline: DataFrame) -> DataFrame:
     return timeline_report(ordered.drop("_tie"))
 
 
-def timeline_days(timeline: DataFrame, *columns: str) -> DataFrame:
-    """Any form of the timeline, narrowed to `columns`, `event_type`, `activity_day` and `row_weight`."""
-    weight = F.col("row_weight") if "row_weight" in timeline.columns else F.expr("1L AS row_weight")
-    return timeline.select(*columns, "event_type", day_of("activity_time").alias("activity_day"), weight)
-
-
-def join_anchors(timeline: DataFrame, anchors: DataFrame, key: str) -> DataFrame:
-    """The `timeline_days` of the people in `anchors`, which has one row per `key`, beside their anchor columns.
+def join_anchors(
+    timeline: Timeline, anchors: DataFrame, key: str, counted: Column | str, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The activity of the people in `anchors`, which has one row per `key`, on the days that are `counted`.
 
-    A day may take several rows. Anchors too large to broadcast meet a timeline that is first summed
-    per day, so that the calendar bounds what even the busiest account sends to one task.
+    Returns the anchor's columns, the enrollment columns in `carry`, `event_type`, `activity_day`
+    and `row_weight`; a day may take several rows. All activity is shuffled once at most, with hot
+    keys salted, and not at all if the anchors fit a broadcast.
     """
-    days = timeline_days(timeline, key)
+    columns = [*map(identifier, anchors.columns), *carry, "event_type", "activity_day", "row_weight"]
+    day = day_of("activity_time").alias("activity_day")
+    if isinstance(timeline, DataFrame):
+        days = timeline.select(key, *carry, "event_type", day, F.expr("1L AS row_weight"))
+        return skew_safe_join(days, anchors, [key]).where(counted).select(*columns)
+
+    days = timeline.activities.select(*dict.fromkeys([key, *STUDENT_TERM]), "event_type", day)
     if fits_broadcast(anchors):
-        return days.join(F.broadcast(anchors), key)
-    summed = days.groupBy(key, "event_type", "activity_day").agg(F.sum("row_weight").alias("row_weight"))
-    return summed.join(anchors, key)
+        wanted = days.join(F.broadcast(anchors), key).where(counted)
+        rows = UnjoinedTimeline(wanted, timeline.records, timeline.delivered).joined()
+    elif key == "student_id":
+        rows = UnjoinedTimeline(days, timeline.records.join(anchors, key), timeline.delivered).joined().where(counted)
+    else:
+        # The records lack this key, so they are looked up last, for the distinct days that remain.
+        wanted = skew_safe_join(days, anchors, [key], sample_from=timeline.delivered).where(counted)
+        summed = wanted.groupBy(*map(identifier, wanted.columns)).agg(F.count("*").alias("_rows"))
+        rows = summed.join(timeline.records, list(STUDENT_TERM)).withColumn("row_weight", F.expr("row_weight * _rows"))
+    return rows.select(*columns)
 
 
 def attach_counts(roster: DataFrame, rows: DataFrame, key: str, amount: str = "1") -> DataFrame:
@@ -91,7 +117,7 @@ def attach_counts(roster: DataFrame, rows: DataFrame, key: str, amount: str = "1
     return roster.join(counts, key, "left").fillna(0, COUNT_COLUMNS)
 
 
-def count_activities(timeline: DataFrame, students: DataFrame, counted: Column | str) -> DataFrame:
+def count_activities(timeline: Timeline, students: DataFrame, counted: Column | str) -> DataFrame:
     """Give each student their timeline rows per type, among the days for which `counted` holds."""
-    rows = join_anchors(timeline, students, "student_id").where(counted)
+    rows = join_anchors(timeline, students, "student_id", counted)
     return attach_counts(students, rows, "student_id", "row_weight")

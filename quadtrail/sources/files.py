@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -27,11 +29,25 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
-def last_numbered(spark: SparkSession, pattern: str) -> str | None:
-    """The last of the matching zero-padded names, without fetching the others. Hadoop lists matches in order."""
-    system, path = locate(spark, pattern)
-    matches = system.globStatus(path)
-    return matches[-1].getPath().toString() if matches else None
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    system, path = locate(spark, location)
+    return system.exists(path)
+
+
+def last_number(spark: SparkSession, location_of: Callable[[int], str]) -> int:
+    """How many files there are in a series numbered from 1 without gaps, by bisection rather than a listing."""
+    beyond = 1
+    while exists(spark, location_of(beyond)):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, beyond // 2, key=lambda number: not exists(spark, location_of(number)))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. An existing target is an error."""
+    system, path = locate(spark, target)
+    if system.exists(path) or not system.rename(locate(spark, source)[1], path):
+        raise FileExistsError(f"cannot move {source} to {target}")
 
 
 def data_files(spark: SparkSession, location: str) -> list[FileInfo]:
@@ -55,17 +71,28 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def read_head(spark: SparkSession, location: str, size: int = 2**16) -> bytes:
+    """The first bytes of a file's content, which may be compressed."""
+    system, path = locate(spark, location)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    codec = codecs.getCodec(path)
+    stream = codec.createInputStream(system.open(path)) if codec else system.open(path)
+    try:
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error."""
-    system, path = locate(spark, location)
-    _, draft = locate(spark, f"{location}.{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    draft = f"{location}.{uuid.uuid4().hex}.draft"
+    system, path = locate(spark, draft)
+    stream = system.create(path, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(path) or not system.rename(draft, path):
-        raise FileExistsError(location)
+    move(spark, draft, location)
 
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

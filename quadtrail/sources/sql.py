@@ -41,6 +41,20 @@ def time_of(text: str) -> str:
         END], lambda moment: year(moment) BETWEEN 1900 AND 2099)[1]"""
 
 
+def written_out_readings(text: str) -> str:
+    """The list of times that a date text in a customary but unlisted form can stand for, month first."""
+    short_year = [f"%{a}{mark}%{b}{mark}%y" for a, b in ("md", "dm") for mark in "/-."]
+    named = [form.replace("%b", month) for form in ("%b %d, %y", "%b %d %y", "%d %b %y", "%d-%b-%y") for month in ("%b", "%B")]
+    days = [form.replace("%y", "%Y") for form in (*short_year, *named)] + [f"%Y{mark}%m{mark}%d" for mark in "/-."]
+    clocks = ["", " %H:%M", " %H:%M:%S", " %I:%M %p", " %I:%M:%S %p"]
+    unzoned = rf"regexp_replace(lower(trim({text}, ' ')), '(:\d\d( [ap]m)?) (utc|gmt)$', '\1')"
+    widened = rf"regexp_replace({unzoned}, '^((?:\d\d?|[a-z]+)[-/. ](?:\d\d?,?|[a-z]+)[-/. ])(\d\d)( |$)', '\120\2\3')"
+    tried = ", ".join(f"try_strptime(plain, {[day + clock for clock in clocks]})" for day in days)
+    well_spaced = r"regexp_full_match(plain, '[^\s:]+( [^\s:]+)*( \d\d?:[0-5]\d(:[0-5]\d)?( [ap]m)?)?')"
+    real = f"list_filter([{tried}], lambda moment: {well_spaced} AND year(moment) BETWEEN 1900 AND 2099)"
+    return f"list_transform([{widened}], lambda plain: {real})[1]"
+
+
 def term_of(day: str) -> str:
     """The term of a day on the three-term calendar."""
     return f"strftime({day}, '%Y') || ['10', '30', '40'][(month({day}) + 3) // 4]"

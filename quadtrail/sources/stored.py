@@ -13,16 +13,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quadtrail.operators.joins import skew_safe_join
-from quadtrail.operators.ranking import last_per_key
 from quadtrail.operators.reshape import stack
 from quadtrail.operators.sizing import size_in_bytes
 from quadtrail.sources.csv_files import read_csv, write_csv
-from quadtrail.sources.files import create_text, escape_glob, last_numbered, matching_paths, read_text
-from quadtrail.sources.scratch import materialize, scratch_folder, temporary_tables
+from quadtrail.sources.files import create_text, escape_glob, exists, last_number, matching_paths, move, read_text
+from quadtrail.sources.scratch import scratch_folder
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -36,7 +35,7 @@ class Version:
 
 
 class StoredTable:
-    """A Parquet table that is replaced or extended in whole steps."""
+    """A Parquet table that is replaced in whole steps."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -44,8 +43,8 @@ class StoredTable:
 
     def current(self) -> Version:
         """The latest published version."""
-        latest = last_numbered(self.spark, f"{escape_glob(self.path)}/_versions/*.json")
-        return Version(**json.loads(read_text(self.spark, latest))) if latest else Version()
+        latest = last_number(self.spark, self._version_file)
+        return Version(**json.loads(read_text(self.spark, self._version_file(latest)))) if latest else Version()
 
     def read(self) -> DataFrame:
         """The rows of the latest version."""
@@ -62,10 +61,6 @@ class StoredTable:
         """Make `rows` the whole table."""
         self.publish([self.stage(rows)], rows.schema, **notes)
 
-    def append(self, rows: DataFrame, **notes) -> None:
-        """Add `rows` to the table."""
-        self.publish([*self.current().folders, self.stage(rows)], rows.schema, **notes)
-
     def stage(self, rows: DataFrame) -> str:
         """Write rows into a new folder that no reader sees yet, and return its name."""
         name = f"data-{uuid.uuid4().hex}"
@@ -76,7 +71,7 @@ class StoredTable:
         """Switch readers to `folders`. Earlier notes stay unless they are given anew."""
         previous = self.current()
         version = Version(previous.number + 1, folders, schema.jsonValue(), previous.notes | notes)
-        create_text(self.spark, f"{self.path}/_versions/{version.number:010d}.json", json.dumps(asdict(version)))
+        create_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
 
     def locations(self) -> list[str]:
         """The folders that hold the latest version, for readers other than Spark."""
@@ -88,83 +83,110 @@ class StoredTable:
         written = matching_paths(self.spark, f"{escape_glob(self.path)}/data-*")
         return [folder for folder in written if folder.rpartition("/")[2] not in in_use]
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
 
 
-class CsvOutput(StoredTable):
-    """A stored table kept as CSV files with headers, for dashboards and spreadsheets."""
+class AppendedTable(StoredTable):
+    """A stored table to which each batch appends its own aggregate, without reading what is there.
+
+    `combine` is that aggregate, and must accept its own results as rows: readers apply it across
+    the batches. So does the folding of the newest folders, once there are more than `max_folders`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Step = lambda rows: rows,
+        partition_by: str | None = None,
+        max_folders: int = 16,
+    ):
+        super().__init__(spark, path)
+        self.combine = combine
+        self.partition_by = partition_by
+        self.max_folders = max_folders
+
+    def read(self, narrow: Step = lambda rows: rows) -> DataFrame:
+        """The combined rows. `narrow` may first filter by what `combine` groups by, which prunes partitions."""
+        rows = narrow(super().read())
+        return self.combine(rows) if len(self.current().folders) > 1 else rows
 
     def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        """The rows in some of the output's folders, typed as they were written."""
-        return read_csv(self.spark, [f"{self.path}/{name}" for name in folders], schema)
+        """The uncombined rows in some of the table's folders."""
+        return stack(StoredTable.read_folders(self, [name], schema) for name in folders)
+
+    def append(self, rows: DataFrame, **notes) -> None:
+        """Add a batch of rows."""
+        rows = self.combine(rows)
+        folders = [*self.current().folders, self.stage(rows)]
+        if len(folders) > self.max_folders:
+            # Folding stops at a folder that is far larger than all after it, so old rows are seldom rewritten.
+            sizes = [size_in_bytes(self.read_folders([name], rows.schema)) for name in folders]
+            kept = len(sizes) - 2
+            while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+                kept -= 1
+            folders[kept:] = [self.stage(self.combine(self.read_folders(folders[kept:], rows.schema)))]
+        self.publish(folders, rows.schema, **notes)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        write_csv(rows, folder)
+        gathered = rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        gathered.write.parquet(folder, partitionBy=self.partition_by)
 
 
-class KeyedTable:
-    """A stored table with one row per key, updated by writing only the rows that change.
+class CsvOutput:
+    """CSV files with headers at a fixed path that holds only the current rows, for dashboards and spreadsheets.
 
-    Each update adds a layer, and reading takes every key's newest row. The newer layers are folded
-    into one whenever there are more than `max_layers`. Keys must not be null.
+    New files are written under `_history`, beside the path, and their folder then changes places
+    with the one at the path. For an instant the path is absent, but it is never half-written or
+    mixed, given a file system that renames folders atomically. Replaced files are kept.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_layers: int = 16):
-        self.layers = StoredTable(spark, path)
-        self.keys = list(keys)
-        self.max_layers = max_layers
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        parent, slash, name = self.path.rpartition("/")
+        self._history = f"{parent}{slash}_history/{name}"
 
     def current(self) -> Version:
-        """The latest published version."""
-        return self.layers.current()
-
-    def read(self, matching: DataFrame | None = None, where: str = "true") -> DataFrame:
-        """The current rows, or only those that join `matching` on the key columns it has and meet `where`.
-
-        `matching` has one row per such key, and `where` may use its other columns. Both apply
-        before the layers are compared, so `where` must hold for a row if it held for an older one.
-        """
-        rows = self.layers.read()
-        if matching is not None:
-            shared = [key for key in self.keys if key in matching.columns]
-            rows = skew_safe_join(rows, matching, shared).where(where).select(*rows.columns)
-        if len(self.current().folders) > 1:
-            rows = last_per_key(rows, self.keys, ["_layer"]).select(*rows.columns)
-        return rows.where("NOT _removed").drop("_layer", "_removed")
-
-    def upsert(self, rows: DataFrame, **notes) -> None:
-        """Insert or overwrite rows by key. A row whose optional column `_removed` is true deletes its key."""
-        version = self.current()
-        if "_removed" not in rows.columns:
-            rows = rows.withColumn("_removed", F.lit(False))
-        self.layers.append(rows.withColumn("_layer", F.lit(version.number + 1)), **notes)
-        if len(version.folders) >= self.max_layers:
-            self._fold()
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes) -> None:
-        """Fold new rows into what is stored under their keys.
-
-        `combine` reduces rows to one per key, and must accept its own results as rows.
-        """
-        changes = combine(rows)
-        with temporary_tables(rows.sparkSession):
-            if self.current().number:
-                changes = materialize(changes)
-                changes = combine(stack([self.read(matching=changes.select(*self.keys)), changes]))
-            self.upsert(changes, **notes)
-
-    def _fold(self) -> None:
-        """Fold layers back to one that is far larger than all after it, so that old rows are seldom rewritten."""
+        """The published version."""
+        marker = f"{self.path}/_version.json"
+        return Version(**json.loads(read_text(self.spark, marker))) if exists(self.spark, marker) else Version()
+
+    def read(self) -> DataFrame:
+        """The published rows, typed as they were written."""
         version = self.current()
-        schema = StructType.fromJson(version.schema)
-        sizes = [size_in_bytes(self.layers.read_folders([folder], schema)) for folder in version.folders]
-        kept = len(sizes) - 2
-        while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
-            kept -= 1
-        rows = last_per_key(self.layers.read_folders(version.folders[kept:], schema), self.keys, ["_layer"])
-        folded = self.layers.stage(rows if kept else rows.where("NOT _removed"))
-        self.layers.publish([*version.folders[:kept], folded], schema)
+        if not version.number:
+            raise FileNotFoundError(f"nothing has been published at {self.path}")
+        return read_csv(self.spark, self.path, StructType.fromJson(version.schema))
+
+    def replace(self, rows: DataFrame, **notes) -> None:
+        """Make `rows` the whole output."""
+        self.publish(self.stage(rows), rows.schema, **notes)
+
+    def stage(self, rows: DataFrame) -> str:
+        """Write rows into a new folder that no reader sees yet, and return it."""
+        folder = f"{self._history}/staged-{uuid.uuid4().hex}"
+        write_csv(rows, folder)
+        return folder
+
+    def publish(self, staged: str, schema: StructType, **notes) -> None:
+        """Put a staged folder at the path. A folder there that holds other files than an output's is an error."""
+        previous, listing = self.current(), f"{escape_glob(self.path)}/"
+        if matching_paths(self.spark, listing + "*") and not matching_paths(self.spark, listing + "_version*"):
+            raise FileExistsError(f"{self.path} holds files that are not an earlier output")
+        version = Version(previous.number + 1, (), schema.jsonValue(), notes)
+        create_text(self.spark, f"{staged}/_version.json", json.dumps(asdict(version)))
+        if exists(self.spark, self.path):
+            move(self.spark, self.path, f"{self._history}/version-{previous.number}-{uuid.uuid4().hex}")
+        move(self.spark, staged, self.path)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and of abandoned writes."""
+        return matching_paths(self.spark, f"{escape_glob(self._history)}/*")
 
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -180,7 +202,7 @@ def save_table(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
 
 
 def save_csv(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    """Publish a result as CSV, replacing its earlier version, and return it as stored."""
+    """Publish a result as the CSV files in `<output_dir>/<name>`, replacing earlier ones, and return it as stored."""
     output = CsvOutput(rows.sparkSession, output_path(rows.sparkSession, output_dir, name))
     output.replace(rows)
     return output.read()

@@ -50,7 +50,15 @@ DROP_FOLDER_SCHEMAS = {
     "export_records": StructType([StructField("record_id", LongType()), *_text("file_path", "record_text")]),
 }
 
-SCHEMAS = INPUT_SCHEMAS | DROP_FOLDER_SCHEMAS
+# Hand-typed sign-in sheets, which repairs add to the activities, and the event calendar.
+OFFICE_SCHEMAS = {
+    "signin_sheets": StructType([*_ordered_list("event_type"), *_activity("events_name")]),
+    "event_listings": StructType([StructField("listing_id", LongType()), *_text("title", "term")]).add(
+        "copied_from", LongType()
+    ),
+}
+
+SCHEMAS = INPUT_SCHEMAS | DROP_FOLDER_SCHEMAS | OFFICE_SCHEMAS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

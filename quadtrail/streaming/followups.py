@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadtrail.operators.joins import skew_safe_join
 from quadtrail.operators.reshape import stack
 from quadtrail.operators.sequences import count_following
 from quadtrail.reports.activities import attributable
 from quadtrail.sources.scratch import materialize
-from quadtrail.sources.stored import KeyedTable
-from quadtrail.streaming.job import StreamJob, has_applied
+from quadtrail.sources.stored import AppendedTable
+from quadtrail.streaming.job import StreamJob, has_applied, quarter_of, quarters_touched
 
 _MOMENT = ("student_id", "activity_time")
 
@@ -19,13 +20,13 @@ class LiveFollowups(StreamJob):
     """Matches the appointment and application feeds, whichever side arrives first.
 
     A stream-stream join would pair every two rows of a busy student and, without a watermark, never
-    report an unmatched appointment. Here both sides are stored, and each batch recounts only the
-    appointments that its rows can reach.
+    report an unmatched appointment. Here both sides are stored by quarter of the year, and each
+    batch reads and recounts only what its rows can reach.
     """
 
     def __init__(self, spark: SparkSession, path: str, horizon: timedelta = timedelta(days=14)):
-        super().__init__(spark, path, ["student_id", "appointment_time"])
-        self.applications = KeyedTable(spark, f"{path}/applications", _MOMENT)
+        super().__init__(spark, path, AppendedTable, combine=_fullest_counts, partition_by="quarter")
+        self.applications = AppendedTable(spark, f"{path}/applications", _distinct_moments, "quarter")
         self.horizon = horizon
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -34,28 +35,42 @@ class LiveFollowups(StreamJob):
         return feeds.select("event_type", *_MOMENT)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the applications, then the appointments that are new or have a new count."""
+        """Store the applications, then the counts of the appointments that are new or may have gained some."""
         arrived = materialize(batch.distinct())
-        reach = arrived.groupBy("student_id").agg(
-            (F.min("activity_time") - self.horizon).alias("since"),
-            F.max("activity_time").alias("latest"),
-            (F.max("activity_time") + self.horizon).alias("until"),
-        )
-        if not has_applied(self.applications, batch_id):
-            self.applications.upsert(arrived.where("event_type = 'Applications'").select(*_MOMENT), batch=batch_id)
+        since, until = F.col("activity_time") - self.horizon, F.col("activity_time") + self.horizon
+        touched = F.col("quarter").isin(quarters_touched(arrived, since, until))
+        reach = arrived.groupBy("student_id").agg(F.min(since).alias("since"), F.max(until).alias("until"))
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            near = skew_safe_join(rows.where(touched), reach, ["student_id"])
+            return near.where("activity_time BETWEEN since AND until").select(*rows.columns)
 
+        if not has_applied(self.applications, batch_id):
+            self.applications.append(arrived.where("event_type = 'Applications'"), batch=batch_id)
+        applications = self.applications.read(narrow)
         appointments = arrived.where("event_type = 'Appointments'").select(*_MOMENT)
         if not self.table.current().number:
-            self.table.upsert(self._count(appointments, reach), batch=batch_id)
+            self.table.append(count_following(appointments, applications, *_MOMENT, self.horizon), batch=batch_id)
             return
 
-        stored = materialize(self.table.read(reach, "appointment_time BETWEEN since AND latest"))
-        appointments = stack([appointments, stored.selectExpr("student_id", "appointment_time AS activity_time")])
-        counted = self._count(appointments.distinct(), reach)
-        changes = counted.join(stored, ["student_id", "appointment_time", "applications"], "left_anti")
-        self.table.upsert(changes, batch=batch_id)
-
-    def _count(self, appointments: DataFrame, reach: DataFrame) -> DataFrame:
-        applications = self.applications.read(reach, "activity_time BETWEEN since AND until")
+        # An appointment that no new row concerns may be undercounted here, and then keeps its stored count.
+        stored = materialize(self.table.read(narrow).selectExpr(*_MOMENT, "following AS before"))
+        appointments = stack([appointments, stored.select(*_MOMENT)]).distinct()
         counted = count_following(appointments, applications, *_MOMENT, self.horizon)
-        return counted.toDF("student_id", "appointment_time", "applications", "first_application_time")
+        changed = counted.join(stored, list(_MOMENT), "left").where("before IS NULL OR following > before")
+        self.table.append(changed, batch=batch_id)
+
+    def read(self) -> DataFrame:
+        """One row per student and appointment time."""
+        counts = self.table.read().select(*_MOMENT, "following", "first_following")
+        return counts.toDF("student_id", "appointment_time", "applications", "first_application_time")
+
+
+def _distinct_moments(rows: DataFrame) -> DataFrame:
+    return rows.select(*_MOMENT).distinct().withColumn("quarter", quarter_of("activity_time"))
+
+
+def _fullest_counts(rows: DataFrame) -> DataFrame:
+    """Applications are never withdrawn, so an appointment's greatest count is its current one."""
+    fullest = (F.max("following").alias("following"), F.min("first_following").alias("first_following"))
+    return rows.groupBy(*_MOMENT).agg(*fullest).withColumn("quarter", quarter_of("activity_time"))

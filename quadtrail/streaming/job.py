@@ -4,13 +4,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quadtrail.domain import ACTIVITY_TABLES, EVENT_TYPES
 from quadtrail.reports.activities import stack_exports, type_activities
 from quadtrail.sources.scratch import temporary_tables
-from quadtrail.sources.stored import KeyedTable, StoredTable
+from quadtrail.sources.stored import StoredTable
 from quadtrail.sources.tables import SCHEMAS
 
 # State without a watermark keeps growing, so it lives on disk and only its changes are saved per batch.
@@ -37,21 +38,32 @@ def watch_activities(
     return type_activities(stack_exports(feeds))
 
 
-def has_applied(table: StoredTable | KeyedTable, batch_id: int) -> bool:
+def has_applied(table: StoredTable, batch_id: int) -> bool:
     """Whether a batch is already in the table, as it is when Spark replays one after a stop."""
     return table.current().notes.get("batch", -1) >= batch_id
 
 
+def quarter_of(time: Column | str) -> Column:
+    """A running number for a time's quarter of the year, by which stored rows are partitioned."""
+    return F.year(time) * 4 + F.quarter(time)
+
+
+def quarters_touched(rows: DataFrame, since: Column, until: Column) -> list[int]:
+    """The quarters that the rows' spans of time reach into. The calendar bounds their number."""
+    quarters = rows.select(F.explode(F.sequence(quarter_of(since), quarter_of(until)))).distinct()
+    return [quarter for (quarter,) in quarters.collect()]
+
+
 class StreamJob(ABC):
     """A stream that maintains one stored result under `path`, next to its saved progress.
 
     Each batch is published together with its number, so a replayed batch changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, kind: type[StoredTable] = StoredTable, **options):
         self.spark = spark
         self.path = path
-        self.table = KeyedTable(spark, f"{path}/result", keys) if keys else StoredTable(spark, f"{path}/result")
+        self.table = kind(spark, f"{path}/result", **options)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. The job consumes what has arrived and stops, unless `every` names an interval."""

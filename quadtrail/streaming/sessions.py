@@ -6,24 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadtrail.functions.times import wall_seconds
+from quadtrail.operators.joins import skew_safe_join
 from quadtrail.operators.reshape import stack
 from quadtrail.operators.sequences import merge_spans
 from quadtrail.reports.activities import attributable
 from quadtrail.sources.scratch import materialize
-from quadtrail.streaming.job import StreamJob
+from quadtrail.sources.stored import AppendedTable
+from quadtrail.streaming.job import StreamJob, quarter_of, quarters_touched
 
-_SESSION = ["student_id", "session_start"]
+_SESSION = ("student_id", "session_start", "session_end")
+
+# The partition of the few sessions that run from one quarter into another.
+_SPANNING = 0
 
 
 class LiveLoginSessions(StreamJob):
     """Keeps one row per visit. A login more than `gap` after the student's previous one starts a new visit.
 
     Spark's `session_window` must drop what arrives behind a watermark. Here the stored sessions
-    are the state, so a login of any age can extend one or join two.
+    are the state, so a login of any age can extend one or join two. A batch reads only the
+    quarters of the year in which it has logins.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=30)):
-        super().__init__(spark, path, _SESSION)
+        super().__init__(spark, path, AppendedTable, combine=_net_sessions, partition_by="quarter")
         self.gap = gap
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -31,7 +37,7 @@ class LiveLoginSessions(StreamJob):
         return attributable(stream).where("event_type = 'Logins'").select("student_id", "activity_time")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge the batch into the sessions within its reach, and store only those that change or vanish."""
+        """Merge the batch into the sessions within its reach, and replace those that change."""
         # Logins within one gap-long slot always share a session, so they are combined before the shuffle.
         slot = F.floor(wall_seconds("activity_time") / max(int(self.gap.total_seconds()), 1))
         bursts = batch.groupBy("student_id", slot.alias("slot")).agg(
@@ -40,23 +46,35 @@ class LiveLoginSessions(StreamJob):
             F.count("*").alias("logins"),
         )
         if not self.table.current().number:
-            self.table.upsert(self._sessions(bursts), batch=batch_id)
+            self.table.append(self._sessions(bursts), batch=batch_id)
             return
 
         bursts = materialize(bursts.drop("slot"))
-        reach = bursts.groupBy("student_id").agg(
-            (F.min("session_start") - self.gap).alias("since"), (F.max("session_end") + self.gap).alias("until")
-        )
-        # A session's end never moves back, and a removed one keeps it, so the layers can be filtered by it.
-        stored = materialize(self.table.read(reach, "session_end >= since AND session_start <= until"))
-        before = stored.selectExpr(*_SESSION, "session_end AS end_before", "logins AS logins_before")
-        changes = (
-            self._sessions(stack([stored, bursts]))
-            .join(before, _SESSION, "full")
-            .where("NOT logins <=> logins_before")
-            .selectExpr(*_SESSION, "coalesce(session_end, end_before) AS session_end", "logins")
-        )
-        self.table.upsert(changes.withColumn("_removed", F.col("logins").isNull()), batch=batch_id)
+        stored = materialize(self._within_reach(bursts))
+        withdrawn = stored.withColumn("logins", -F.col("logins"))
+        self.table.append(stack([withdrawn, self._sessions(stack([stored, bursts]))]), batch=batch_id)
+
+    def read(self) -> DataFrame:
+        """One row per session."""
+        return self.table.read().drop("quarter")
+
+    def _within_reach(self, bursts: DataFrame) -> DataFrame:
+        since, until = F.col("session_start") - self.gap, F.col("session_end") + self.gap
+        touched = F.col("quarter").isin(_SPANNING, *quarters_touched(bursts, since, until))
+        reach = bursts.groupBy("student_id").agg(F.min(since).alias("since"), F.max(until).alias("until"))
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            near = skew_safe_join(rows.where(touched), reach, ["student_id"])
+            return near.where("session_end >= since AND session_start <= until").select(*rows.columns)
+
+        return self.table.read(narrow)
 
     def _sessions(self, spans: DataFrame) -> DataFrame:
-        return merge_spans(spans, "student_id", "session_start", "session_end", "logins", self.gap)
+        return merge_spans(spans, *_SESSION, "logins", self.gap)
+
+
+def _net_sessions(rows: DataFrame) -> DataFrame:
+    """A session is withdrawn by a copy with its logins negated, so the current ones are a sum."""
+    first, last = quarter_of("session_start"), quarter_of("session_end")
+    sessions = rows.groupBy(*_SESSION).agg(F.sum("logins").alias("logins")).where("logins != 0")
+    return sessions.withColumn("quarter", F.when(first == last, first).otherwise(_SPANNING))

@@ -1,14 +1,17 @@
 """The timeline and the referral report, kept current from the activity stream.
 
-Every batch reads `enrollment` anew, so give a long-running job a stored copy of the clean table.
+A job stores its static inputs with its first batch, and takes up changes to them when it is made anew.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadtrail.reports.activities import attributable
 from quadtrail.reports.referral import activity_after, referral_anchors
-from quadtrail.reports.timeline import build_timeline, timeline_report, weighted_timeline
+from quadtrail.reports.timeline import UnjoinedTimeline, build_timeline, timeline_report, weighted_records
+from quadtrail.sources.stored import AppendedTable, save_table
 from quadtrail.streaming.job import StreamJob
 
 _PERSON_AND_TYPE = ("email", "event_type")
@@ -18,7 +21,7 @@ class LiveTimeline(StreamJob):
     """Appends each arriving activity with the clean `enrollment` of the term in which it happened."""
 
     def __init__(self, spark: SparkSession, path: str, enrollment: DataFrame):
-        super().__init__(spark, path)
+        super().__init__(spark, path, AppendedTable)
         self.enrollment = enrollment
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -27,7 +30,11 @@ class LiveTimeline(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Join per batch, where hot accounts can be found and salted."""
-        self.table.append(timeline_report(build_timeline(batch, self.enrollment)), batch=batch_id)
+        self.table.append(timeline_report(build_timeline(batch, self._stored_enrollment)), batch=batch_id)
+
+    @cached_property
+    def _stored_enrollment(self) -> DataFrame:
+        return save_table(self.enrollment, self.path, "enrollment")
 
 
 class LiveReferralCounts(StreamJob):
@@ -37,19 +44,19 @@ class LiveReferralCounts(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, path: str, enrollment: DataFrame, referrals: DataFrame):
-        super().__init__(spark, path, _PERSON_AND_TYPE)
+        super().__init__(spark, path, AppendedTable, combine=_unite_days)
         self.enrollment = enrollment
-        self.anchors = referral_anchors(referrals)
+        self.referrals = referrals
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Keep the activities that can be matched to an email."""
         return attributable(stream).where("email IS NOT NULL").drop("events_name", "exported_on")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Add the batch's days to those of the people it concerns."""
-        counted = activity_after(weighted_timeline(batch, self.enrollment), self.anchors)
+        """Add the batch's days to those of the people it concerns, without reading the stored report."""
+        counted = activity_after(UnjoinedTimeline(batch, self._stored_records), self._stored_anchors)
         rows = counted.select(*_PERSON_AND_TYPE, "half_term", F.array("activity_day").alias("days"))
-        self.table.merge(rows, _unite_days, batch=batch_id)
+        self.table.append(rows, batch=batch_id)
 
     def read(self) -> DataFrame:
         """One row per email and type with activity."""
@@ -61,6 +68,14 @@ class LiveReferralCounts(StreamJob):
             "array_max(days) AS last_day",
         )
 
+    @cached_property
+    def _stored_records(self) -> DataFrame:
+        return save_table(weighted_records(self.enrollment), self.path, "records")
+
+    @cached_property
+    def _stored_anchors(self) -> DataFrame:
+        return save_table(referral_anchors(self.referrals), self.path, "anchors")
+
 
 def _unite_days(rows: DataFrame) -> DataFrame:
     days = rows.withColumn("day", F.explode("days"))

@@ -52,7 +52,7 @@ BROKEN_RECORDS = ['a"b,c', '"open,c', '"a"b,c', ' "a",b', "a\nb,c", "a,b\r", '""
 
 
 def awkward_tables(seed: int) -> dict[str, list]:
-    """Rows for all twelve input tables."""
+    """Rows for all fourteen input tables."""
     dice = _Dice(seed)
     tables = {name: dice.repeat(dice.activity, 700) for name in ACTIVITY_TABLES.values()}
     tables["enrollment"] = dice.repeat(dice.snapshot, 450)
@@ -64,6 +64,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
     tables["export_files"] = [(path, dice.moment(), headers) for path, headers in FILES.items()]
     tables["export_files"].append(("drop/logins_0.csv", dice.moment(), FILES["drop/logins_1.csv"]))
     tables["export_records"] = [(number, *record) for number, record in enumerate(dice.repeat(dice.record, 600))]
+    tables["signin_sheets"] = [row | {"row_seq": at} for at, row in enumerate(dice.repeat(dice.sheet_line, 900))]
     return tables
 
 
@@ -110,6 +111,19 @@ class _Dice(random.Random):
             "exported_on": date(2023, 1, 1) + timedelta(days=self.choice([0, 119, 120, 365, 366, 900])),
         }
 
+    def sheet_line(self):
+        moment = self.moment()
+        day = self.choice([
+            "%m/%d/%y", "%d.%m.%Y", "%m-%d-%Y", "%Y/%m/%d", "%Y-%m-%d", "%B %d, %Y", "%b %d %y", "%d %B %Y", "%d-%b-%y",
+            "%y/%m/%d", "%d/%m-%Y", "%B %d", "%A %d %B %Y", " %Y%m%d", str((moment - datetime(1899, 12, 30)).days),
+        ])
+        clock = self.choice(["", "", " ", " %H:%M", " %I:%M %p", " %H:%M:%S UTC", " %I:%M:%S %p gmt", " UTC", " 25:00"])
+        return self.activity() | {
+            "event_type": self.dirty(self.choice(list(ACTIVITY_TABLES)), ["events", "Drop-in"]),
+            "date_text": self.dirty(moment.strftime(day + clock), ODD_DATES),
+            "exported_on": moment.date() + timedelta(days=self.choice([-1, 0, 1, 1, 7, 8, 90])),
+        }
+
     def snapshot(self):
         code = self.choice(["10", "10", "30", "40", "40", "25", "35", "50"])
         key = self.choice(["2022", "2023", "2023", "2024"]) + code

@@ -47,8 +47,8 @@ def _arrow(schema: StructType, rows: Iterable[tuple | dict]) -> pa.Table:
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
     """Run DuckDB SQL over a folder of input tables."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for file in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
     return connection.execute(sql)
 
 
