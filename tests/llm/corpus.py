@@ -4,13 +4,12 @@ import random
 from collections.abc import Iterable
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame
+from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -56,12 +55,3 @@ def write_documents(folder: Path, texts: Iterable[str | None]) -> str:
     ]
     pq.write_table(pa.Table.from_pylist(rows), folder / "documents.parquet")
     return str(folder)
-
-
-def assert_as_stated(result: DataFrame, data_dir: str, sql: str) -> None:
-    """The result has the columns and rows that DuckDB SQL over `documents` gives."""
-    connection = duckdb.connect()
-    connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
-    stated = connection.execute(sql)
-    assert result.columns == [name for name, *_ in stated.description]
-    assert_rows(result, stated.fetchall())

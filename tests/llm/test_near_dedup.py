@@ -12,8 +12,8 @@ from quadtrail.llm.components import least_reachable
 from quadtrail.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from quadtrail.llm.setsketch import JointLikelihood, merge, sketch
 from quadtrail.llm.similarity import Similarity
-from tests.llm.corpus import DOCUMENTS, assert_as_stated, documents, prose, with_clashing
-from tests.support import NO_BROADCASTS, assert_rows, configured, frame
+from tests.llm.corpus import DOCUMENTS, documents, prose, with_clashing
+from tests.support import NO_BROADCASTS, assert_matches_sql, assert_rows, configured, frame
 
 
 def hashes(seed, count):
@@ -70,7 +70,7 @@ def test_components_of_shuffled_chains(spark):
 
 
 def test_groups_are_as_stated(spark, corpus_dir):
-    assert_as_stated(queries.near_duplicates(spark, corpus_dir), corpus_dir, sql.NEAR_DUPLICATES_SQL)
+    assert_matches_sql(queries.near_duplicates(spark, corpus_dir), corpus_dir, sql.NEAR_DUPLICATES_SQL)
 
 
 def test_crowded_buckets_around_the_threshold_lose_no_link(spark):
