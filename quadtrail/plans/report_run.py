@@ -56,7 +56,8 @@ class ReportRun:
         self.spark = spark
         self.settings = settings
         self.stored_timeline = StoredTable(spark, f"{settings.output_dir}/timeline")
-        self.outputs = {name: CsvOutput(spark, f"{settings.output_dir}/{name}") for name in (*OUTPUTS, REFERRAL_TIMELINE)}
+        names = (*OUTPUTS, REFERRAL_TIMELINE)
+        self.outputs = {name: CsvOutput(spark, f"{settings.output_dir}/{name}") for name in names}
         earlier = [table.current().notes.get("attempt", 0) for table in (self.stored_timeline, *self.outputs.values())]
         self.attempt = max(earlier) + 1
         self._paths = {name: self._locate(name) for name in settings.inputs}

@@ -75,7 +75,8 @@ def group_event_names(activities: DataFrame, listings: DataFrame | None = None,
         .withColumn("title", F.md5("words"))
     )
     titles = materialize(spellings.groupBy("title", "words").agg(*_attendance()))
-    links = [_misspelt(titles, typo_ratio), _remarked(spellings, titles, typo_ratio), _reordered(titles), _renamed(titles)]
+    links = [_misspelt(titles, typo_ratio), _remarked(spellings, titles, typo_ratio)]
+    links += [_reordered(titles), _renamed(titles)]
     if listings is not None:
         links.append(_copied(listings))
     labels = connected_components(stack(links)).withColumnRenamed("node", "title")

@@ -44,7 +44,7 @@ def time_of(text: str) -> str:
 def written_out_readings(text: str) -> str:
     """The list of times that a date text in a customary but unlisted form can stand for, month first."""
     short_year = [f"%{a}{mark}%{b}{mark}%y" for a, b in ("md", "dm") for mark in "/-."]
-    named = [form.replace("%b", month) for form in ("%b %d, %y", "%b %d %y", "%d %b %y", "%d-%b-%y") for month in ("%b", "%B")]
+    named = ["%b %d, %y", "%b %d %y", "%d %b %y", "%d-%b-%y", "%B %d, %y", "%B %d %y", "%d %B %y", "%d-%B-%y"]
     days = [form.replace("%y", "%Y") for form in (*short_year, *named)] + [f"%Y{mark}%m{mark}%d" for mark in "/-."]
     clocks = ["", " %H:%M", " %H:%M:%S", " %I:%M %p", " %I:%M:%S %p"]
     unzoned = rf"regexp_replace(lower(trim({text}, ' ')), '(:\d\d( [ap]m)?) (utc|gmt)$', '\1')"
