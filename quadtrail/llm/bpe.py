@@ -60,8 +60,8 @@ def encode_documents(
     rows = docs.select(F.struct(*carry).alias("row"), whole_text().alias("text"))
     is_long = F.length("text") > leaf_chars
     short = map_column(rows.where(~is_long), "text", encode_whole, schema)
-    long = map_column(_encoded_leaves(rows.where(is_long), vocabulary.encode, leaf_chars), "seamed", join_leaves, schema)
-    encoded = short.unionByName(long)
+    leaves = _encoded_leaves(rows.where(is_long), vocabulary.encode, leaf_chars)
+    encoded = short.unionByName(map_column(leaves, "seamed", join_leaves, schema))
     return unpack(encoded, **{name: F.col(name) for name in encoded.columns[1:]})
 
 

@@ -145,8 +145,8 @@ def _tells_apart(totals: Sequence[int], smoothing: Smoothing) -> Column:
         return (own > both * share) & (2 * (terms[0] + terms[1]) >= smoothing.min_evidence)
 
     negative, positive = map(F.col, CLASSES)
-    sizes = totals[1] / totals[0]
-    return favours(positive, negative, smoothing.min_ratio * sizes) | favours(negative, positive, smoothing.min_ratio / sizes)
+    ratio, sizes = smoothing.min_ratio, totals[1] / totals[0]
+    return favours(positive, negative, ratio * sizes) | favours(negative, positive, ratio / sizes)
 
 
 def _by_class(counts: pa.Table, prefix: str = "") -> np.ndarray:

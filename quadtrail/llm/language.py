@@ -88,9 +88,8 @@ class _Classifier:
         own = np.repeat(np.arange(len(ngram)), last - first)
         entry = first[own] + places_in_runs(own)
         columns = len(self.languages) + 1
-        earned = np.bincount(
-            text[own] * columns + language[entry], self.size - np.abs(rank[own] - listed_rank[entry]), len(texts) * columns
-        ).reshape(len(texts), columns)
+        in_place = self.size - np.abs(rank[own] - listed_rank[entry])
+        earned = np.bincount(text[own] * columns + language[entry], in_place, len(texts) * columns).reshape(-1, columns)
         worst = np.bincount(text, minlength=len(texts)) * self.size
         best = np.where(worst > 0, earned.argmax(axis=1), len(self.languages))
         names = pa.array([*self.languages, UNDETERMINED], pa.string())

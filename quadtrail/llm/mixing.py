@@ -118,7 +118,7 @@ def _quotas(blocks: DataFrame, target: MixTarget) -> DataFrame:
     weight = F.pow("tokens", exponent) / float(sources @ tokens**exponent)
     # The small excess keeps a quota that is a whole number from being rounded down by an error in the last bit.
     quota = F.floor(weight * float(target.budget_share * (sources @ tokens)) * (1 + 1e-14))
-    return totals.select("source", weight.alias("weight"), quota.alias("quota"), F.ceil(quota / totals.tokens).alias("epochs"))
+    return totals.withColumns({"weight": weight, "quota": quota, "epochs": F.ceil(quota / F.col("tokens"))})
 
 
 def _block_visits(blocks: DataFrame, target: MixTarget) -> DataFrame:

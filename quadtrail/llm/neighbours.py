@@ -163,8 +163,8 @@ def _probes(
         for batch in batches:
             for start in range(0, len(batch), _QUERIES_AT_ONCE):
                 some = batch.slice(start, _QUERIES_AT_ONCE)
-                stops = [(row, *stop) for row, query in enumerate(_matrix(some)) for stop in route(query, spans).items()]
-                rows, blocks, cells = zip(*stops)
+                routes = (route(query, spans).items() for query in _matrix(some))
+                rows, blocks, cells = zip(*((row, *stop) for row, stops in enumerate(routes) for stop in stops))
                 travelling = some.take(list(rows)).append_column("block", pa.array(blocks, pa.int64()))
                 yield travelling.append_column("cells", pa.array(cells, pa.list_(pa.int32())))
 

@@ -81,11 +81,11 @@ def _exchange(docs: DataFrame, key: str, formats: Sequence[Format], direction: i
     rows = pack(docs).withColumn("found", found)
     rows = rows.withColumn("numbers", F.transform(F.expr(f"transform(found, value -> {_read(formats)})"), permuted))
     pseudonyms = F.expr(f"zip_with(found, numbers, (value, number) -> {_written(formats)})")
-    rewritten = F.concat_ws("", F.zip_with(F.split(text, pattern), pseudonyms, lambda gap, new: F.concat_ws("", gap, new)))
+    pieces = F.zip_with(F.split(text, pattern), pseudonyms, lambda gap, new: F.concat_ws("", gap, new))
     kinds = F.array_compact("numbers.kind")
     return unpack(
         rows,
-        text=F.when(F.size(kinds) > 0, rewritten).otherwise(text),
+        text=F.when(F.size(kinds) > 0, F.concat_ws("", pieces)).otherwise(text),
         n_replaced=F.size(kinds).cast("long"),
         kinds=F.sort_array(F.array_distinct(kinds)),
     )

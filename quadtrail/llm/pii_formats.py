@@ -78,13 +78,13 @@ def _bank_account() -> Format:
         step = "(rest * if(symbol < 'A', 10, 100) + int(conv(symbol, 36, 10))) % 97"
         return f"aggregate(regexp_extract_all({text}, '[0-9A-Z]', 0), 0, (rest, symbol) -> {step})"
 
-    check_digits = f"lpad(98 - {remainder("concat(account, left(value, 2), '00')")}, 2, '0')"
+    check = f"lpad(98 - {remainder("concat(account, left(value, 2), '00')")}, 2, '0')"
     return _decimal(
         "bank_account",
         r"[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11,30}| [0-9A-Z]{4}(?: (?![A-Z]{4})[0-9A-Z]{4}){1,6}(?: [0-9]{1,3})?)",
         valid=f"substr(value, 3, 2) BETWEEN '02' AND '98' AND {remainder('substr(value, 5) || left(value, 4)')} = 1",
         digits=_numbers("substr(value, 5)"),
-        written=_let("account", _refilled("substr(value, 5)", "digits"), f"left(value, 2) || {check_digits} || account"),
+        written=_let("account", _refilled("substr(value, 5)", "digits"), f"left(value, 2) || {check} || account"),
     )
 
 

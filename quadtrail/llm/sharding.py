@@ -47,7 +47,7 @@ def shard_directory(docs: DataFrame, max_bytes: int) -> DataFrame:
         if largest is not None:
             in_buckets = pending.withColumn("shard", _prefix("hash", depth))
             pending = materialize(skew_safe_join(in_buckets, unfinished.select("shard"), ["shard"], "left_semi"))
-    return stack(shards).select("shard", "depth", "documents", "n_bytes", (F.col("n_bytes") > max_bytes).alias("oversized"))
+    return stack(shards).drop("split").withColumn("oversized", F.col("n_bytes") > max_bytes)
 
 
 def assign_shards(docs: DataFrame, directory: DataFrame) -> DataFrame:

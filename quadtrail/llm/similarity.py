@@ -92,10 +92,11 @@ class Similarity:
         for start in range(0, len(probes), _PROBES_AT_ONCE):
             some = probes[start : start + _PROBES_AT_ONCE, None]
             wanted = (party[some] != party[targets]) & ((low != high) | (some < targets))
-            wanted &= np.minimum(size[some], size[targets]) + 0.5 >= self.threshold * np.maximum(size[some], size[targets])
-            at_probe, at_target = np.nonzero(wanted)
+            smaller, larger = np.minimum(size[some], size[targets]), np.maximum(size[some], size[targets])
+            at_probe, at_target = np.nonzero(wanted & (smaller + 0.5 >= self.threshold * larger))
             ones, others = some[at_probe, 0], targets[at_target]
-            allowed = JointLikelihood(registers[ones], registers[others], size[ones], size[others]).allows(self.threshold)
+            likelihood = JointLikelihood(registers[ones], registers[others], size[ones], size[others])
+            allowed = likelihood.allows(self.threshold)
             ones, others = ones[allowed], others[allowed]
             first_met_here = ~(earlier[ones] == earlier[others]).all(axis=2).any(axis=1)
             yield ones[first_met_here], others[first_met_here]

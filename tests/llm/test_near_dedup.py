@@ -92,7 +92,8 @@ def test_crowded_buckets_around_the_threshold_lose_no_link(spark):
 
 def test_odd_rows(spark):
     long, words = prose(2, 100_000), prose(3, 14)
-    kept = [(1, long), (3, words), (3, words), (5, words[:11] + ["x"]), (None, words), (6, []), (7, []), (8, ["a", "b"])]
+    kept = [(1, long), (3, words), (3, words), (5, words[:11] + ["x"]), (None, words)]
+    kept += [(6, []), (7, []), (8, ["a", "b"])]
     dropped = [(2, long[9000:]), (4, words[:12]), (9, ["A\tB"]), (9, ["A\tB"])]
     rows = [(doc_id, " ".join(text)) for doc_id, text in kept + dropped]
     docs = with_clashing(frame(spark, DOCUMENTS, [*rows, (10, None), (11, None)]), "digest", "kept", "component_id")
