@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quadtrail.domain import COUNT_COLUMNS
 from quadtrail.operators.ranking import number_rows
 from quadtrail.operators.reshape import sums_by_type
-from quadtrail.sources.scratch import materialize
+from quadtrail.sources.scratch import materialize, temporary_tables
 
 Profile = Sequence[float]
 
@@ -38,7 +38,8 @@ def segment_students(
     students = materialize(students.withColumns({name: F.log1p(name) for name in COUNT_COLUMNS}))
     total = students.count()
 
-    centres = [group.mean for group in _describe(_equal_groups(students, total, count))]
+    with temporary_tables(students.sparkSession):
+        centres = [group.mean for group in _describe(_equal_groups(students, total, count))]
     groups = _assign(students, centres, centres)
     for _ in range(max_passes):
         means = [group.mean for group in groups]
