@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadtrail.sources.stored import StoredTable
+from quadtrail.sources.stored import AppendedTable
 
 
 @dataclass(frozen=True)
@@ -61,13 +61,13 @@ class Classifier:
             F.when(F.min("label") < F.max("label"), F.lit(area).cast("double")).alias("area_under_roc"),
             F.expr("avg(pow(chance - label, 2)) AS brier_score"),
         )
-        StoredTable(rows.sparkSession, path).append(quality, model_path=model_path)
+        AppendedTable(rows.sparkSession, path).append(quality, model_path=model_path)
         return scored
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel | None:
     """The model last stored under `path`, or None if there were no rows to fit."""
-    model_path = StoredTable(spark, path).current().notes["model_path"]
+    model_path = AppendedTable(spark, path).current().notes["model_path"]
     return PipelineModel.load(model_path) if model_path else None
 
 
