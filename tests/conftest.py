@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
             "spark.log.level": "ERROR",
             "spark.sql.session.timeZone": "America/Detroit",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
     )
