@@ -1,7 +1,9 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
-of tables. All but the last return the columns of `documents`.
+of tables. All but the last return the columns of `documents`, and pass extra columns through
+whatever their names. Every stage takes texts of any length whole, accepts a null in any column,
+and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,30 +20,48 @@ from quadtrail.sources.scratch import keeps_only_result, materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, and all those of sources whose documents mostly break the rules."""
+    """Drop short and repetitive documents, and all those of sources whose documents mostly break the rules.
+
+    Null and empty texts go, a document right at a limit stays, and one without a source is judged
+    on its own. Repeated rows stay or go together.
+    """
     return keep_good_documents(docs)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that ten documents or more hold, and bring `n_chars` up to date. Every document stays."""
+    """Take out the lines that ten documents or more hold, and bring `n_chars` up to date where that changes a text.
+
+    Every row stays, also one that is left empty. Null and empty texts are unchanged, and a repeated
+    row counts as often as it occurs.
+    """
     cleaned = drop_frequent_lines(pack(docs, doc_id=F.col("doc_id"), text=F.col("text")))
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     return unpack(cleaned, text=F.col("text"), n_chars=n_chars)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of documents whose five-word shingles are 80% alike or more."""
+    """Keep the least id of each group of documents whose five-word shingles are 80% alike or more.
+
+    Rows without words or without an id all stay. Repeated rows stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def draw_training_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources within the token budget. A document is returned as often as it is drawn."""
+    """Even out the sources within a budget of four fifths of the tokens, and return a document once per draw.
+
+    Null and empty texts are never drawn, a null source is a source of its own, and repeated rows
+    are separate documents.
+    """
     rows = pack(docs, doc_id=F.col("doc_id"), text=F.col("text"), source=F.col("source"))
     return unpack(mix_sources(rows, TRAINING_MIX))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each drawn document's token ids, with checksums of the ids and of the text that they decode to."""
+    """Each row's token ids, with checksums of the ids and of the text that they decode to.
+
+    Null and empty texts have no ids, repeated rows each get a result, and extra columns are left out.
+    """
     encoded = encode_documents(docs, standard_vocabulary(spark), carry=("doc_id", "lang", "source"), round_trip=True)
     return encoded.select("doc_id", "n_tokens", *token_checksums(), "lang", "source", "token_ids")
 
