@@ -39,9 +39,9 @@ def encode_documents(
     """One row per document: the columns in `carry`, `token_ids` and `n_tokens`.
 
     With `round_trip`, the same pass also decodes the ids into `decoded`. A null text is encoded as
-    an empty one, which has no ids. Carried columns may be null, repeated rows each get a result,
-    and an empty table gives an empty one. Only texts above `leaf_chars` characters are shuffled;
-    that length changes no result.
+    an empty one, which has no ids. Carried columns may be null, and one that is named like a result
+    is replaced by it. Repeated rows each get a result, and an empty table gives an empty one. Only
+    texts above `leaf_chars` characters are shuffled; that length changes no result.
     """
     if leaf_chars < 1:
         raise ValueError("a leaf must hold at least one character")

@@ -32,6 +32,11 @@ def lower_ascii(text: Column) -> Column:
     return F.when(only_ascii, F.lower(text)).otherwise(by_character)
 
 
+def identity(*content: Column | str) -> Column:
+    """A key, never null, that tells rows apart by their `content` even if they share a `doc_id` or have none."""
+    return F.concat_ws(":", "doc_id", F.hex(F.xxhash64(*content)))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed once per row even if the body uses it inside an array function."""
     return F.transform(F.array(value), body)[0]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from quadtrail.functions.quoting import literal
-from quadtrail.llm.columns import WHITE_SPACE, let, lines, lower_ascii, pack, unpack, whole_text
+from quadtrail.llm.columns import WHITE_SPACE, identity, let, lines, lower_ascii, pack, unpack, whole_text
 from quadtrail.operators.joins import skew_safe_join
 from quadtrail.operators.reshape import stack
 from quadtrail.sources.scratch import keeps_only_result, materialize, temporary_folder
@@ -120,12 +120,7 @@ def hash_lines(docs: DataFrame) -> DataFrame:
     def hashed(line: Column) -> Column:
         return let(F.btrim(line, F.lit(WHITE_SPACE)), lambda key: F.when(key != "", F.unhex(F.md5(lower_ascii(key)))))
 
-    return docs.select(_identity().alias("identity"), F.transform(lines(whole_text()), hashed).alias("keys"))
-
-
-def _identity() -> Column:
-    """Tells rows apart also if they share a `doc_id` or have none."""
-    return F.concat_ws(":", "doc_id", F.hex(F.xxhash64("text")))
+    return docs.select(identity("text").alias("identity"), F.transform(lines(whole_text()), hashed).alias("keys"))
 
 
 @keeps_only_result
@@ -153,7 +148,7 @@ def _without_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
 
     text = F.col("row.text")
     return unpack(
-        pack(docs, identity=_identity()).join(places, "identity", "left"),
+        pack(docs, identity=identity("text")).join(places, "identity", "left"),
         text=F.when(F.col("places").isNull(), text).otherwise(let(lines(text), remaining)),
         n_lines=F.coalesce(F.array_size(lines(text)), F.lit(1)).cast("long"),
         n_dropped=F.coalesce(F.array_size("places"), F.lit(0)).cast("long"),

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadtrail.llm.columns import WORD, let, lines, pack, unpack, whole_text, words
+from quadtrail.llm.columns import WORD, identity, let, lines, pack, unpack, whole_text, words
 from quadtrail.operators.joins import skew_safe_join
 from quadtrail.sources.scratch import keeps_only_result, materialize
 
@@ -69,13 +69,10 @@ def judge_documents(docs: DataFrame, host: Column | str = "source", rules: Rules
 
 
 def keep_good_documents(docs: DataFrame, host: Column | str = "source", rules: Rules = Rules()) -> DataFrame:
-    """The documents that `judge_documents` keeps, with all their columns.
-
-    Rows that share a `doc_id`, or that have none, stay only if all of them are kept.
-    """
-    rejected = judge_documents(docs, host, rules).where("NOT kept").selectExpr("doc_id AS rejected_id").distinct()
-    rows = pack(docs, doc_id=F.col("doc_id"))
-    return unpack(rows.join(rejected, F.expr("doc_id <=> rejected_id"), "left_anti"))
+    """The rows that `judge_documents` keeps, with all their columns, also if ids are null or shared."""
+    rows = pack(docs, doc_id=identity("text", host), text=F.col("text"), host=_column(host))
+    rejected = judge_documents(rows, "host", rules).where("NOT kept").select("doc_id")
+    return unpack(rows.join(rejected, "doc_id", "left_anti"))
 
 
 def measure_documents(docs: DataFrame, host: Column | str = "source") -> DataFrame:
@@ -89,7 +86,7 @@ def measure_documents(docs: DataFrame, host: Column | str = "source") -> DataFra
     text = whole_text()
     parts = docs.select(
         "doc_id",
-        (F.col(host) if isinstance(host, str) else host).alias("host"),
+        _column(host).alias("host"),
         words(text).alias("words"),
         F.filter(lines(text), lambda line: line.rlike(WORD)).alias("lines"),
         F.regexp_count(text, F.lit(SYMBOL)).alias("symbols"),
@@ -130,6 +127,10 @@ def fit_prior(hosts: DataFrame, max_strength: float) -> BetaPrior:
     return BetaPrior(mean, min(max(typical_size * within / (between - within), 1.0), max_strength))
 
 
+def _column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column
+
+
 def _any_of(conditions: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"({condition})" for condition in conditions) or "false")
 

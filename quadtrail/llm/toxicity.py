@@ -53,8 +53,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per document: `doc_id`, `score` from 0 to 1, `predicted` and the two mean log-likelihoods.
 
     `predicted` is 1 from a score of 0.5 on. Only the text is looked at, whole and without a shuffle.
-    A null text or one without words scores 0. Repeated rows each get a result, and an empty table
-    gives an empty one.
+    A null text or one without words scores 0. Repeated rows each get a result, other columns are
+    ignored, and an empty table gives an empty one.
     """
     scored = _with_evidence(docs.select("doc_id", whole_text().alias("text")), model.language_models)
     curve = 1 / (1 + F.exp((model.cut - F.col("evidence")) / model.scale))
