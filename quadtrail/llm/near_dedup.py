@@ -5,6 +5,7 @@
 3. Every member of a bucket is compared with its leader, the least id. This connects most copies
    at a cost that is linear in the size of their group.
 4. Within each bucket, all pairs that are not yet connected are compared, so that no link is lost.
+   A large group fills a bucket in every band, so outsiders meet it once and not band by band.
 
 Comparing means a likelihood test on the two sketches and then, for the pairs that pass it, the
 exact similarity. It runs in tiles of bounded size, however large a bucket is. Texts travel only to
@@ -91,8 +92,26 @@ def _link_originals(originals: DataFrame, docs: DataFrame, similarity: Similarit
 
     followers = members.where("size > 2 AND doc_id != leader")
     followers = followers.selectExpr("band", "bucket", "doc_id", "places", "doc_id AS component")
-    followers = materialize(relabel(followers, "component", labels)).withColumn("party", F.col("component"))
-    return least_reachable(_links(followers, suspects, similarity, block_size), known=labels)
+    unsettled = _unsettled(materialize(relabel(followers, "component", labels)))
+    return least_reachable(_links(unsettled, suspects, similarity, block_size), known=labels)
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """Regroup the buckets that hold several components, so that each such pair still shares a bucket.
+
+    A bucket's largest component leaves it for one bucket of its own, which all of its rivals visit.
+    """
+    sizes = members.groupBy("band", "bucket", "component").count()
+    largest = F.min_by("component", F.struct(-F.col("count"), "component")).alias("largest")
+    contested = sizes.groupBy("band", "bucket").agg(largest, F.count("*").alias("components")).where("components > 1")
+    seats = skew_safe_join(members, materialize(contested), ["band", "bucket"]).selectExpr(
+        "doc_id",
+        "places",
+        "component",
+        """stack(2, 0, largest, bigint(component = largest),
+                    band, bucket, nullif(component, largest)) AS (band, bucket, party)""",
+    )
+    return materialize(seats.where("party IS NOT NULL").distinct())
 
 
 def _links(members: DataFrame, suspects: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
