@@ -23,7 +23,7 @@ from quadtrail.reports.timeline import build_timeline, in_reading_order
 from quadtrail.session import in_parallel
 from quadtrail.sources.csv_files import latest_export, read_export
 from quadtrail.sources.files import data_files, escape_glob
-from quadtrail.sources.scratch import materialize, temporary_tables
+from quadtrail.sources.scratch import temporary_tables
 from quadtrail.sources.stored import CsvOutput, StoredTable
 
 log = logging.getLogger(__name__)
@@ -74,19 +74,25 @@ class ReportRun:
         if resume:
             chains = [[name for name in chain if not self._is_complete(self.outputs[name], name)] for chain in chains]
         if any(chains):
-            with self.exports_open():
-                if not (resume and self._is_complete(self.stored_timeline, TIMELINE)):
+            needs_timeline = not (resume and self._is_complete(self.stored_timeline, TIMELINE))
+            with self.exports_open(activities=needs_timeline):
+                if needs_timeline:
                     self.store_timeline()
                 in_parallel(self.spark, self.write, chains)
         return [name for chain in chains for name in chain]
 
     @contextmanager
-    def exports_open(self) -> Iterator[None]:
-        """Read and check all needed exports for the steps within the block, and free all scratch tables after it."""
+    def exports_open(self, activities: bool = True) -> Iterator[None]:
+        """Read and check the exports for the steps within the block, and free all scratch tables after it.
+
+        The `activities` can be left unread if the stored timeline is to be used as it is.
+        """
+        names = [name for name in self._paths if activities or name in ("enrollment", *REPORT_INPUTS.values())]
         with temporary_tables(self.spark):
-            log.info("attempt %d reads %s", self.attempt, ", ".join(self._paths))
-            self._inputs = dict(zip(self._paths, in_parallel(self.spark, self._open, self._paths)))
-            self._unread_dates = self._count_unread_dates()
+            log.info("attempt %d reads %s", self.attempt, ", ".join(names))
+            self._inputs = dict(zip(names, in_parallel(self.spark, self._open, names)))
+            known = {} if activities else self.stored_timeline.current().notes["unread_dates"]
+            self._unread_dates = known | self._count_unread_dates(activities)
             log.info("rows without a readable date: %s", self._unread_dates)
             yield
 
@@ -169,30 +175,28 @@ class ReportRun:
     def _mixed_attendance(self) -> bool:
         return self.settings.mixed_presentation_dates or self.settings.guess_dates or self.settings.repairs
 
-    def _count_unread_dates(self) -> dict[str, int]:
-        if self.settings.repairs:
-            timed = repairs.with_certain_time(self._delivered(), self.settings.max_lag_days)
-        else:
-            timed = with_activity_time(self._delivered(), self.settings.guess_dates)
+    def _count_unread_dates(self, activities: bool) -> dict[str, int]:
         readers = {
             "referrals": embedded_day,
             "presentations": readable_time if self._mixed_attendance() else iso_day,
             "outcome_survey": readable_time,
         }
-        unread = [timed.where("activity_time IS NULL")] + [
-            self._inputs[name].where(read("date_text").isNull()).withColumn("input", F.lit(name))
-            for name, read in readers.items()
-            if name in self._inputs
-        ]
-        counts = dict(stack(rows.select("input") for rows in unread).groupBy("input").count().collect())
-        return {name: counts.get(name, 0) for name in self._inputs if name != "enrollment"}
+        counts = {name: 0 for name in self._inputs if name != "enrollment"}
+        for name in readers.keys() & counts.keys():
+            counts[name] = self._inputs[name].where(readers[name]("date_text").isNull()).count()
+        if not activities:
+            return counts
+        if self.settings.repairs:
+            timed = repairs.with_certain_time(self._delivered(), self.settings.max_lag_days)
+        else:
+            timed = with_activity_time(self._delivered(), self.settings.guess_dates)
+        return counts | dict(timed.where("activity_time IS NULL").groupBy("input").count().collect())
 
     def _locate(self, name: str) -> str:
         path = self.settings.exports[name].path
         return latest_export(self.spark, escape_glob(path) if name == "enrollment" else path)
 
     def _open(self, name: str) -> DataFrame:
-        """The needed columns of an export, stored so that later steps don't parse it again."""
         settings, required = self.settings, self.settings.required_columns(name)
         is_ordered_list = name in ("presentations", "outcome_survey")
         rows = read_export(self.spark, self._paths[name], settings.renames(name), is_ordered_list)
@@ -201,8 +205,8 @@ class ReportRun:
         carried = {"enrollment": rows.columns, "referrals": settings.referral_timeline_columns}
         rows = select_present(rows, [*required, *carried.get(name, ["row_seq"])])
         if is_ordered_list and (settings.guess_dates or settings.repairs):
-            rows = with_dates_rewritten(rows, only_customary=settings.repairs)
-        return materialize(rows)
+            return with_dates_rewritten(rows, only_customary=settings.repairs)
+        return rows
 
     def _own_inputs(self, output: str) -> list[str]:
         return self.settings.timeline_inputs if output == TIMELINE else [REPORT_INPUTS[output.partition("_")[0]]]

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,13 +52,15 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
 
 
 def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a job, whose first argument is a frame, store its result and remove its intermediate tables."""
+    """Make a job store its result and remove its intermediate tables. Its first argument is a frame or a session."""
 
     @wraps(job)
-    def run(frame: DataFrame, *arguments, **options) -> DataFrame:
-        folder = temporary_folder(frame.sparkSession)
-        with temporary_tables(frame.sparkSession):
-            return _store(job(frame, *arguments, **options), folder)
+    def run(*arguments, **options) -> DataFrame:
+        first = signature(job).bind(*arguments, **options).args[0]
+        spark = first if isinstance(first, SparkSession) else first.sparkSession
+        folder = temporary_folder(spark)
+        with temporary_tables(spark):
+            return _store(job(*arguments, **options), folder)
 
     return run
 
