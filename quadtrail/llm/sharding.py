@@ -53,16 +53,18 @@ def shard_directory(docs: DataFrame, max_bytes: int) -> DataFrame:
 def assign_shards(docs: DataFrame, directory: DataFrame) -> DataFrame:
     """All columns and each document's `shard`, which replaces a column of that name. Each shard lies in one task.
 
-    The directory is looked up by the bits that all its prefixes have, so the one shuffle of the
-    documents serves both the lookup and a later write. A document that falls in none of the
-    directory's shards, as a new one may, gets null.
+    The directory is indexed by leading bits that all its prefixes have, and each such slot gets a
+    task of its own. One shuffle of the documents thus serves both the lookup and a later write. A
+    document that falls in none of the directory's shards, as a new one may, gets null.
     """
-    common = directory.agg(F.min("depth")).first()[0] or 0
-    slot = F.expr(f"shiftright(shard, depth - {common}) AS slot")
+    shallowest, shards = directory.agg(F.min("depth"), F.count("*")).first()
+    bits = min(shallowest or 0, shards.bit_length())
+    slot = F.expr(f"int(shiftright(shard, depth - {bits})) AS slot")
     slots = directory.groupBy(slot).agg(F.collect_list(F.struct("shard", "depth")).alias("entries"))
-    rows = pack(docs, hash=_full_prefix()).withColumn("slot", _prefix("hash", common))
+    rows = pack(docs, hash=_full_prefix()).withColumn("slot", _prefix("hash", bits).cast("int"))
+    rows, slots = (side.repartitionById(2**bits, "slot") for side in (rows, slots))
     own = F.expr(f"get(filter(entries, entry -> entry.shard = shiftright(hash, {HASH_BITS} - entry.depth)), 0).shard")
-    return unpack(rows.repartition("slot").join(slots, "slot", "left"), shard=own)
+    return unpack(rows.join(slots, "slot", "left"), shard=own)
 
 
 def write_shards(docs: DataFrame, folder: str, max_bytes: int) -> DataFrame:
