@@ -26,6 +26,7 @@ _SCORED = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "cell": pa.in
 _SCORED_DDL = "query_id long, vec_id long, cell long, score double"
 _RESULT_DDL = "query_id long, rank int, vec_id long, score double"
 _QUERIES_AT_ONCE = 128
+_MAX_ROUTING_TASKS = 2**16
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,8 @@ def nearest_neighbours(
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
     length, total = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
     vectors, queries = (rows.where(F.size("embedding") == length) for rows in (vectors, queries))
-    trial_queries = _sample(queries, queries.count(), settings.calibration_queries)
+    asked = queries.count()
+    trial_queries = _sample(queries, asked, settings.calibration_queries)
     if not len(trial_queries):
         return vectors.sparkSession.createDataFrame([], _RESULT_DDL)
 
@@ -74,6 +76,8 @@ def nearest_neighbours(
     cells = entries.groupBy("cell").count().toArrow()
     sizes = np.bincount(cells["cell"], cells["count"], index.cell_count).astype(np.int64)
     reach = _calibrate(entries, trial_queries, index, count, settings.recall)
+    # A query is small but slow to route, so tasks are sized by rows and not by bytes.
+    queries = queries.repartition(min(math.ceil(asked / _QUERIES_AT_ONCE), _MAX_ROUTING_TASKS), "vec_id")
     probes = materialize(_probes(queries, index, sizes, reach, count, settings.block_rows))
     scored = _rerank(_in_blocks(entries, sizes, settings.block_rows), probes, count, settings.block_queries)
     return _best(scored, count).select("query_id", "rank", "vec_id", "score")
