@@ -11,7 +11,7 @@ by code point.
 
 import sys
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,12 @@ _SYMBOL_BITS = 18
 _NGRAM_BITS = 3 * _SYMBOL_BITS
 _SPACE = 1
 
+# Characters whose n-grams are sorted at once, which bounds the working memory for a text of any length.
+_WINDOW = 2**19
+
+# Distinct keys in order, and how often each occurs.
+_Counts = tuple[np.ndarray, np.ndarray]
+
 
 class _Alphabet:
     """Numbers the space and all letters in code point order, from 1; 0 fills up a short n-gram."""
@@ -46,15 +52,17 @@ class _Alphabet:
     def count(self, texts: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each distinct owner and packed n-gram, in that order, and how often the owner's texts hold it."""
         lowered = pc.utf8_lower(texts).to_pylist()
-        symbols = self.symbols[np.frombuffer(f" {' '.join(lowered)} ".encode("utf-32-le"), "<u4")]
-        at = np.flatnonzero(symbols != _SPACE)
-        owner = np.repeat(owners.astype(np.int64) << _NGRAM_BITS, [len(text) + 1 for text in lowered])[at]
-        before, letter, after = symbols[at - 1], symbols[at], symbols[at + 1]
-        single, leading = owner | _pack(letter), owner | _pack(before, letter)
-        keys = np.concatenate([single, single | _pack(0, after), leading[before == _SPACE], leading | after])
-        keys.sort()
-        starts = run_starts(keys)
-        return keys[starts] >> _NGRAM_BITS, keys[starts] & 2**_NGRAM_BITS - 1, np.diff(starts, append=len(keys))
+        code_points = np.frombuffer(f" {' '.join(lowered)} ".encode("utf-32-le"), "<u4")
+        ends, tags = np.cumsum([len(text) + 1 for text in lowered]), owners.astype(np.int64) << _NGRAM_BITS
+        windows = (
+            _count_ngrams(
+                self.symbols[code_points[start : start + _WINDOW + 2]],
+                np.repeat(tags, np.diff(np.clip(ends, start, start + _WINDOW + 1), prepend=start)),
+            )
+            for start in range(0, len(code_points), _WINDOW)
+        )
+        keys, counts = reduce(_add_counts, windows)
+        return keys >> _NGRAM_BITS, keys & 2**_NGRAM_BITS - 1, counts
 
     def spell(self, packed: np.ndarray) -> np.ndarray:
         """Packed n-grams as strings."""
@@ -144,5 +152,21 @@ def identify_language(docs: DataFrame, profiles: DataFrame, size: int = PROFILE_
     return map_column(texts, "text", _Classifier(fetched, size), "lang_pred string, score double")
 
 
+def _count_ngrams(symbols: np.ndarray, tags: np.ndarray) -> _Counts:
+    """Count the n-grams around every letter but the first and last symbol, each under its letter's tag."""
+    at = np.flatnonzero(symbols[1:-1] != _SPACE) + 1
+    before, letter, after, tag = symbols[at - 1], symbols[at], symbols[at + 1], tags[at]
+    single, leading = tag | _pack(letter), tag | _pack(before, letter)
+    keys = np.concatenate([single, single | _pack(0, after), leading[before == _SPACE], leading | after])
+    keys.sort()
+    starts = run_starts(keys)
+    return keys[starts], np.diff(starts, append=len(keys))
+
+
+def _add_counts(one: _Counts, other: _Counts) -> _Counts:
+    keys, at = np.unique(np.concatenate([one[0], other[0]]), return_inverse=True)
+    return keys, np.bincount(at, np.concatenate([one[1], other[1]])).astype(np.int64)
+
+
 def _pack(first: np.ndarray | int, second: np.ndarray | int = 0, third: np.ndarray | int = 0) -> np.ndarray:
     return first << 2 * _SYMBOL_BITS | second << _SYMBOL_BITS | third
