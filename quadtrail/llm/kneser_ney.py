@@ -11,9 +11,13 @@ text that is copied a thousand times thus counts once. The last line pools both
 expression has a term of its own in a class only if its counts tell the classes apart; each `rest`
 is all the mass that such terms leave. Rare and neutral expressions are thereby smoothed through the
 shared counts and cancel between the models, instead of drowning the few that matter.
+
+Inflection and compounding spread one word over many forms, each too rare to learn. Where a stem, the
+common beginning of several words, tells the classes apart better than any of them, they are one
+word to both models. That also covers the forms that no example holds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,13 +33,17 @@ CLASSES = ("negative", "positive")
 
 _START = "^"
 
+# A stem is written with this mark for its endings, which no token holds.
+_ENDINGS = "-"
+_MIN_STEM, _MAX_STEM = 3, 10
+
 
 @dataclass(frozen=True)
 class Smoothing:
     """The discount, the bounds on the model's size, and what it takes for an expression to tell the classes apart.
 
     It must be over `min_ratio` times as common in one class, with a G statistic of `min_evidence`
-    (10.83 is p = 0.001). Words beyond `max_words` are one unknown word, and pairs beyond
+    (10.83 is p = 0.001). Words and stems beyond `max_words` are one unknown word, and pairs beyond
     `max_pairs` back off; the most telling and then the most common ones are kept.
     """
 
@@ -47,19 +55,22 @@ class Smoothing:
 
 
 class ClassModels:
-    """The two models, from tables of `word` counts and of the counts of telling pairs."""
+    """The two models, from the counts of words and stems that don't overlap, and of telling pairs of words."""
 
     def __init__(self, words: pa.Table, pairs: pa.Table, totals: Sequence[int], discount: float):
         self.ids = {word: at for at, word in enumerate([*words["word"].to_pylist(), _START], 1)}
         self.size = len(self.ids) + 1
         counts = np.pad(_by_class(words), ((0, 0), (1, 1)))
-        telling = np.pad(words["telling"].to_numpy(), 1)
+        telling = np.pad(words["evidence"].to_numpy() > 0, 1)
         shared = np.maximum(counts.sum(axis=0) - discount, 0) / max(sum(totals), 1)
         shared += (1 - shared.sum()) / self.size
         own = telling * np.maximum(counts - discount, 0) / np.maximum(totals, 1)[:, None]
         self.word_chances = own + (1 - own.sum(axis=1, keepdims=True)) * shared
 
-        before, word = self._lookup(pairs["before"].to_pylist()), self._lookup(pairs["word"].to_pylist())
+        before, word = (
+            np.array([self.ids.get(word, 0) for word in pairs[side].to_pylist()], np.int64)
+            for side in ("before", "word")
+        )
         known = (before > 0) & (word > 0)
         terms = known * np.maximum(_by_class(pairs) - discount, 0) / np.maximum(_by_class(pairs, "all_"), 1)
         self.rests = np.stack([1 - np.bincount(before, of_class, self.size) for of_class in terms])
@@ -81,7 +92,7 @@ class ClassModels:
         """Each text's mean log-likelihood per word under each class, or 0. Texts are `tokens` joined by spaces."""
         split = pc.split_pattern(spaced, " ")
         coded = pc.list_flatten(split).dictionary_encode()
-        word = self._lookup(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        word = np.fromiter(map(self._id_of, coded.dictionary.to_pylist()), np.int64)[coded.indices.to_numpy()]
         lengths = pc.list_value_length(split).to_numpy()
         starts = np.cumsum(lengths) - lengths
         before = np.roll(word, 1)
@@ -89,8 +100,8 @@ class ClassModels:
         means = np.add.reduceat(np.log(self.chances(before, word)), starts, axis=1) / lengths
         return [pa.array(np.where(pc.binary_length(spaced).to_numpy() > 0, mean, 0.0)) for mean in means]
 
-    def _lookup(self, words: list[str]) -> np.ndarray:
-        return np.array([self.ids.get(word, 0) for word in words], np.int64)
+    def _id_of(self, word: str) -> int:
+        return self.ids.get(word) or next(filter(None, map(self.ids.get, _stems_of(word))), 0)
 
 
 def tokens(text: Column) -> Column:
@@ -120,33 +131,62 @@ def fit_class_models(examples: DataFrame, smoothing: Smoothing = Smoothing()) ->
         contexts = pairs.groupBy("before").agg(*(F.sum(name).alias(f"all_{name}") for name in CLASSES))
 
         totals = _totals(words)
-        pooled = F.col("negative") + F.col("positive")
-        words = words.withColumn("telling", _tells_apart(totals, smoothing))
-        kept_words = words.orderBy(F.desc("telling"), pooled.desc(), "word").limit(smoothing.max_words)
-        telling_pairs = pairs.where(_tells_apart(_totals(pairs), smoothing))
+        pooled, evidence = F.col("negative") + F.col("positive"), _evidence(totals, smoothing)
+        words = words.unionByName(_stem_counts(words).where(evidence > 0)).withColumn("evidence", evidence)
+        ranked = words.orderBy(F.desc("evidence"), pooled.desc(), F.length("word").desc(), "word")
+        kept_words = _without_overlaps(ranked.limit(smoothing.max_words).toArrow())
+        telling_pairs = pairs.where(_evidence(_totals(pairs), smoothing) > 0)
         kept_pairs = telling_pairs.orderBy(pooled.desc(), "before", "word").limit(smoothing.max_pairs)
         kept_pairs = contexts.join(F.broadcast(kept_pairs), "before").toArrow()
         in_order = kept_pairs.sort_by([("before", "ascending"), ("word", "ascending")])
-        return ClassModels(kept_words.toArrow(), in_order, totals, smoothing.discount)
+        return ClassModels(kept_words, in_order, totals, smoothing.discount)
+
+
+def _stems_of(word: str) -> Iterator[str]:
+    """The shorter stems that a word or a stem begins with."""
+    letters = word.removesuffix(_ENDINGS)
+    return (letters[:length] + _ENDINGS for length in range(_MIN_STEM, min(len(letters), _MAX_STEM + 1)))
+
+
+def _stem_counts(words: DataFrame) -> DataFrame:
+    """The summed counts of the words under each stem. One word alone must not make up most of a stem."""
+    lengths = F.sequence(F.lit(_MIN_STEM), F.least(F.length("word") - 1, F.lit(_MAX_STEM)))
+    stems = F.transform(lengths, lambda length: F.concat(F.left("word", length), F.lit(_ENDINGS)))
+    forms = words.where(F.length("word") > _MIN_STEM).select(F.explode(stems).alias("word"), *CLASSES)
+    commonest = F.expr("max(negative + positive) AS commonest")
+    counts = forms.groupBy("word").agg(*(F.sum(name).alias(name) for name in CLASSES), commonest)
+    return counts.where("2 * commonest <= negative + positive").drop("commonest")
+
+
+def _without_overlaps(ranked: pa.Table) -> pa.Table:
+    """The words and stems that neither fall under an earlier one nor cover one."""
+    taken, covering, kept = set(), set(), np.zeros(len(ranked), bool)
+    for at, word in enumerate(ranked["word"].to_pylist()):
+        if word not in covering and taken.isdisjoint(_stems_of(word)):
+            taken.add(word)
+            covering.update(_stems_of(word))
+            kept[at] = True
+    return ranked.filter(kept)
 
 
 def _totals(counts: DataFrame) -> list[int]:
     return [total or 0 for total in counts.agg(*(F.sum(name) for name in CLASSES)).first()]
 
 
-def _tells_apart(totals: Sequence[int], smoothing: Smoothing) -> Column:
-    """A one-sided G-test, for each class, that an expression is over `min_ratio` times as common there."""
+def _evidence(totals: Sequence[int], smoothing: Smoothing) -> Column:
+    """The G statistic for an expression being over `min_ratio` times as common in one class; 0 if it is too small."""
     if not all(totals):
-        return F.lit(False)
+        return F.lit(0.0)
 
     def favours(own: Column, other: Column, odds: float) -> Column:
         share, both = odds / (1 + odds), own + other
         terms = [F.when(n > 0, n * F.log(n / (both * p))).otherwise(0) for n, p in ((own, share), (other, 1 - share))]
-        return (own > both * share) & (2 * (terms[0] + terms[1]) >= smoothing.min_evidence)
+        statistic = 2 * (terms[0] + terms[1])
+        return F.when((own > both * share) & (statistic >= smoothing.min_evidence), statistic).otherwise(0.0)
 
     negative, positive = map(F.col, CLASSES)
     ratio, sizes = smoothing.min_ratio, totals[1] / totals[0]
-    return favours(positive, negative, ratio * sizes) | favours(negative, positive, ratio / sizes)
+    return favours(positive, negative, ratio * sizes) + favours(negative, positive, ratio / sizes)
 
 
 def _by_class(counts: pa.Table, prefix: str = "") -> np.ndarray:
