@@ -26,8 +26,8 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
     """All columns, with pseudonyms in `text`, and `n_replaced` and the `kinds` found, in order of name.
 
     The new columns replace any of their names. Values that fail validation, such as a card number
-    with a wrong check digit or 30 February, stay as they are, and so does all other text. A date's
-    pseudonym always has two-digit days and months. A null text stays null, with nothing replaced.
+    with a wrong check digit or 30 February, stay as they are, and so does all other text. A date in
+    numbers always gets two-digit days and months. A null text stays null, with nothing replaced.
     Rows are independent of each other, so repeats get equal results and an empty table gives an
     empty one. The work per text is linear in its length.
     """
@@ -35,7 +35,11 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
 
 
 def restore(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """Undo `pseudonymise` with the same key and formats."""
+    """Undo `pseudonymise` with the same key and formats.
+
+    A date comes back as the same day, but its leading zeros may differ, and a short month's name
+    comes back in full if its pseudonym fell in May.
+    """
     return _exchange(docs, key, formats, direction=-1)
 
 

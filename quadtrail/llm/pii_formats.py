@@ -19,6 +19,12 @@ ALPHABETS = (
     "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
 )
 
+# The months, as English dates name them.
+MONTHS = (
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+)
+
 # A number doesn't touch a letter or digit, and isn't one part of a longer dotted or dashed number.
 _OPENS = r"(?<![\p{L}\p{N}_+])(?<![0-9][-./])"
 _CLOSES = r"(?![\p{L}\p{N}_]|[-./][0-9])"
@@ -129,21 +135,63 @@ def _ip_address() -> Format:
     )
 
 
+def _read_day(year: int, month: int, day: int) -> str:
+    """The day that a value names, or null. The arguments say where each part stands."""
+    parts = "regexp_extract_all(value, '[0-9]+|[A-Z][a-z]{2}', 0)"
+    named = f"array_position(array({literals(name[:3] for name in MONTHS)}), {parts}[{month}])"
+    number = f"if({named} > 0, string({named}), {parts}[{month}])"
+    return f"try_cast(concat_ws('-', {parts}[{year}], {number}, {parts}[{day}]) AS date)"
+
+
+def _written_day(day: str, layout: str) -> str:
+    """A day in a layout whose arguments are the year, the month, the day and the month's name."""
+    name = f"element_at(array({literals(MONTHS)}), month(moved))"
+    return _let("moved", day, f"format_string({literal(layout)}, year(moved), month(moved), day(moved), {name})")
+
+
 def _date(pattern: str, layout: str, year: int, month: int, day: int) -> Format:
-    """Real days from 1900 to 2099, which are 17 times 4297. The last arguments say where each number stands."""
-    parts = [f"{_numbers('value', '[0-9]+')}[{place}]" for place in (year, month, day)]
-    days = f"datediff(try_cast(format_string('%04d-%d-%d', {', '.join(parts)}) AS date), DATE '1900-01-01')"
+    """Real days from 1900 to 2099, which are 17 times 4297."""
+    days = f"datediff({_read_day(year, month, day)}, DATE '1900-01-01')"
     return Format(
         "date",
         _OPENS + pattern + f"(?:(?=T[0-9])|{_CLOSES})",
         valid=f"{days} BETWEEN 0 AND 17 * 4297 - 1",
         radices="array(17, 4297)",
         digits=_let("days", days, "array(int(days DIV 4297), days % 4297)"),
-        written=_let(
-            "moved",
-            "date_add(DATE '1900-01-01', digits[0] * 4297 + digits[1])",
-            f"format_string({literal(layout)}, year(moved), month(moved), day(moved))",
-        ),
+        written=_written_day("date_add(DATE '1900-01-01', digits[0] * 4297 + digits[1])", layout),
+    )
+
+
+def _named_dates(letters: int) -> list[Format]:
+    """Dates like `March 5, 2024` and `5 March 2024`, with the month's name cut to so many letters."""
+    name, written = f"(?:{'|'.join(month[:letters] for month in MONTHS)})", f"%4$.{letters}s"
+    return [
+        _date(name + " [0-9]{1,2}, [0-9]{4}", f"{written} %3$d, %1$d", month=0, day=1, year=2),
+        _date("[0-9]{1,2} " + name + " [0-9]{4}", f"%3$d {written} %1$d", day=0, month=1, year=2),
+    ]
+
+
+def _day_first_date() -> Format:
+    """Dates like `25/12/2024`, which cannot be read month first. They stay past the 12th, so that this still holds.
+
+    Years are exchanged with years of the same length, which have equally many such days.
+    """
+
+    def late_days(year: str) -> str:
+        whole_year = "sequence(make_date(chosen, 1, 1), make_date(chosen, 12, 31))"
+        return _let("chosen", year, f"filter({whole_year}, one -> day(one) > 12)")
+
+    day = _read_day(day=0, month=1, year=2)
+    as_long = "dayofyear(make_date(other, 12, 31)) = dayofyear(make_date(own, 12, 31))"
+    years = _let("own", f"year({day})", f"filter(sequence(1900, 2099), other -> {as_long})")
+    days = late_days(f"year({day})")
+    return Format(
+        "date",
+        _OPENS + "(?:1[3-9]|[23][0-9])/[0-9]{1,2}/[0-9]{4}" + _CLOSES,
+        valid=f"year({day}) BETWEEN 1900 AND 2099",
+        radices=f"array(size({years}), size({days}))",
+        digits=f"array(int(array_position({years}, year({day}))) - 1, int(array_position({days}, {day})) - 1)",
+        written=_written_day(f"{late_days(f'{years}[digits[0]]')}[digits[1]]", "%3$02d/%2$02d/%1$04d"),
     )
 
 
@@ -172,6 +220,9 @@ FORMATS = (
     _phone(),
     _ip_address(),
     _date("[0-9]{4}-[0-9]{2}-[0-9]{2}", "%1$04d-%2$02d-%3$02d", year=0, month=1, day=2),
+    _day_first_date(),
     _date("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "%2$02d/%3$02d/%1$04d", month=0, day=1, year=2),
     _date(r"[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}", "%3$02d.%2$02d.%1$04d", day=0, month=1, year=2),
+    *_named_dates(letters=max(map(len, MONTHS))),
+    *_named_dates(letters=3),
 )
