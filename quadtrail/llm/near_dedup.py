@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents, found by banding SetSketch registers.
 
-1. Identical texts are collapsed, and every distinct text is sketched.
+1. Every text is sketched where it is read, and identical texts are collapsed by their digest.
 2. Texts that agree in a band of registers share a bucket.
 3. Every member of a bucket is compared with its leader, the least id. This connects most copies
    at a cost that is linear in the size of their group.
