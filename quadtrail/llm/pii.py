@@ -11,6 +11,7 @@ and is as good as the key, so guard those as well.
 
 import hashlib
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +74,7 @@ def _exchange(docs: DataFrame, key: str, formats: Sequence[Format], direction: i
     if not key or not formats:
         raise ValueError("a key and at least one format are needed")
     secret = hashlib.sha256(key.encode()).hexdigest()
-    pattern = "|".join(f"(?:{form.pattern})" for form in formats)
+    pattern = _any_format(formats)
     text = F.col("row.text")
 
     def permuted(number: Column) -> Column:
@@ -95,6 +96,12 @@ def _exchange(docs: DataFrame, key: str, formats: Sequence[Format], direction: i
     )
 
 
+def _any_format(formats: Sequence[Format]) -> str:
+    """One pattern for all formats, in order. An opening is tested at every character, so neighbours share theirs."""
+    alike = groupby(formats, lambda form: form.opens)
+    return "|".join(f"{opens}(?:{'|'.join(form.pattern for form in forms)})" for opens, forms in alike)
+
+
 def _read(formats: Sequence[Format]) -> str:
     """SQL for a `value` as a number of the format that it has, or null if it isn't valid."""
     cases = (

@@ -31,7 +31,10 @@ _CLOSES = r"(?![\p{L}\p{N}_]|[-./][0-9])"
 
 
 class Format(NamedTuple):
-    """How one kind of value is found, validated, read as digits and written back."""
+    """How one kind of value is found, validated, read as digits and written back.
+
+    `opens` is a pattern of no width that says where a value may begin.
+    """
 
     kind: str
     pattern: str
@@ -39,6 +42,7 @@ class Format(NamedTuple):
     radices: str
     digits: str
     written: str
+    opens: str = _OPENS
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -55,7 +59,7 @@ def _refilled(layout: str, numbers: str) -> str:
 
 
 def _decimal(kind: str, pattern: str, valid: str, digits: str, written: str) -> Format:
-    return Format(kind, _OPENS + pattern + _CLOSES, valid, f"array_repeat(10, size({digits}))", digits, written)
+    return Format(kind, pattern + _CLOSES, valid, f"array_repeat(10, size({digits}))", digits, written)
 
 
 def _card() -> Format:
@@ -113,7 +117,7 @@ def _social_security() -> Format:
     area, group, serial = (f"int(split_part(value, '-', {part}))" for part in (1, 2, 3))
     return Format(
         "social_security",
-        _OPENS + "[0-9]{3}-[0-9]{2}-[0-9]{4}" + _CLOSES,
+        "[0-9]{3}-[0-9]{2}-[0-9]{4}" + _CLOSES,
         valid=f"{area} BETWEEN 1 AND 899 AND {area} != 666 AND {group} > 0 AND {serial} > 0",
         radices="array(898, 99, 9999)",
         digits=f"array({area} - if({area} > 666, 2, 1), {group} - 1, {serial} - 1)",
@@ -127,7 +131,7 @@ def _ip_address() -> Format:
     least_as_wide = "CASE WHEN n < 10 THEN 0 WHEN n < 100 THEN 10 ELSE 100 END"
     return Format(
         "ip_address",
-        _OPENS + r"(?:(?:0|[1-9][0-9]{0,2})\.){3}(?:0|[1-9][0-9]{0,2})" + _CLOSES,
+        r"(?:(?:0|[1-9][0-9]{0,2})\.){3}(?:0|[1-9][0-9]{0,2})" + _CLOSES,
         valid=f"array_max({numbers}) <= 255",
         radices=f"transform({numbers}, n -> CASE WHEN n < 10 THEN 10 WHEN n < 100 THEN 90 ELSE 156 END)",
         digits=f"transform({numbers}, n -> n - {least_as_wide})",
@@ -154,7 +158,7 @@ def _date(pattern: str, layout: str, year: int, month: int, day: int) -> Format:
     days = f"datediff({_read_day(year, month, day)}, DATE '1900-01-01')"
     return Format(
         "date",
-        _OPENS + pattern + f"(?:(?=T[0-9])|{_CLOSES})",
+        pattern + f"(?:(?=T[0-9])|{_CLOSES})",
         valid=f"{days} BETWEEN 0 AND 17 * 4297 - 1",
         radices="array(17, 4297)",
         digits=_let("days", days, "array(int(days DIV 4297), days % 4297)"),
@@ -187,7 +191,7 @@ def _day_first_date() -> Format:
     days = late_days(f"year({day})")
     return Format(
         "date",
-        _OPENS + "(?:1[3-9]|[23][0-9])/[0-9]{1,2}/[0-9]{4}" + _CLOSES,
+        "(?:1[3-9]|[23][0-9])/[0-9]{1,2}/[0-9]{4}" + _CLOSES,
         valid=f"year({day}) BETWEEN 1900 AND 2099",
         radices=f"array(size({years}), size({days}))",
         digits=f"array(int(array_position({years}, year({day}))) - 1, int(array_position({days}, {day})) - 1)",
@@ -203,11 +207,12 @@ def _email() -> Format:
     replaced = _let("new", f"substr({own}, digit + 1, 1)", "if(c = lower(c), new, upper(new))")
     return Format(
         "email",
-        r"(?<![\p{L}\p{N}_])[\p{L}\p{N}_][\p{L}\p{N}_.+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+",
+        r"[\p{L}\p{N}_][\p{L}\p{N}_.+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+",
         valid="true",
         radices=f"transform({characters}, c -> length({own}))",
         digits=f"transform({characters}, c -> greatest(instr({own}, lower(c)) - 1, 0))",
         written=f"concat_ws('', zip_with({characters}, digits, (c, digit) -> {replaced}), {top_level})",
+        opens=r"(?<![\p{L}\p{N}_])",
     )
 
 
