@@ -1,7 +1,8 @@
 """Grouping the many spellings of an event's title into one series.
 
 Titles are never compared in pairs. Each emits a few signatures, and those with the same signature
-are linked to the best-attended among them.
+are linked to the best-attended among them. Both sides of each join here grow with the titles, and
+are far larger in memory than in their files, so none is broadcast.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,6 +44,8 @@ _SYNONYMS = (
 # One wrong letter in a title shorter than this is as likely to make another word.
 _MIN_LETTERS = 8
 
+_LETTERS_PER_TASK = 400_000
+
 
 def title_words(title: Column) -> Column:
     """The words of a whole title in lower case, without decoration or punctuation.
@@ -81,12 +84,12 @@ def group_event_names(activities: DataFrame, listings: DataFrame | None = None,
         links.append(_copied(listings))
     labels = connected_components(stack(links)).withColumnRenamed("node", "title")
 
-    placed = skew_safe_join(spellings, labels, ["title"], "left").withColumn("series", F.coalesce("component", "title"))
-    placed = materialize(placed)
+    placed = skew_safe_join(spellings, labels, ["title"], "left", broadcast=False)
+    placed = materialize(placed.withColumn("series", F.coalesce("component", "title")))
     series = placed.groupBy("series").agg(
         F.expr("min_by(struct(events_name, title), struct(-checkins, events_name)) AS main"), *_attendance("series_")
     )
-    return skew_safe_join(placed, series, ["series"]).selectExpr(
+    return skew_safe_join(placed, series, ["series"], broadcast=False).selectExpr(
         "events_name",
         "trim(main.events_name) AS series_name",
         """CASE WHEN events_name = main.events_name THEN 'main' WHEN title = main.title THEN 'decorated'
@@ -101,7 +104,7 @@ def group_event_names(activities: DataFrame, listings: DataFrame | None = None,
 def series_attendance(activities: DataFrame, grouped: DataFrame) -> DataFrame:
     """Dated check-ins and distinct students per term and series of `group_event_names`."""
     series = grouped.select("events_name", "series_name")
-    checkins = skew_safe_join(activities.where("term IS NOT NULL"), series, ["events_name"])
+    checkins = skew_safe_join(activities.where("term IS NOT NULL"), series, ["events_name"], broadcast=False)
     return checkins.groupBy("series_name", "term").agg(
         F.count("*").alias("checkins"), F.count_distinct("student_id").alias("students")
     )
@@ -119,7 +122,7 @@ def _misspelt(titles: DataFrame, typo_ratio: float) -> DataFrame:
     """Link titles that have the same labels and agree once each has lost at most one letter."""
     labelled = titles.withColumn("labels", F.xxhash64(F.regexp_extract_all("words", F.lit(_LABELS), 0)))
     signed = _with_one_omitted(labelled).where(f"omitted = '' OR letters >= {_MIN_LETTERS}")
-    signed = signed.withColumn("signature", F.xxhash64("signature", "labels"))
+    signed = materialize(signed.select("title", "checkins", F.xxhash64("signature", "labels").alias("signature")))
     candidates = _beside_leader(signed).where(F.col("leader.checkins") >= F.col("checkins") * typo_ratio)
     # A slip that lies between two real titles goes to one of them and does not bridge them.
     return candidates.groupBy("title").agg(F.max("leader")["title"].alias("other"))
@@ -130,7 +133,8 @@ def _remarked(spellings: DataFrame, titles: DataFrame, ratio: float) -> DataFram
     bare = F.md5(title_words(F.regexp_replace("events_name", _REMARKS, " ")))
     remarked = spellings.select("title", bare.alias("other")).where("title != other").distinct()
     others = titles.selectExpr("title AS other", "checkins AS other_checkins")
-    beside = skew_safe_join(remarked.join(titles.select("title", "checkins"), "title"), others, ["other"])
+    remarked = materialize(remarked.join(titles.select("title", "checkins").hint("merge"), "title"))
+    beside = skew_safe_join(remarked, others, ["other"], broadcast=False)
     return beside.where(F.col("other_checkins") >= F.col("checkins") * ratio).select("title", "other")
 
 
@@ -145,7 +149,8 @@ def _copied(listings: DataFrame) -> DataFrame:
     title = F.md5(F.nullif(title_words(null_if_missing("title")), F.lit("")))
     nodes = listings.withColumn("title", F.coalesce(title, F.col("listing_id").cast("string")))
     originals = nodes.selectExpr("listing_id AS copied_from", "title AS other")
-    return skew_safe_join(nodes.where("copied_from IS NOT NULL"), originals, ["copied_from"]).select("title", "other")
+    copies = nodes.where("copied_from IS NOT NULL")
+    return skew_safe_join(copies, originals, ["copied_from"], broadcast=False).select("title", "other")
 
 
 def _renamed(titles: DataFrame) -> DataFrame:
@@ -164,7 +169,7 @@ def _renamed(titles: DataFrame) -> DataFrame:
 def _beside_leader(signed: DataFrame) -> DataFrame:
     leader = F.max(F.struct("checkins", "title"))
     shared = signed.groupBy("signature").agg(leader.alias("leader"), F.count("*").alias("uses"))
-    return skew_safe_join(signed, materialize(shared.where("uses > 1")), ["signature"])
+    return skew_safe_join(signed, materialize(shared.where("uses > 1")), ["signature"], broadcast=False)
 
 
 def _with_one_omitted(titles: DataFrame) -> DataFrame:
@@ -174,7 +179,9 @@ def _with_one_omitted(titles: DataFrame) -> DataFrame:
     after it, so two running hashes give every signature in time linear in the title's length.
     """
     letters = F.expr("posexplode(array_append(split(replace(words, ' '), ''), '')) AS (at, omitted)")
-    rows = titles.select("*", letters).drop("words")
+    # The titles are dealt out whole, so the windows need no shuffle of their letters.
+    tasks = 1 + (titles.agg(F.sum(F.length("words"))).first()[0] or 0) // _LETTERS_PER_TASK
+    rows = titles.repartition(tasks, "title").select("*", letters).drop("words")
     in_place, shifted = (F.expr(f"IF(omitted = '', 0, xxhash64(omitted, {place}))") for place in ("at", "at - 1"))
     whole = Window.partitionBy("title")
     restored = F.bit_xor(shifted.bitwiseXOR(in_place)).over(whole.orderBy("at"))

@@ -11,7 +11,7 @@ from quadtrail.campus import Campus
 from quadtrail.quality import audits, event_series, exports, identities, profiles, repairs
 from quadtrail.session import in_parallel
 from quadtrail.sources.drop_folder import newest_exports, records_of, scan_records
-from quadtrail.sources.scratch import materialize
+from quadtrail.sources.scratch import keeps_only_result, materialize
 from quadtrail.sources.stored import save_table
 from quadtrail.sources.tables import INPUT_SCHEMAS
 
@@ -133,9 +133,11 @@ def event_name_grouping(spark: SparkSession, data_dir: str, **options) -> DataFr
     return event_series.group_event_names(Campus(spark, data_dir, ["Events"]).activities, **options)
 
 
+@keeps_only_result
 def event_series_attendance(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Check-ins and students per event series and term, with the sign-in sheets and the calendar's renamings."""
     campus = Campus(spark, data_dir, ["Events"])
     checkins = repairs.with_certain_time(campus.delivered_and_typed_in)
+    checkins = materialize(checkins.select("events_name", "term", "student_id"))
     grouped = event_series.group_event_names(checkins, campus.table("event_listings"), **options)
     return event_series.series_attendance(checkins, grouped)

@@ -5,11 +5,12 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -65,6 +66,22 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def plans_written() -> Iterator[list[str]]:
+    """The physical plans of all that is written as Parquet or CSV within a block."""
+    plans = []
+
+    def noting(write):
+        def noted(writer, *arguments, **options):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            write(writer, *arguments, **options)
+
+        return noted
+
+    with patch.multiple(DataFrameWriter, parquet=noting(DataFrameWriter.parquet), csv=noting(DataFrameWriter.csv)):
+        yield plans
+
+
 def scratch_tables(spark: SparkSession) -> set[Path]:
     """The intermediate tables that now lie in the shared folder."""
     return set(Path(spark.conf.get("spark.checkpoint.dir"), "quadtrail").glob("table-*"))
