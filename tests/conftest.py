@@ -6,7 +6,7 @@ import pytest
 
 from quadtrail import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_campus
+from tests.support import configured, write_campus
 
 
 def _sample_tables(size: str) -> str:
@@ -57,3 +57,13 @@ def awkward_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """Tables without rows."""
     return write_campus(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """Makes small tables count as too large for the session's number of shuffle partitions, which it gives."""
+    monkeypatch.setattr("quadtrail.operators.sizing.FILE_BYTES_PER_TASK", 2000, raising=False)
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        before = spark.conf.getAll
+        yield 2
+        assert spark.conf.getAll == before

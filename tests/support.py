@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -82,6 +83,11 @@ def plans_written() -> Iterator[list[str]]:
         yield plans
 
 
+def shuffle_widths(*plans: str) -> set[int]:
+    """The numbers of partitions into which the plans shuffle by a key."""
+    return {int(width) for plan in plans for width in re.findall(r"(?:hash|range)partitioning\(.*, (\d+)\), ", plan)}
+
+
 def scratch_tables(spark: SparkSession) -> set[Path]:
     """The intermediate tables that now lie in the shared folder."""
     return set(Path(spark.conf.get("spark.checkpoint.dir"), "quadtrail").glob("table-*"))
