@@ -1,19 +1,28 @@
 """Handing out the timeline as CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadtrail.campus import Campus
-from quadtrail.operators.ranking import number_across_blocks
+from quadtrail.operators.sizing import tasks_sized_for
 from quadtrail.reports.timeline import in_reading_order, timeline_report
 from quadtrail.sources.scratch import materialize, temporary_tables
 from quadtrail.sources.stored import save_csv
 
 
 def with_row_position(written: DataFrame) -> DataFrame:
-    """Number the rows of a CSV output from 1, as a reader meets them who opens its files in order of name."""
+    """Number the rows of a CSV output from 1, as a reader meets them who opens its files in order of name.
+
+    One task reads a whole file and numbers its rows without gaps, so each file needs only an
+    offset, and no row is shuffled.
+    """
     placed = written.withColumns({"_file": F.col("_metadata.file_name"), "_line": F.monotonically_increasing_id()})
-    return number_across_blocks(placed, [], "_file", ["_line"], "row_position").drop("_file", "_line")
+    # The numbers are stored because a second scan might deal the files to other tasks.
+    placed = materialize(placed)
+    files = placed.groupBy("_file").agg(F.count("*").alias("rows"), F.max("_line").alias("last_line"))
+    offsets = files.select("_file", (F.sum("rows").over(Window.orderBy("_file")) - F.col("last_line")).alias("_offset"))
+    numbered = placed.join(F.broadcast(offsets), "_file").withColumn("row_position", F.expr("_line + _offset"))
+    return numbered.drop("_file", "_line", "_offset")
 
 
 def timeline_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -23,8 +32,10 @@ def timeline_export(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def sorted_timeline_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the timeline as CSV by student and time, and return an index of the rows as read back."""
-    with temporary_tables(spark):
+    campus = Campus(spark, data_dir)
+    with temporary_tables(spark), tasks_sized_for(campus.delivered, campus.enrollment):
         # A sort reads its input twice, first to choose the ranges, so the join is stored beforehand.
-        timeline = materialize(Campus(spark, data_dir).timeline)
+        timeline = materialize(campus.timeline)
         written = save_csv(in_reading_order(timeline), output_dir, "sorted_timeline")
-    return with_row_position(written).select("row_position", "student_id", "day_key", "event_type")
+    index = written.select("student_id", "day_key", "event_type")
+    return with_row_position(index).select("row_position", *index.columns)
