@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadtrail.campus import Campus
 from quadtrail.insights import cohorts, events, journeys, outcomes, participation, referrals, sketches
+from quadtrail.operators.sizing import tasks_sized_for
 from quadtrail.reports.cohort import cohort_counts
 from quadtrail.reports.outcome import outcome_long
+from quadtrail.sources.scratch import materialize
 from quadtrail.sources.stored import save_table
 
 
@@ -148,7 +150,9 @@ def approx_active_students(spark: SparkSession, data_dir: str, output_dir: str |
 
 def approx_return_gaps(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Estimated typical and long waits between activities of one type, per class year."""
-    return sketches.return_gap_percentiles(Campus(spark, data_dir).enrolled_activities("college_year"), **options)
+    campus = Campus(spark, data_dir)
+    with tasks_sized_for(campus.delivered, campus.enrollment):
+        return materialize(sketches.return_gap_percentiles(campus.enrolled_activities("college_year"), **options))
 
 
 def approx_heavy_accounts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
