@@ -9,6 +9,7 @@ from quadtrail.functions.times import wall_seconds
 from quadtrail.operators.joins import skew_safe_join
 from quadtrail.operators.reshape import stack
 from quadtrail.operators.sequences import merge_spans
+from quadtrail.operators.sizing import task_count, tasks_sized_for
 from quadtrail.reports.activities import attributable
 from quadtrail.sources.scratch import materialize
 from quadtrail.sources.stored import AppendedTable
@@ -38,6 +39,16 @@ class LiveLoginSessions(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the batch into the sessions within its reach, and replace those that change."""
+        # A batch's size is known only once it is stored.
+        logins = materialize(batch)
+        with tasks_sized_for(logins):
+            self._merge(logins, batch_id)
+
+    def read(self) -> DataFrame:
+        """One row per session."""
+        return self.table.read().drop("quarter")
+
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
         # Logins within one gap-long slot always share a session, so they are combined before the shuffle.
         slot = F.floor(wall_seconds("activity_time") / max(int(self.gap.total_seconds()), 1))
         bursts = batch.groupBy("student_id", slot.alias("slot")).agg(
@@ -50,13 +61,10 @@ class LiveLoginSessions(StreamJob):
             return
 
         bursts = materialize(bursts.drop("slot"))
-        stored = materialize(self._within_reach(bursts))
+        stored = self._within_reach(bursts)
         withdrawn = stored.withColumn("logins", -F.col("logins"))
-        self.table.append(stack([withdrawn, self._sessions(stack([stored, bursts]))]), batch=batch_id)
-
-    def read(self) -> DataFrame:
-        """One row per session."""
-        return self.table.read().drop("quarter")
+        with tasks_sized_for(stored, bursts):
+            self.table.append(stack([withdrawn, self._sessions(stack([stored, bursts]))]), batch=batch_id)
 
     def _within_reach(self, bursts: DataFrame) -> DataFrame:
         since, until = F.col("session_start") - self.gap, F.col("session_end") + self.gap
@@ -67,7 +75,8 @@ class LiveLoginSessions(StreamJob):
             near = skew_safe_join(rows.where(touched), reach, ["student_id"])
             return near.where("session_end >= since AND session_start <= until").select(*rows.columns)
 
-        return self.table.read(narrow)
+        with tasks_sized_for(self.table.read(), bursts):
+            return materialize(self.table.read(narrow))
 
     def _sessions(self, spans: DataFrame) -> DataFrame:
         return merge_spans(spans, *_SESSION, "logins", self.gap)
@@ -76,5 +85,7 @@ class LiveLoginSessions(StreamJob):
 def _net_sessions(rows: DataFrame) -> DataFrame:
     """A session is withdrawn by a copy with its logins negated, so the current ones are a sum."""
     first, last = quarter_of("session_start"), quarter_of("session_end")
+    # A session has hardly any copies to combine before the shuffle, which readers run with their own settings.
+    rows = rows.repartition(task_count(rows), *_SESSION)
     sessions = rows.groupBy(*_SESSION).agg(F.sum("logins").alias("logins")).where("logins != 0")
     return sessions.withColumn("quarter", F.when(first == last, first).otherwise(_SPANNING))
