@@ -118,7 +118,9 @@ def engagement_funnel(spark: SparkSession, data_dir: str, **options) -> DataFram
 
 def activity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What students do next after each kind of activity, and how soon."""
-    return journeys.transitions(Campus(spark, data_dir).enrolled_activities())
+    campus = Campus(spark, data_dir)
+    with tasks_sized_for(campus.delivered, campus.enrollment):
+        return materialize(journeys.transitions(campus.enrolled_activities()))
 
 
 def application_attribution(spark: SparkSession, data_dir: str, **options) -> DataFrame:
