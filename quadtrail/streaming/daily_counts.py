@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from quadtrail.functions.times import day_of
 from quadtrail.operators.reshape import stack
+from quadtrail.operators.sizing import tasks_sized_for
 from quadtrail.reports.activities import attributable, with_activity_time
 from quadtrail.sources.drop_folder import scan_records
-from quadtrail.sources.stored import StoredTable
-from quadtrail.streaming.job import StreamJob
+from quadtrail.sources.scratch import materialize
+from quadtrail.sources.stored import AppendedTable, StoredTable
+from quadtrail.streaming.job import StreamJob, has_applied, quarter_of, quarters_touched
 
 _DAY_AND_TYPE = ("activity_day", "event_type")
 
@@ -16,34 +18,43 @@ _DAY_AND_TYPE = ("activity_day", "event_type")
 class LiveDailyActivity(StreamJob):
     """Counts distinct activities and students per day and type, exactly, ignoring redelivered rows.
 
-    Spark's state store remembers every activity and every student's day, so a batch costs one
-    lookup per row and never a scan of the history.
+    The distinct activities are stored by quarter beside the counts, and a batch recounts only the
+    days on which it has rows. That is one scan and shuffle where Spark's state store would read
+    and write two keys per row, and a replay cannot count anything twice.
     """
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.seen = AppendedTable(spark, f"{path}/activities", lambda rows: rows.distinct(), "quarter")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Pass on each activity, and each student's day (marked by a null time), the first time it is seen.
-
-        `dropDuplicates` would shuffle all of a busy account's rows to one task; an aggregate
-        combines them first. `current_timestamp` is the batch's time, which a replay restores, so
-        a key is new if its first and last sighting have the same time.
-        """
-        keys = attributable(stream).withColumn("activity_day", day_of("activity_time")).selectExpr(
-            *_DAY_AND_TYPE, "student_id", "stack(2, activity_time, events_name, NULL, NULL) AS (activity_time, title)"
-        )
-        seen = keys.withColumn("seen", F.current_timestamp()).groupBy(*keys.columns)
-        new = seen.agg(F.expr("min(seen) = max(seen) AS is_new")).where("is_new")
-        return new.select(*_DAY_AND_TYPE, "activity_time")
+        """Keep what tells one activity from another."""
+        if self.table.current().number and not self.seen.current().number:
+            raise FileNotFoundError(f"the activities behind the counts at {self.path} are not stored; use a new path")
+        return attributable(stream).select("event_type", "student_id", "activity_time", "events_name")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Add the first sightings to the stored counts."""
-        news = batch.selectExpr(
-            *_DAY_AND_TYPE,
-            "bigint(activity_time IS NOT NULL) AS activities",
-            "bigint(activity_time IS NULL) AS students",
-        )
-        counts = _with_stored(self.table, news).groupBy(*_DAY_AND_TYPE)
-        counts = counts.agg(F.sum("activities").alias("activities"), F.sum("students").alias("students"))
-        self.table.replace(counts, batch=batch_id)
+        """Store the batch's activities, and replace the counts of their days."""
+        batch = materialize(batch.withColumn("activity_day", day_of("activity_time")))
+        if not has_applied(self.seen, batch_id):
+            with tasks_sized_for(batch):
+                self.seen.append(batch.withColumn("quarter", quarter_of("activity_day")), batch=batch_id)
+
+        # The calendar bounds the days.
+        days = materialize(batch.select(*_DAY_AND_TYPE).distinct())
+        touched = F.col("quarter").isin(quarters_touched(days, F.col("activity_day"), F.col("activity_day")))
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            on_days = rows.where(touched).join(F.broadcast(days), list(_DAY_AND_TYPE), "left_semi")
+            return on_days.repartition(*_DAY_AND_TYPE, "student_id")
+
+        students = self.seen.read(narrow).groupBy(*_DAY_AND_TYPE, "student_id").count()
+        counts = students.groupBy(*_DAY_AND_TYPE)
+        counts = counts.agg(F.sum("count").alias("activities"), F.count("*").alias("students"))
+        if self.table.current().number:
+            counts = stack([counts, self.table.read().join(F.broadcast(days), list(_DAY_AND_TYPE), "left_anti")])
+        with tasks_sized_for(counts):
+            self.table.replace(counts, batch=batch_id)
 
 
 class LiveExportCounts(StreamJob):
